@@ -16,14 +16,13 @@ from ticksnap.operators.decode import landed_records
 from ticksnap.operators.keys import assign_serial, insert_ignore_rows
 from ticksnap.plans.workspace import run_namespace
 from ticksnap.schema import DEFAULT_TYPE_MAP, RECORD_COLUMNS, TypeMap, stored_schema
-from ticksnap.sinks.tables import append_table, ensure_table, next_serial_start
+from ticksnap.functions.values import nan_to_null as nan_to_null_frame
+from ticksnap.operators.reshape import shortest_length, unzip_columns
+from ticksnap.sinks.tables import append_table, ensure_table, next_serial_start, replace_table_location
 from ticksnap.sources.tables import read_table, read_type_map
 
 STORED_ORDER = ["index", *RECORD_COLUMNS, "snapshot_date"]
 
-QUARANTINE_SCHEMA = "request_id BIGINT, snapshot_id STRING, kind STRING, source_file STRING"
-
-
 def _stored(df: DataFrame) -> DataFrame:
     return df.withColumn("snapshot_date", F.to_date("timestamp")).select(*STORED_ORDER)
 
@@ -198,3 +197,141 @@ def insert_ignore_load(spark: SparkSession, base: str) -> DataFrame:
     run_insert_ignore_load(staged, target, type_map)
     run_insert_ignore_load(staged, target, type_map)
     return spark.table(target).where(F.col("index") >= before)
+
+
+BATCH_LISTS = ["timestamp", "id", "rank", "symbol", "name", "priceusd", "marketcapusd"]
+
+
+def batch_rows(batches: DataFrame, required: list[str]) -> DataFrame:
+    """Unzip column batches into rows with NaN as NULL, dropping batches that break a required
+    column. The check runs on the lists themselves, so it needs no shuffle.
+    """
+    length = shortest_length(BATCH_LISTS)
+    bad = F.lit(False)
+    for c in required:
+        lst = F.col(c)
+        head = F.slice(lst, 1, F.greatest(length, F.lit(1)))
+        holes = F.exists(head, lambda x: x.isNull() | (x.cast("string") == F.lit("nan")))
+        bad = bad | ((length > 0) & (lst.isNull() | holes))
+    good = batches.where(~F.coalesce(bad, F.lit(False)))
+    rows = unzip_columns(good, BATCH_LISTS, keep=["batch_id", "target"])
+    return nan_to_null_frame(rows)
+
+
+def run_column_batch_insert(
+    batches: DataFrame, table_for: dict[str, str] | None = None, required: list[str] | None = None
+) -> DataFrame:
+    """Bulk insert column-wise batches into the tables they name, skipping conflicts.
+
+    Rows are unzipped up to the shortest list, NaN becomes NULL, and a batch with NULL in a
+    required column adds nothing. A row is added unless its target already holds its
+    (timestamp, id) or an earlier row (smaller batch_id, pos) does. Columns the batches lack are
+    not sent: ``index`` continues the target's sequence and ``snapshot_date`` follows the stamp.
+    ``table_for`` maps a batch's ``target`` to a catalog table name (identity by default).
+    All batches of one target are written by one job, so each commits whole or not at all.
+    Returns the added rows.
+    """
+    spark = batches.sparkSession
+    required = required or ["timestamp", "id", "rank", "symbol", "name"]
+    rows = batch_rows(batches, required).checkpoint(eager=True)
+    targets = [r["target"] for r in rows.select("target").distinct().collect()]
+    added_all = None
+    for target in targets:
+        table = (table_for or {}).get(target, target)
+        mine = rows.where(F.col("target") == target).drop("target")
+        mine = mine.withColumn("snapshot_date", F.to_date("timestamp"))
+        fresh = insert_ignore_rows(mine, spark.table(table), ["timestamp", "id"], ["batch_id", "pos"], "snapshot_date")
+        fresh = fresh.checkpoint(eager=True)
+        start = next_serial_start(spark, table)
+        numbered = assign_serial(fresh, ["batch_id", "pos"], "index", start)
+        append_table(numbered.drop("batch_id", "pos"), table)
+        out = fresh.select("batch_id", "pos", *BATCH_LISTS)
+        added_all = out if added_all is None else added_all.unionByName(out)
+    if added_all is None:
+        return spark.createDataFrame([], rows.drop("target").select("batch_id", "pos", *BATCH_LISTS).schema)
+    return added_all
+
+
+def column_batch_insert(spark: SparkSession, base: str) -> DataFrame:
+    """Insert the column batches of a data folder into a copy of its stored table."""
+    ns, _ = run_namespace(spark, "column_batch")
+    _copy_stored(spark, base, f"{ns}.market_timeseries")
+    batches = read_table(spark, base, "column_batches")
+    targets = [r["target"] for r in batches.select("target").distinct().collect()]
+    table_for = {t: f"{ns}.{t}" for t in targets}
+    for t in targets:
+        ensure_table(spark, table_for[t], stored_schema(), ["snapshot_date"])
+    return run_column_batch_insert(batches, table_for)
+
+
+def run_atomic_load(staged: DataFrame, target: str, type_map: TypeMap) -> DataFrame:
+    """Load each staged snapshot all-or-nothing and report which ones committed.
+
+    Returns ``snapshot_id, n_records, loaded, n_rejected_rows``. Committed snapshots are
+    appended by one write job; a rejected snapshot writes nothing.
+    """
+    spark = staged.sparkSession
+    ensure_table(spark, target, stored_schema(type_map), ["snapshot_date"])
+    rows = typed_staged(staged, type_map).checkpoint(eager=True)
+    missing = F.lit(False)
+    for c in type_map.required:
+        missing = missing | F.col(c).isNull()
+    report = rows.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(missing).alias("n_rejected_rows"),
+    ).withColumn("loaded", F.col("n_rejected_rows") == 0)
+    accepted = rows.where(~F.col("rejected"))
+    start = next_serial_start(spark, target)
+    numbered = assign_serial(accepted, ["timestamp", "snapshot_id", "row_pos"], "index", start)
+    append_table(_stored(numbered), target)
+    return report.select("snapshot_id", "n_records", "loaded", "n_rejected_rows")
+
+
+def atomic_load(spark: SparkSession, base: str) -> DataFrame:
+    ns, _ = run_namespace(spark, "atomic")
+    report = run_atomic_load(
+        read_table(spark, base, "snapshot_records"), f"{ns}.market_timeseries", read_type_map(spark, base)
+    )
+    return report.checkpoint(eager=True)
+
+
+def ensure_table_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ensure the table, append the stored rows, ensure it again; read it back."""
+    ns, _ = run_namespace(spark, "ensure")
+    target = f"{ns}.market_timeseries"
+    ensure_table(spark, target, stored_schema(), ["snapshot_date"])
+    append_table(read_table(spark, base, "market_timeseries"), target)
+    ensure_table(spark, target, stored_schema(), ["snapshot_date"])
+    return spark.table(target).select(*STORED_ORDER)
+
+
+def append_table_job(spark: SparkSession, base: str) -> DataFrame:
+    """Append the stored rows to a new table twice, the second time with columns reversed."""
+    ns, _ = run_namespace(spark, "append")
+    target = f"{ns}.market_copy"
+    mt = read_table(spark, base, "market_timeseries")
+    append_table(mt, target)
+    append_table(mt.select(*reversed(mt.columns)), target)
+    return spark.table(target).select(*STORED_ORDER)
+
+
+def rebuild_partitioned(spark: SparkSession, table: str, location: str) -> None:
+    """Rewrite ``table`` as Parquet partitioned by the date of ``timestamp`` at ``location``.
+
+    The rows are range-partitioned on (snapshot_date, timestamp) first, so each task writes few
+    date folders and a busy date is split across tasks. The table is switched to the new files
+    only after the write job has committed; the old files are left in place.
+    """
+    current = spark.table(table)
+    rows = current.withColumn("snapshot_date", F.to_date("timestamp")).select(*STORED_ORDER)
+    ordered = rows.repartitionByRange("snapshot_date", "timestamp")
+    ordered.write.mode("errorifexists").partitionBy("snapshot_date").parquet(location)
+    replace_table_location(spark, table, location)
+
+
+def rebuild_partitioned_table(spark: SparkSession, base: str) -> DataFrame:
+    ns, folder = run_namespace(spark, "rebuild")
+    table = f"{ns}.market_timeseries"
+    read_table(spark, base, "market_timeseries").write.format("parquet").saveAsTable(table)
+    rebuild_partitioned(spark, table, f"{folder}/market_timeseries_by_date")
+    return spark.table(table).select(*STORED_ORDER)

@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the result of the queries whose output SQL can express."""
+
+ORACLE_SQL: dict[str, str] = {}
