@@ -20,6 +20,7 @@ from ticksnap.functions.envelope import (
 )
 from ticksnap.operators.decode import decode_envelopes, explode_envelopes
 from ticksnap.operators.reshape import leaf_paths
+from ticksnap.plans import sqltext
 from ticksnap.plans.workspace import run_namespace
 from ticksnap.schema import TOKENS_KEY
 from ticksnap.sinks.tables import append_table
@@ -155,3 +156,41 @@ def good_envelopes(landed: DataFrame) -> DataFrame:
     """Distinct ok envelopes with their record counts (a small per-response table)."""
     kinds = classify(landed).where(F.col("kind") == KIND_OK)
     return kinds.select("request_id", "n_records").dropDuplicates(["request_id"])
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+CLASSIFY_ENVELOPES_SQL = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()}
+SELECT request_id, snapshot_id, kind,
+       CAST(CASE WHEN kind IN ('ok', 'empty') THEN json_array_length(body, '$.data') ELSE 0 END AS INTEGER) AS n_records
+FROM kinds
+"""
+
+EXPLODE_RECORDS_SQL = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()}
+SELECT DISTINCT request_id, CAST(pos AS INTEGER) AS pos, {sqltext.json_field("rec", "id")} AS rec_id,
+       CAST(CASE WHEN json_type(rec) = 'OBJECT' THEN len(json_keys(rec)) ELSE 0 END AS INTEGER) AS n_keys
+FROM recs
+"""
+
+ROW_ORDINAL_SQL = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()}
+SELECT DISTINCT request_id, fetched_at AS "timestamp", {sqltext.json_field("rec", "id")} AS rec_id,
+       CAST(pos AS BIGINT) AS ordinal
+FROM recs
+"""
+
+LOWERCASE_COLUMNS_SQL = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()},
+k AS (SELECT DISTINCT request_id, pos, unnest(json_keys(rec)) AS key_original FROM recs WHERE json_type(rec) = 'OBJECT')
+SELECT request_id, CAST(pos AS INTEGER) AS pos, lower(key_original) AS key_lower, key_original FROM k
+"""
+
+UNKNOWN_FIELDS_AUDIT_SQL = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()},
+k AS (SELECT DISTINCT request_id, pos, unnest(json_keys(rec)) AS key FROM recs WHERE json_type(rec) = 'OBJECT')
+SELECT key, lower(key) AS key_lower,
+       lower(key) IN (SELECT column_name FROM type_map UNION ALL SELECT 'tokens') AS declared,
+       count(*) AS n_records, count(DISTINCT request_id) AS n_snapshots
+FROM k GROUP BY key
+"""

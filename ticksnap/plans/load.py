@@ -14,8 +14,9 @@ from ticksnap.functions.envelope import BAD_KINDS
 from ticksnap.operators.conform import staged_typed
 from ticksnap.operators.decode import landed_records
 from ticksnap.operators.keys import assign_serial, insert_ignore_rows
+from ticksnap.plans import sqltext
 from ticksnap.plans.workspace import run_namespace
-from ticksnap.schema import DEFAULT_TYPE_MAP, RECORD_COLUMNS, TypeMap, stored_schema
+from ticksnap.schema import DECLARED_FIELDS, DEFAULT_TYPE_MAP, RECORD_COLUMNS, TypeMap, stored_schema
 from ticksnap.functions.values import nan_to_null as nan_to_null_frame
 from ticksnap.operators.reshape import shortest_length, unzip_columns
 from ticksnap.sinks.tables import append_table, ensure_table, next_serial_start, replace_table_location
@@ -335,3 +336,88 @@ def rebuild_partitioned_table(spark: SparkSession, base: str) -> DataFrame:
     read_table(spark, base, "market_timeseries").write.format("parquet").saveAsTable(table)
     rebuild_partitioned(spark, table, f"{folder}/market_timeseries_by_date")
     return spark.table(table).select(*STORED_ORDER)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_LOADED_CTE = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()},
+typed AS (SELECT request_id, pos, fetched_at AS "timestamp", {sqltext.json_typed_columns("rec")} FROM recs),
+ok AS (SELECT * FROM typed QUALIFY bool_and({sqltext.required_present()}) OVER (PARTITION BY request_id))
+"""
+
+SNAPSHOT_ETL_SQL = f"""{_LOADED_CTE}
+SELECT row_number() OVER (ORDER BY "timestamp", request_id, pos) AS "index", {sqltext.STORED_SELECT},
+       CAST("timestamp" AS DATE) AS snapshot_date
+FROM ok
+"""
+
+TOP_PRICE_RANKED_SQL = f"""{_LOADED_CTE}
+SELECT {sqltext.STORED_SELECT} FROM ok WHERE rank <= 10
+ORDER BY priceusd DESC NULLS LAST, id ASC, "timestamp" ASC LIMIT 20
+"""
+
+_STRICT_OK = " AND ".join(
+    f'(raw_{n} IS NULL OR "{n}" IS NOT NULL)' for n, _, _ in DECLARED_FIELDS if n != "timestamp"
+)
+
+SNAPSHOT_ETL_ORDINAL_SQL = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()},
+typed AS (SELECT request_id, pos, fetched_at AS "timestamp", {sqltext.json_typed_columns("rec", strict_values=True)},
+                 {sqltext.json_raw_columns("rec")} FROM recs),
+ok AS (SELECT * FROM typed
+       QUALIFY bool_and({sqltext.required_present()} AND {_STRICT_OK}) OVER (PARTITION BY request_id))
+SELECT CAST(pos AS BIGINT) AS "index", {sqltext.STORED_SELECT}, CAST("timestamp" AS DATE) AS snapshot_date FROM ok
+"""
+
+_STAGED_CTE = f"""
+WITH staged AS (SELECT DISTINCT * FROM snapshot_records),
+typed AS (SELECT snapshot_id, row_pos, {sqltext.typed_text_columns()} FROM staged),
+ok AS (SELECT * FROM typed QUALIFY bool_and({sqltext.required_present()}) OVER (PARTITION BY snapshot_id))
+"""
+
+STAGED_RECORDS_LOAD_SQL = f"""{_STAGED_CTE}
+SELECT row_number() OVER (ORDER BY "timestamp", snapshot_id, row_pos) AS "index", {sqltext.STORED_SELECT},
+       CAST("timestamp" AS DATE) AS snapshot_date
+FROM ok
+"""
+
+INSERT_IGNORE_LOAD_SQL = f"""{_STAGED_CTE},
+fresh AS (SELECT * FROM ok o
+          WHERE NOT EXISTS (SELECT 1 FROM market_timeseries m WHERE m."timestamp" = o."timestamp" AND m.id = o.id)
+          QUALIFY row_number() OVER (PARTITION BY "timestamp", id ORDER BY snapshot_id, row_pos) = 1)
+SELECT (SELECT max("index") FROM market_timeseries) + row_number() OVER (ORDER BY "timestamp", snapshot_id, row_pos)
+       AS "index", {sqltext.STORED_SELECT}, CAST("timestamp" AS DATE) AS snapshot_date
+FROM fresh
+"""
+
+ATOMIC_LOAD_SQL = f"""
+WITH staged AS (SELECT DISTINCT * FROM snapshot_records),
+typed AS (SELECT snapshot_id, row_pos, {sqltext.typed_text_columns()} FROM staged)
+SELECT snapshot_id, count(*) AS n_records, bool_and({sqltext.required_present()}) AS loaded,
+       count(*) FILTER (WHERE NOT ({sqltext.required_present()})) AS n_rejected_rows
+FROM typed GROUP BY snapshot_id
+"""
+
+_BATCH_ROWS = """
+WITH b AS (SELECT *, least(len("timestamp"), len(id), len(rank), len(symbol), len(name), len(priceusd),
+                           len(marketcapusd)) AS l FROM column_batches),
+p AS (SELECT *, unnest(range(CAST(l AS BIGINT))) AS pos FROM b WHERE l > 0),
+r AS (SELECT batch_id, CAST(pos AS INTEGER) AS pos, "timestamp"[pos + 1] AS "timestamp",
+             nullif(id[pos + 1], 'nan') AS id, rank[pos + 1] AS rank, nullif(symbol[pos + 1], 'nan') AS symbol,
+             nullif(name[pos + 1], 'nan') AS name,
+             CASE WHEN isnan(priceusd[pos + 1]) THEN NULL ELSE priceusd[pos + 1] END AS priceusd,
+             CASE WHEN isnan(marketcapusd[pos + 1]) THEN NULL ELSE marketcapusd[pos + 1] END AS marketcapusd
+      FROM p),
+good AS (SELECT * FROM r QUALIFY bool_and("timestamp" IS NOT NULL AND id IS NOT NULL AND rank IS NOT NULL
+                                          AND symbol IS NOT NULL AND name IS NOT NULL) OVER (PARTITION BY batch_id))
+"""
+
+COLUMN_BATCH_INSERT_SQL = f"""{_BATCH_ROWS}
+SELECT batch_id, pos, "timestamp", id, rank, symbol, name, priceusd, marketcapusd FROM good g
+WHERE NOT EXISTS (SELECT 1 FROM market_timeseries m WHERE m."timestamp" = g."timestamp" AND m.id = g.id)
+QUALIFY row_number() OVER (PARTITION BY "timestamp", id ORDER BY batch_id, pos) = 1
+"""
+
+STORED_ROWS_SQL = "SELECT * FROM market_timeseries"
+
+APPEND_TABLE_SQL = "SELECT * FROM market_timeseries UNION ALL SELECT * FROM market_timeseries"

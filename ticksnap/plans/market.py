@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksnap.functions.values import is_clean, seconds_between
+from ticksnap.plans import sqltext
 from ticksnap.operators.series import clean, daily_close, deduplicated, with_previous
 from ticksnap.sources.tables import read_table
 
@@ -287,3 +288,159 @@ def top100_entries_exits(spark: SparkSession, base: str, size: int = 100) -> Dat
         "timestamp", "prev_timestamp", "id", F.lit("left").alias("event"), "rank"
     )
     return entered.unionByName(left)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_D = sqltext.DEDUP_STORED_CTE
+_CLEAN_PRICE = sqltext.clean("priceusd")
+
+LATEST_PRICE_PER_ASSET_SQL = f"""
+WITH {_D}
+SELECT id, "timestamp", priceusd, rank, symbol FROM d WHERE {_CLEAN_PRICE}
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC) = 1
+"""
+
+DAILY_OHLC_SQL = f"""
+WITH {_D}
+SELECT id, snapshot_date, arg_min(priceusd, "timestamp") AS open, max(priceusd) AS high,
+       min(priceusd) AS low, arg_max(priceusd, "timestamp") AS close, count(*) AS n_obs
+FROM d WHERE {_CLEAN_PRICE} GROUP BY id, snapshot_date
+"""
+
+MARKET_CAP_PER_SNAPSHOT_SQL = f"""
+WITH {_D}
+SELECT "timestamp", sum(marketcapusd) FILTER (WHERE {sqltext.clean("marketcapusd")}) AS total_cap,
+       count(DISTINCT id) AS n_assets, count(*) FILTER (WHERE {sqltext.clean("marketcapusd")}) AS n_capped
+FROM d GROUP BY "timestamp"
+"""
+
+ASSET_DOMINANCE_SQL = f"""
+WITH {_D}, c AS (SELECT * FROM d WHERE {sqltext.clean("marketcapusd")} AND marketcapusd > 0)
+SELECT "timestamp", id, marketcapusd / sum(marketcapusd) OVER (PARTITION BY "timestamp") AS share
+FROM c QUALIFY count(*) OVER (PARTITION BY "timestamp") >= 2
+"""
+
+_RETURNS = f"""
+WITH {_D}, c AS (SELECT * FROM d WHERE {_CLEAN_PRICE} AND priceusd > 0),
+l AS (SELECT id, "timestamp", lag("timestamp") OVER w AS prev_timestamp, priceusd,
+             lag(priceusd) OVER w AS prev_price
+      FROM c WINDOW w AS (PARTITION BY id ORDER BY "timestamp"))
+"""
+
+PRICE_RETURNS_SQL = f"""{_RETURNS}
+SELECT id, "timestamp", prev_timestamp, priceusd, prev_price, priceusd / prev_price - 1 AS ret
+FROM l WHERE prev_timestamp IS NOT NULL
+"""
+
+PRICE_JUMP_FLAGS_SQL = f"""{_RETURNS}
+SELECT id, "timestamp", priceusd / prev_price - 1 AS ret,
+       (epoch_us("timestamp") - epoch_us(prev_timestamp)) / 1e6 AS gap_seconds
+FROM l WHERE prev_timestamp IS NOT NULL AND abs(priceusd / prev_price - 1) > 0.5
+"""
+
+RANK_CHANGES_SQL = f"""
+WITH {_D}, l AS (SELECT id, "timestamp", lag(rank) OVER (PARTITION BY id ORDER BY "timestamp") AS prev_rank, rank FROM d)
+SELECT id, "timestamp", prev_rank, rank, prev_rank - rank AS change FROM l
+WHERE prev_rank IS NOT NULL AND prev_rank <> rank
+"""
+
+_CLOSES = f"""
+WITH {_D}, closes AS (SELECT id, snapshot_date, arg_max(priceusd, "timestamp") AS close
+                      FROM d WHERE {_CLEAN_PRICE} GROUP BY id, snapshot_date)
+"""
+
+MOVING_AVERAGE_7D_SQL = f"""{_CLOSES}
+SELECT id, snapshot_date, close,
+       avg(close) OVER w AS ma7, CAST(count(close) OVER w AS INTEGER) AS n_days
+FROM closes WINDOW w AS (PARTITION BY id ORDER BY snapshot_date
+                         RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+_LOG_RETURNS = f"""{_CLOSES},
+p AS (SELECT id, snapshot_date, close, lag(close) OVER w AS prev_close, lag(snapshot_date) OVER w AS prev_date
+      FROM closes WHERE close > 0 WINDOW w AS (PARTITION BY id ORDER BY snapshot_date)),
+r AS (SELECT id, snapshot_date, ln(close / prev_close) AS r FROM p WHERE prev_date = snapshot_date - 1)
+"""
+
+DAILY_VOLATILITY_SQL = f"""{_LOG_RETURNS}
+SELECT id, count(*) AS n_returns, stddev_samp(r) AS vol FROM r GROUP BY id
+"""
+
+RETURN_CORRELATION_SQL = f"""{_LOG_RETURNS}
+SELECT a.id AS id_a, b.id AS id_b, count(*) AS n_common,
+       CASE WHEN min(a.r) = max(a.r) OR min(b.r) = max(b.r) THEN NULL ELSE corr(a.r, b.r) END AS corr
+FROM r a JOIN r b ON a.snapshot_date = b.snapshot_date AND a.id < b.id
+GROUP BY a.id, b.id HAVING count(*) >= 30
+"""
+
+TOP_MOVERS_PER_DAY_SQL = f"""
+WITH {_D}, last AS (
+  SELECT snapshot_date, id, arg_max(changepercent24hr, "timestamp") AS changepercent24hr
+  FROM d WHERE {sqltext.clean("changepercent24hr")} GROUP BY snapshot_date, id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_date
+                         ORDER BY changepercent24hr DESC, id ASC) AS INTEGER) AS position FROM last)
+SELECT snapshot_date, position, id, changepercent24hr FROM ranked WHERE position <= 10
+"""
+
+SNAPSHOT_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT snapshot_date AS d FROM market_timeseries),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-07-28', (SELECT max(d) FROM p), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day AS missing_date,
+       CAST(day - coalesce((SELECT max(d) FROM p WHERE d < day), DATE '2025-07-27') AS INTEGER) AS days_since_prev
+FROM days WHERE day NOT IN (SELECT d FROM p)
+"""
+
+ASSET_FIRST_LAST_SEEN_SQL = """
+SELECT id, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       count(DISTINCT "timestamp") AS n_snapshots, count(DISTINCT name) AS n_names
+FROM market_timeseries GROUP BY id
+"""
+
+SYMBOL_COLLISIONS_SQL = r"""
+WITH s AS (SELECT DISTINCT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, id FROM market_timeseries)
+SELECT symbol, list_sort(list(id)) AS ids, CAST(count(*) AS INTEGER) AS n_ids
+FROM s GROUP BY symbol HAVING count(*) >= 2
+"""
+
+SUPPLY_CAP_BREACH_SQL = f"""
+WITH {_D}
+SELECT "timestamp", id, supply, maxsupply, supply - maxsupply AS excess FROM d
+WHERE {sqltext.clean("supply")} AND {sqltext.clean("maxsupply")} AND supply > maxsupply
+"""
+
+RANK_CONSISTENCY_SQL = f"""
+WITH {_D}, c AS (SELECT * FROM d WHERE {sqltext.clean("marketcapusd")}),
+r AS (SELECT "timestamp", id, rank,
+             CAST(row_number() OVER (PARTITION BY "timestamp" ORDER BY marketcapusd DESC, id ASC) AS INTEGER) AS cap_rank,
+             count(*) OVER (PARTITION BY "timestamp") AS n FROM c)
+SELECT "timestamp", id, rank, cap_rank FROM r WHERE n >= 2 AND rank <> cap_rank
+"""
+
+TOP10_MEMBERSHIP_DAYS_SQL = """
+SELECT id, count(DISTINCT snapshot_date) AS n_days, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day
+FROM market_timeseries WHERE rank <= 10 GROUP BY id
+"""
+
+HOT_ASSET_INTRADAY_SQL = f"""
+WITH {_D}, ids AS (
+  SELECT DISTINCT unnest(string_split(regexp_extract(url, '[?&]ids=([^&#]*)', 1), ',')) AS id
+  FROM fetch_requests WHERE endpoint = 'assets/ids' AND regexp_matches(url, '[?&]ids='))
+SELECT id, date_trunc('hour', "timestamp") AS hour, arg_min(priceusd, "timestamp") AS open,
+       max(priceusd) AS high, min(priceusd) AS low, arg_max(priceusd, "timestamp") AS close, count(*) AS n_obs
+FROM d WHERE {_CLEAN_PRICE} AND id IN (SELECT id FROM ids) GROUP BY id, hour
+"""
+
+TOP100_ENTRIES_EXITS_SQL = f"""
+WITH {_D},
+lists AS (SELECT "timestamp" FROM d GROUP BY "timestamp" HAVING count(DISTINCT id) >= 100),
+pairs AS (SELECT * FROM (SELECT "timestamp", lag("timestamp") OVER (ORDER BY "timestamp") AS prev_timestamp FROM lists)
+          WHERE prev_timestamp IS NOT NULL),
+top AS (SELECT "timestamp", id, rank FROM d WHERE rank <= 100)
+SELECT p."timestamp", p.prev_timestamp, t.id, 'entered' AS event, t.rank
+FROM pairs p JOIN top t ON t."timestamp" = p."timestamp"
+WHERE NOT EXISTS (SELECT 1 FROM top o WHERE o."timestamp" = p.prev_timestamp AND o.id = t.id)
+UNION ALL
+SELECT p."timestamp", p.prev_timestamp, t.id, 'left' AS event, t.rank
+FROM pairs p JOIN top t ON t."timestamp" = p.prev_timestamp
+WHERE NOT EXISTS (SELECT 1 FROM top o WHERE o."timestamp" = p."timestamp" AND o.id = t.id)
+"""

@@ -11,6 +11,8 @@ from ticksnap.functions.urls import had_literal_key, redact_api_key
 from ticksnap.functions.values import doubles_equal, seconds_between
 from ticksnap.operators.conform import staged_typed
 from ticksnap.operators.series import deduplicated
+from ticksnap.plans import sqltext
+from ticksnap.schema import DECLARED_FIELDS
 from ticksnap.sources.tables import read_table, read_type_map
 
 SCHEDULE_START = dt.date(2025, 7, 28)
@@ -138,3 +140,78 @@ def reconcile_staged_stored(spark: SparkSession, base: str) -> DataFrame:
         flags.append(F.when(~same, F.lit(f.name)))
     mismatched = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return joined.select("snapshot_id", "row_pos", "timestamp", "id", "stored_index", mismatched.alias("mismatched"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+CATCHUP_PLAN_SQL = """
+WITH latest AS (SELECT dag_id, max(logical_date) AS latest FROM etl_runs GROUP BY dag_id),
+days AS (
+  SELECT dag_id, latest,
+         (CAST(unnest(generate_series(DATE '2025-07-28',
+                 CAST((latest AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Helsinki' AS DATE), INTERVAL 1 DAY)) AS DATE)
+          ::TIMESTAMP AT TIME ZONE 'Europe/Helsinki') AT TIME ZONE 'UTC' AS logical_date
+  FROM latest),
+runs AS (SELECT dag_id, logical_date, max(CASE WHEN state = 'success' THEN 1 ELSE 0 END) AS ok
+         FROM etl_runs GROUP BY dag_id, logical_date)
+SELECT d.dag_id, d.logical_date, r.dag_id IS NOT NULL AS has_runs
+FROM days d LEFT JOIN runs r ON r.dag_id = d.dag_id AND r.logical_date = d.logical_date
+WHERE d.logical_date <= d.latest AND coalesce(r.ok, 0) = 0
+"""
+
+RUN_OUTCOMES_SQL = """
+SELECT dag_id, count(*) AS n_runs, count(DISTINCT logical_date) AS n_dates,
+       count(DISTINCT CASE WHEN state = 'success' THEN logical_date END) AS n_success_dates,
+       count(DISTINCT CASE WHEN try_number > 1 THEN logical_date END) AS n_retried_dates,
+       count(*) FILTER (WHERE state = 'running') AS n_running,
+       avg((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) FILTER (WHERE ended_at IS NOT NULL) AS mean_duration_s
+FROM etl_runs GROUP BY dag_id
+"""
+
+LANDING_LATENCY_SQL = """
+WITH l AS (SELECT DISTINCT request_id, fetched_at, landed_at FROM landed_responses),
+g AS (SELECT CAST(fetched_at AS DATE) AS fetch_date, (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 AS lag FROM l)
+SELECT fetch_date, count(*) AS n_files, count(*) FILTER (WHERE lag > 86400) AS n_late,
+       max(lag) AS max_lag_s, avg(lag) AS mean_lag_s
+FROM g GROUP BY fetch_date
+"""
+
+REQUEST_RESPONSE_AUDIT_SQL = """
+WITH per AS (SELECT request_id, count(*) AS landed_copies, max(status) AS status, min(landed_at) AS first_landed_at
+             FROM landed_responses GROUP BY request_id),
+snaps AS (SELECT DISTINCT snapshot_id FROM landed_responses)
+SELECT r.request_id, r.snapshot_id, r.attempt, coalesce(p.landed_copies, 0) AS landed_copies, p.status,
+       p.first_landed_at, r.snapshot_id IN (SELECT snapshot_id FROM snaps) AS snapshot_landed
+FROM fetch_requests r LEFT JOIN per p ON p.request_id = r.request_id
+"""
+
+REDACT_REQUEST_URLS_SQL = r"""
+SELECT request_id, regexp_replace(url, '([?&]apiKey=)[^&]*', '\1***', 'g') AS url_redacted,
+       len(list_filter(regexp_extract_all(url, '[?&]apiKey=([^&]*)', 1), lambda v: v <> '{api_key}')) > 0 AS had_key
+FROM fetch_requests
+"""
+
+def _mismatch_terms() -> str:
+    terms = []
+    for name, type_name, _ in DECLARED_FIELDS:
+        if name in ("timestamp", "id"):
+            continue
+        a, b = f's."{name}"', f'm."{name}"'
+        if type_name == "double":
+            same = (
+                f"(({a} IS NULL AND {b} IS NULL) OR (isnan({a}) AND isnan({b})) OR {a} = {b} "
+                f"OR abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})))"
+            )
+        else:
+            same = f"({a} IS NOT DISTINCT FROM {b})"
+        terms.append(f"CASE WHEN coalesce({same}, false) THEN NULL ELSE '{name}' END")
+    return ", ".join(terms)
+
+
+RECONCILE_STAGED_STORED_SQL = f"""
+WITH {sqltext.DEDUP_STORED_CTE.strip()},
+staged AS (SELECT DISTINCT * FROM snapshot_records),
+s AS (SELECT snapshot_id, row_pos, {sqltext.typed_text_columns()} FROM staged)
+SELECT s.snapshot_id, s.row_pos, s."timestamp", s.id, m."index" AS stored_index,
+       list_filter([{_mismatch_terms()}], lambda x: x IS NOT NULL) AS mismatched
+FROM s JOIN d m ON m."timestamp" = s."timestamp" AND m.id = s.id
+"""

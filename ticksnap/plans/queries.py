@@ -38,3 +38,27 @@ def query_sort(spark: SparkSession, base: str) -> DataFrame:
 def query_top_k(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The first ``k`` rows by volume, time, index and id."""
     return limit_rows(sort_rows(read_table(spark, base, "market_timeseries"), VOLUME_ORDER), k)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+GENERAL_QUERY_SQL = """
+SELECT "index", "timestamp", id, symbol, priceusd, marketcapusd FROM market_timeseries
+WHERE symbol = '50%' OR rank <= 3
+ORDER BY marketcapusd DESC NULLS FIRST, "timestamp" ASC NULLS LAST, "index" ASC NULLS LAST
+LIMIT 50
+"""
+
+QUERY_FILTER_SQL = """
+SELECT * FROM market_timeseries WHERE rank <= 20 AND changepercent24hr < -5 AND NOT isnan(changepercent24hr)
+"""
+
+QUERY_SORT_SQL = """
+SELECT * FROM market_timeseries
+ORDER BY volumeusd24hr DESC NULLS FIRST, "timestamp" ASC NULLS LAST, "index" ASC NULLS LAST, id ASC NULLS LAST
+"""
+
+QUERY_TOP_K_SQL = """
+SELECT * FROM market_timeseries
+ORDER BY volumeusd24hr DESC NULLS FIRST, "timestamp" ASC NULLS LAST, "index" ASC NULLS LAST, id ASC NULLS LAST
+LIMIT 20
+"""
