@@ -44,7 +44,7 @@ def norm(v):
             return "inf" if v > 0 else "-inf"
         if v == 0:
             return 0.0
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return norm(float(v))
     if isinstance(v, (list, tuple)):
@@ -68,15 +68,31 @@ def sql_rows(base: str, sql: str) -> list[tuple]:
         con.close()
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return (1, f"{x:.6g}")
+    if isinstance(x, tuple):
+        return (1, tuple(_coarse(y) for y in x))
+    return (0, "") if x is None else (1, repr(x))
+
+
 def _key(row):
-    return tuple((0, "") if x is None else (1, repr(x)) for x in row)
+    return tuple(_coarse(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= 1e-9 * max(abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff(got: list[tuple], want: list[tuple], ordered: bool = False) -> str | None:
     """None when equal; otherwise a short description of the first differences."""
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
-    if got == want:
+    if len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want)):
         return None
     gs, ws = set(got), set(want)
     only_got = [r for r in got if r not in ws][:3]

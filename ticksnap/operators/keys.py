@@ -97,6 +97,26 @@ def insert_ignore_rows(
     return firsts.join(stored, join_keys, "left_anti")
 
 
+def _holes(df: DataFrame, skip: Sequence[str]) -> Column:
+    """Number of NULL (or NaN) values in a row, outside ``skip``."""
+    terms = []
+    for f in df.schema.fields:
+        if f.name in skip:
+            continue
+        c = F.col(f"`{f.name}`")
+        hole = c.isNull()
+        if f.dataType.typeName() in ("double", "float"):
+            hole = hole | F.isnan(c)
+        terms.append(hole.cast("int"))
+    return sum(terms[1:], terms[0]) if terms else F.lit(0)
+
+
 def dedup_stored(df: DataFrame, keys: Sequence[str] = ("timestamp", "id"), order: str = "index") -> DataFrame:
-    """One row per key, the one with the lowest ``order`` value (rows tied there are copies)."""
-    return first_per_key(df, list(keys), [order], null_keys_conflict=True)
+    """One row per key, the one with the lowest ``order`` value.
+
+    Rows tied on ``order`` should be copies; when they are not, the most complete row (fewest
+    NULL or NaN values) is kept, so a degraded repeat of a load never hides the original.
+    """
+    ranked = df.withColumn("_holes", _holes(df, list(keys) + [order]))
+    firsts = first_per_key(ranked, list(keys), [order, "_holes"], null_keys_conflict=True)
+    return firsts.drop("_holes")

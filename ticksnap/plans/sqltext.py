@@ -119,9 +119,18 @@ recs AS (
   FROM kinds WHERE kind = 'ok')
 """
 
-DEDUP_STORED_CTE = """
+_HOLES = " + ".join(
+    [f'CAST("{c}" IS NULL AS INTEGER)' for c in ("rank", "symbol", "name", "explorer", "snapshot_date")]
+    + [
+        f'CAST("{c}" IS NULL OR isnan("{c}") AS INTEGER)'
+        for c in ("supply", "maxsupply", "marketcapusd", "volumeusd24hr", "priceusd", "changepercent24hr", "vwap24hr")
+    ]
+)
+
+# One row per (timestamp, id): the lowest index, then the most complete row.
+DEDUP_STORED_CTE = f"""
 d AS (SELECT * FROM market_timeseries
-      QUALIFY row_number() OVER (PARTITION BY "timestamp", id ORDER BY "index") = 1)
+      QUALIFY row_number() OVER (PARTITION BY "timestamp", id ORDER BY "index", {_HOLES}) = 1)
 """
 
 STORED_SELECT = (
