@@ -161,3 +161,52 @@ def record_keys(landed: DataFrame) -> DataFrame:
         "request_id", "pos", F.size("_m").alias("n_keys"), F.explode(F.map_keys("_m")).alias("key")
     )
     return keys.dropDuplicates(["request_id", "pos", "key"])
+
+
+def envelope_records(
+    landed: DataFrame,
+    type_map: TypeMap = DEFAULT_TYPE_MAP,
+    on_unknown: str = "fail",
+) -> DataFrame:
+    """The loadable typed records of each landed row, decided within the row itself.
+
+    Same parsing, typing and snapshot rejection as :func:`landed_records`, but rejection is an
+    array expression over the envelope's own records instead of a window, so it also runs on a
+    streaming DataFrame. Repeated landings are not removed here.
+
+    Columns: ``request_id``, ``snapshot_id``, ``pos``, ``timestamp`` and the declared fields.
+    """
+    keep = ["request_id", "snapshot_id", "fetched_at"]
+    decoded = decode_envelopes(landed.select(*keep, "body"))
+    fields = [f for f in type_map.fields if f.name != "timestamp"]
+    allowed = F.array(*[F.lit(k) for k in type_map.names + [TOKENS_KEY]])
+
+    def typed(rec: Column, pos: Column) -> Column:
+        m = lowercase_map(record_map(rec))
+        values = []
+        for f in fields:
+            value = lenient_value(variant_text(m[f.name]), f.type_name)
+            if f.name == "id" and on_unknown == "fail":
+                unknown = F.filter(F.map_keys(m), lambda k: ~F.array_contains(allowed, k))
+                value = F.when(
+                    F.size(unknown) > 0,
+                    F.raise_error(F.concat(F.lit("undeclared record key: "), F.array_join(unknown, ", "))),
+                ).otherwise(value)
+            values.append(value.alias(f.name))
+        return F.struct(pos.cast("int").alias("pos"), *values)
+
+    arr = F.transform(data_list(F.col(_V)), typed)
+    with_arr = decoded.where(F.col("kind") == KIND_OK).select(*keep, arr.alias("_recs"))
+    required = [n for n in type_map.required if n != "timestamp"]
+
+    def broken(r: Column) -> Column:
+        flag = F.lit(False)
+        for n in required:
+            flag = flag | r[n].isNull()
+        return flag
+
+    accepted = with_arr.where(~F.exists("_recs", broken) & F.col("fetched_at").isNotNull())
+    rows = accepted.select(*keep, F.inline("_recs"))
+    return rows.select(
+        "request_id", "snapshot_id", "pos", F.col("fetched_at").alias("timestamp"), *[f.name for f in fields]
+    )
