@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticksnap.functions.values import is_clean, seconds_between
 from ticksnap.plans import sqltext
+from ticksnap.operators.pairs import pairwise_correlation
 from ticksnap.operators.series import clean, daily_close, deduplicated, with_previous
 from ticksnap.sources.tables import read_table
 
@@ -146,6 +147,12 @@ def daily_volatility(spark: SparkSession, base: str) -> DataFrame:
     return r.groupBy("id").agg(F.count(F.lit(1)).alias("n_returns"), F.stddev_samp("r").alias("vol"))
 
 
+def return_correlation(spark: SparkSession, base: str, min_common: int = 30, block_size: int = 64) -> DataFrame:
+    """Pearson correlation of daily log returns for every asset pair with enough common days."""
+    r = daily_log_returns(_stored(spark, base))
+    return pairwise_correlation(r, "id", "snapshot_date", "r", min_common=min_common, block_size=block_size)
+
+
 def top_movers_per_day(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` assets with the largest 24-hour change on each day (latest value that day)."""
     rows = clean(_dedup(spark, base), "changepercent24hr")

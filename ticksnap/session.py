@@ -69,3 +69,32 @@ def build_session(app_name: str = "ticksnap", master: str | None = None) -> Spar
         .config("spark.ui.enabled", "false")
     )
     return builder.getOrCreate()
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (pandas functions over groups, the REST fetcher) need the
+    package there. The package is zipped on the driver and added with ``addPyFile``, which
+    distributes it to every executor, like ``spark-submit --py-files``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="ticksnap-pyfiles-"), "ticksnap.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
