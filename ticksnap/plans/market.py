@@ -15,6 +15,8 @@ from ticksnap.functions.values import is_clean, seconds_between
 from ticksnap.plans import sqltext
 from ticksnap.operators.pairs import pairwise_correlation
 from ticksnap.operators.series import clean, daily_close, deduplicated, with_previous
+from ticksnap.plans.workspace import run_namespace
+from ticksnap.schema import STORED_COLUMNS
 from ticksnap.sources.tables import read_table
 
 SPAN_START = dt.date(2025, 7, 28)
@@ -28,6 +30,45 @@ def _dedup(spark: SparkSession, base: str) -> DataFrame:
     return deduplicated(_stored(spark, base))
 
 
+def dedup_timeseries(spark: SparkSession, base: str) -> DataFrame:
+    """Write the stored table without repeated loads, one row per (timestamp, id); read it back."""
+    ns, _ = run_namespace(spark, "dedup")
+    table = f"{ns}.market_timeseries"
+    rows = _dedup(spark, base).select(*STORED_COLUMNS)
+    rows.repartitionByRange("snapshot_date", "timestamp").write.format("parquet").partitionBy(
+        "snapshot_date"
+    ).saveAsTable(table)
+    return spark.table(table).select(*STORED_COLUMNS)
+
+
+def duplicate_load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """(timestamp, id) keys stored more than once: copies, distinct indexes, and whether the
+    copies are identical in every column (NULL equal to NULL, NaN equal to NaN)."""
+    mt = _stored(spark, base)
+    whole = F.struct(*[F.col(f"`{c}`") for c in mt.columns])
+    per_key = mt.groupBy("timestamp", "id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("index").alias("distinct_index"),
+        F.min(whole).alias("_lo"),
+        F.max(whole).alias("_hi"),
+    )
+    repeated = per_key.where(F.col("copies") >= 2)
+    return repeated.select(
+        "timestamp", "id", "copies", "distinct_index", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+    )
+
+
+def records_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, distinct assets, rank range and missing prices of each stored snapshot."""
+    return _stored(spark, base).groupBy("timestamp").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("id").alias("n_assets"),
+        F.min("rank").alias("min_rank"),
+        F.max("rank").alias("max_rank"),
+        F.count_if(~is_clean(F.col("priceusd"))).alias("n_null_price"),
+    )
+
+
 def latest_price_per_asset(spark: SparkSession, base: str) -> DataFrame:
     """Latest clean price of every asset, with its rank and symbol at that time."""
     rows = clean(_dedup(spark, base), "priceusd")
@@ -451,3 +492,28 @@ SELECT p."timestamp", p.prev_timestamp, t.id, 'left' AS event, t.rank
 FROM pairs p JOIN top t ON t."timestamp" = p.prev_timestamp
 WHERE NOT EXISTS (SELECT 1 FROM top o WHERE o."timestamp" = p."timestamp" AND o.id = t.id)
 """
+
+DEDUP_TIMESERIES_SQL = f"""
+WITH {_D}
+SELECT * FROM d
+"""
+
+DUPLICATE_LOAD_AUDIT_SQL = """
+SELECT "timestamp", id, count(*) AS copies, count(DISTINCT "index") AS distinct_index,
+       count(DISTINCT (
+         "index", rank, symbol, name, explorer, snapshot_date,
+         CASE WHEN isnan(supply) THEN 'NaN' ELSE CAST(supply AS VARCHAR) END,
+         CASE WHEN isnan(maxsupply) THEN 'NaN' ELSE CAST(maxsupply AS VARCHAR) END,
+         CASE WHEN isnan(marketcapusd) THEN 'NaN' ELSE CAST(marketcapusd AS VARCHAR) END,
+         CASE WHEN isnan(volumeusd24hr) THEN 'NaN' ELSE CAST(volumeusd24hr AS VARCHAR) END,
+         CASE WHEN isnan(priceusd) THEN 'NaN' ELSE CAST(priceusd AS VARCHAR) END,
+         CASE WHEN isnan(changepercent24hr) THEN 'NaN' ELSE CAST(changepercent24hr AS VARCHAR) END,
+         CASE WHEN isnan(vwap24hr) THEN 'NaN' ELSE CAST(vwap24hr AS VARCHAR) END)) = 1 AS identical
+FROM market_timeseries GROUP BY "timestamp", id HAVING count(*) >= 2
+"""
+
+RECORDS_PER_SNAPSHOT_SQL = """
+SELECT "timestamp", count(*) AS n_rows, count(DISTINCT id) AS n_assets, min(rank) AS min_rank, max(rank) AS max_rank,
+       count(*) FILTER (WHERE priceusd IS NULL OR isnan(priceusd)) AS n_null_price
+FROM market_timeseries GROUP BY "timestamp"
+"""
