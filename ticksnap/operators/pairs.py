@@ -58,7 +58,7 @@ def _pair_rows(ids_a, xa, ids_b, xb, diagonal: bool, min_common: int) -> list[tu
 
 
 def _block_pairs(min_common: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = key
         keys = sorted(pdf["key"].unique())
         side_a, side_b = pdf[pdf["side"] == "a"], pdf[pdf["side"] == "b"]
