@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticksnap.functions.parse import trimmed
 
 # Envelope kinds, from the least to the most usable.
 KIND_MISSING = "missing"  # body NULL or only white space
@@ -23,6 +22,9 @@ KIND_EMPTY = "empty"  # data is []
 KIND_OK = "ok"  # data is a non-empty list
 
 GOOD_KINDS = (KIND_OK, KIND_EMPTY)
+
+# White space around a body; trimming stops at the first other character, so it is cheap.
+WHITE_SPACE = " \t\n\r\f\u000b\u00a0\u2028\u2029\ufeff"
 BAD_KINDS = (KIND_MISSING, KIND_NOT_JSON, KIND_NO_DATA, KIND_ERROR, KIND_NULL_DATA, KIND_NOT_LIST)
 
 
@@ -46,7 +48,7 @@ def envelope_kind(body: Column, v: Column) -> Column:
     err = _member(v, "error")
     arr = data.try_cast("array<variant>")
     return (
-        F.when(body.isNull() | (trimmed(body) == ""), F.lit(KIND_MISSING))
+        F.when(body.isNull() | (F.btrim(body, F.lit(WHITE_SPACE)) == ""), F.lit(KIND_MISSING))
         .when(v.isNull(), F.lit(KIND_NOT_JSON))
         .when(data.isNull() & err.isNull(), F.lit(KIND_NO_DATA))
         .when(err.isNotNull() & arr.isNull(), F.lit(KIND_ERROR))

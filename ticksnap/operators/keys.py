@@ -94,6 +94,10 @@ def insert_ignore_rows(
     firsts = first_per_key(batch, keys, order)
     join_keys = list(keys) + ([prune_on] if prune_on else [])
     stored = target.select(*join_keys)
+    if prune_on:
+        # only the partitions the batch touches: a semi-join Spark turns into partition pruning
+        touched = batch.select(prune_on).where(F.col(prune_on).isNotNull()).distinct()
+        stored = stored.join(touched, prune_on, "left_semi")
     return firsts.join(stored, join_keys, "left_anti")
 
 
