@@ -243,3 +243,25 @@ def test_ensure_table_twice_keeps_rows(spark):
     append_table(row, name)
     assert ensure_table(spark, name, stored_schema(), ["snapshot_date"]) is False
     assert spark.table(name).count() == 1
+
+
+def test_flatten_struct_keeps_arrays_whole(spark):
+    from ticksnap.operators.reshape import flatten_struct
+
+    df = spark.createDataFrame(
+        [({"b": {"c": 1}, "e": {}}, [1, 2])], "a struct<b: struct<c: int>, e: struct<>>, l array<int>"
+    )
+    out = flatten_struct(df)
+    assert out.columns == ["a.b.c", "l"]
+    assert out.select("`a.b.c`", "l").first() == (1, [1, 2])
+
+
+def test_lowercase_and_drop_prefix_on_columns(spark):
+    from ticksnap.operators.reshape import drop_columns_with_prefix, lowercase_column_names
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], "`Tokens.1` int, tokens int, tokensold int, priceUsd int")
+    out = drop_columns_with_prefix(lowercase_column_names(df), "tokens.")
+    assert out.columns == ["tokens", "tokensold", "priceusd"]
+    clash = spark.createDataFrame([(1, 2)], "priceUsd int, PRICEUSD int")
+    with pytest.raises(ValueError, match="PRICEUSD, priceUsd"):
+        lowercase_column_names(clash)

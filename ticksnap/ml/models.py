@@ -60,6 +60,8 @@ def cluster_returns(
     n = vectors.count()
     if n == 0:
         return vectors.sparkSession.createDataFrame([], CLUSTER_SCHEMA)
+    if n == 1:
+        return vectors.select("id", F.lit(0).alias("cluster"), "n_returns", F.lit(0.0).alias("distance"))
     model = KMeans(k=min(k, n), maxIter=max_iter, tol=tol, seed=seed, featuresCol="features").fit(vectors)
     centres = model.clusterCenters()
     scored = model.transform(vectors)

@@ -56,3 +56,39 @@ def leaf_paths(recs: DataFrame, rec: str = "rec", keep: Sequence[str] = (), max_
         if level.isEmpty():
             return done
     raise ValueError(f"records nest deeper than {max_depth} levels")
+
+
+def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Flatten nested struct columns into ``parent<sep>child`` columns at any depth.
+
+    One ``select`` built by walking the schema: arrays and maps stay whole; an empty struct
+    contributes no column. Names are kept as spelled (select them back with backticks).
+    """
+    from pyspark.sql import types as T
+
+    out: list[Column] = []
+
+    def walk(dtype: T.DataType, expr: Column, path: str) -> None:
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                walk(f.dataType, expr.getField(f.name), f"{path}{sep}{f.name}" if path else f.name)
+        else:
+            out.append(expr.alias(path))
+
+    for f in df.schema.fields:
+        walk(f.dataType, F.col(f"`{f.name}`"), f.name)
+    return df.select(*out)
+
+
+def lowercase_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column to lower case; values are untouched. Names that collide are an error."""
+    lowered = [c.lower() for c in df.columns]
+    clashes = sorted({c for c in df.columns if lowered.count(c.lower()) > 1})
+    if clashes:
+        raise ValueError(f"columns collide when lowercased: {', '.join(clashes)}")
+    return df.toDF(*lowered)
+
+
+def drop_columns_with_prefix(df: DataFrame, prefix: str) -> DataFrame:
+    """Drop the columns whose name starts with the literal ``prefix`` (``tokens.`` keeps ``tokens``)."""
+    return df.drop(*[c for c in df.columns if c.startswith(prefix)])

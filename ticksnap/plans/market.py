@@ -103,14 +103,11 @@ def market_cap_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
 def asset_dominance(spark: SparkSession, base: str) -> DataFrame:
     """Each asset's share of its snapshot's total positive market cap."""
     rows = clean(_dedup(spark, base), "marketcapusd").where(F.col("marketcapusd") > 0)
-    w = Window.partitionBy("timestamp")
-    shares = rows.select(
-        "timestamp",
-        "id",
-        (F.col("marketcapusd") / F.sum("marketcapusd").over(w)).alias("share"),
-        F.count(F.lit(1)).over(w).alias("_n"),
-    )
-    return shares.where(F.col("_n") >= 2).drop("_n")
+    totals = rows.groupBy("timestamp").agg(
+        F.sum("marketcapusd").alias("_total"), F.count(F.lit(1)).alias("_n")
+    ).where(F.col("_n") >= 2)
+    joined = rows.select("timestamp", "id", "marketcapusd").join(totals, "timestamp")
+    return joined.select("timestamp", "id", (F.col("marketcapusd") / F.col("_total")).alias("share"))
 
 
 def returns(mt: DataFrame) -> DataFrame:
