@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python brute force or planted answers."""
+"""Jobs without stating SQL, checked against plain-Python brute force or planted answers."""
 
 from __future__ import annotations
 

@@ -158,7 +158,7 @@ def good_envelopes(landed: DataFrame) -> DataFrame:
     return kinds.select("request_id", "n_records").dropDuplicates(["request_id"])
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return, for tests.
 CLASSIFY_ENVELOPES_SQL = f"""
 WITH {sqltext.LANDED_RECORDS_CTE.strip()}
 SELECT request_id, snapshot_id, kind,

@@ -333,12 +333,14 @@ def rebuild_partitioned(spark: SparkSession, table: str, location: str) -> None:
 def rebuild_partitioned_table(spark: SparkSession, base: str) -> DataFrame:
     ns, folder = run_namespace(spark, "rebuild")
     table = f"{ns}.market_timeseries"
-    read_table(spark, base, "market_timeseries").write.format("parquet").saveAsTable(table)
+    old_layout = f"{folder}/market_timeseries_flat"
+    read_table(spark, base, "market_timeseries").write.parquet(old_layout)
+    spark.catalog.createTable(table, path=old_layout, source="parquet")
     rebuild_partitioned(spark, table, f"{folder}/market_timeseries_by_date")
     return spark.table(table).select(*STORED_ORDER)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return, for tests.
 _LOADED_CTE = f"""
 WITH {sqltext.LANDED_RECORDS_CTE.strip()},
 typed AS (SELECT request_id, pos, fetched_at AS "timestamp", {sqltext.json_typed_columns("rec")} FROM recs),

@@ -335,7 +335,7 @@ def top100_entries_exits(spark: SparkSession, base: str, size: int = 100) -> Dat
     return entered.unionByName(left)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return, for tests.
 _D = sqltext.DEDUP_STORED_CTE
 _CLEAN_PRICE = sqltext.clean("priceusd")
 

@@ -142,7 +142,7 @@ def reconcile_staged_stored(spark: SparkSession, base: str) -> DataFrame:
     return joined.select("snapshot_id", "row_pos", "timestamp", "id", "stored_index", mismatched.alias("mismatched"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return, for tests.
 CATCHUP_PLAN_SQL = """
 WITH latest AS (SELECT dag_id, max(logical_date) AS latest FROM etl_runs GROUP BY dag_id),
 days AS (

@@ -40,7 +40,7 @@ def query_top_k(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return limit_rows(sort_rows(read_table(spark, base, "market_timeseries"), VOLUME_ORDER), k)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return, for tests.
 GENERAL_QUERY_SQL = """
 SELECT "index", "timestamp", id, symbol, priceusd, marketcapusd FROM market_timeseries
 WHERE symbol = '50%' OR rank <= 3

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments for the reference SQL that states what the jobs return.
+"""Fragments of the DuckDB SQL that states what the jobs return, for tests.
 
-The reference SQL runs on DuckDB over the same Parquet tables, registered as views under their
+The SQL runs on DuckDB over the same Parquet tables, registered as views under their
 table names. It shares no code with the Spark jobs: JSON is parsed by DuckDB's own functions.
 """
 

@@ -121,12 +121,16 @@ def append_with_serial(
 
 
 def replace_table_location(spark: SparkSession, name: str, location: str) -> None:
-    """Point table ``name`` at files already written to ``location``.
+    """Point the external table ``name`` at files already written to ``location``.
 
-    Only catalog metadata changes here; the data under the old location is left in place, so a
-    failure before this step leaves the old table whole.
+    Only catalog metadata changes here: the entry of an external table is replaced, and its old
+    files stay where they are, so a failure before this step leaves the old table whole. A
+    managed table is refused, because dropping its entry would delete its files.
     """
     if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind and kind.upper() == "MANAGED":
+            raise ValueError(f"table {name} is managed; only external tables can be relocated")
         spark.sql(f"DROP TABLE {_quote(name)}")
     spark.catalog.createTable(name, path=location, source="parquet")
     try:
