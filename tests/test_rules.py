@@ -265,3 +265,13 @@ def test_lowercase_and_drop_prefix_on_columns(spark):
     clash = spark.createDataFrame([(1, 2)], "priceUsd int, PRICEUSD int")
     with pytest.raises(ValueError, match="PRICEUSD, priceUsd"):
         lowercase_column_names(clash)
+
+
+def test_rank_holes_finds_missing_ranks(spark):
+    from ticksnap.plans.market import rank_holes
+
+    t1, t2 = dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 2)
+    rows = [(i, t1, f"a{r}", r) for i, r in enumerate([1, 2, 4, 6])] + [(9, t2, "a1", 1), (9, t2, "a1", 1)]
+    mt = spark.createDataFrame(rows, "index long, timestamp timestamp_ntz, id string, rank int")
+    got = sorted(tuple(r) for r in rank_holes(mt, size=1).collect())
+    assert got == [(t1, 6, 3), (t1, 6, 5)]

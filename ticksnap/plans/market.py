@@ -69,6 +69,26 @@ def records_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def snapshot_rank_holes(spark: SparkSession, base: str, size: int = 100) -> DataFrame:
+    """Ranks missing between 1 and the largest rank of each list snapshot (truncated pages).
+
+    A list snapshot holds at least ``size`` distinct assets. One row per missing rank. The set of
+    ranks per snapshot is bounded by the API page size.
+    """
+    return rank_holes(_stored(spark, base), size)
+
+
+def rank_holes(mt: DataFrame, size: int = 100) -> DataFrame:
+    """Missing ranks per list snapshot of a stored table; see :func:`snapshot_rank_holes`."""
+    rows = deduplicated(mt)
+    per = rows.groupBy("timestamp").agg(
+        F.countDistinct("id").alias("_n"), F.array_distinct(F.collect_list("rank")).alias("_ranks")
+    ).where(F.col("_n") >= size)
+    top = F.array_max("_ranks")
+    holes = F.array_except(F.sequence(F.lit(1), top), F.col("_ranks"))
+    return per.select("timestamp", top.alias("max_rank"), F.explode(holes).alias("missing_rank"))
+
+
 def latest_price_per_asset(spark: SparkSession, base: str) -> DataFrame:
     """Latest clean price of every asset, with its rank and symbol at that time."""
     rows = clean(_dedup(spark, base), "priceusd")
@@ -514,3 +534,11 @@ SELECT "timestamp", count(*) AS n_rows, count(DISTINCT id) AS n_assets, min(rank
        count(*) FILTER (WHERE priceusd IS NULL OR isnan(priceusd)) AS n_null_price
 FROM market_timeseries GROUP BY "timestamp"
 """
+
+SNAPSHOT_RANK_HOLES_SQL = f"""
+WITH {_D},
+lists AS (SELECT "timestamp", max(rank) AS max_rank FROM d GROUP BY "timestamp" HAVING count(DISTINCT id) >= 100),
+expected AS (SELECT "timestamp", max_rank, CAST(unnest(range(1, max_rank + 1)) AS INTEGER) AS missing_rank FROM lists)
+SELECT e."timestamp", e.max_rank, e.missing_rank FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d."timestamp" = e."timestamp" AND d.rank = e.missing_rank)
+"""
