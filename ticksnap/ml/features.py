@@ -14,7 +14,9 @@ def daily_bars(mt: DataFrame) -> DataFrame:
 
     A grouped aggregate (combined map-side), so a busy asset does not load one task.
     """
-    rows = deduplicated(mt).where(is_clean(F.col("priceusd")) & (F.col("priceusd") > 0))
+    rows = deduplicated(mt, ["priceusd", "volumeusd24hr", "rank", "snapshot_date"]).where(
+        is_clean(F.col("priceusd")) & (F.col("priceusd") > 0)
+    )
     return rows.groupBy("id", "snapshot_date").agg(
         F.max_by("priceusd", "timestamp").alias("close"),
         F.max_by("volumeusd24hr", "timestamp").alias("volume"),

@@ -21,8 +21,16 @@ from ticksnap.functions.values import is_clean
 from ticksnap.operators.keys import dedup_stored
 
 
-def deduplicated(mt: DataFrame) -> DataFrame:
-    """Stored rows with repeated (timestamp, id) loads removed, keeping the lowest index."""
+def deduplicated(mt: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Stored rows with repeated (timestamp, id) loads removed, keeping the lowest index.
+
+    With ``columns`` only those columns (besides timestamp, id and index) are kept, before the
+    aggregate, so the scan reads just them; among copies with the same index the one with the
+    fewest NULL or NaN values in those columns wins.
+    """
+    if columns is not None:
+        keep = ["timestamp", "id", "index"] + [c for c in columns if c not in ("timestamp", "id", "index")]
+        mt = mt.select(*keep)
     return dedup_stored(mt)
 
 
@@ -48,7 +56,8 @@ def with_previous(
     bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``prev_<order>`` and ``prev_<c>`` for each of ``columns`` from the preceding row of
-    the same ``key`` (NULL for a key's first row). ``order`` must be unique within a key.
+    the same ``key`` (NULL for a key's first row). ``order`` must be unique within a key; rows
+    with a NULL key are left out.
 
     Rows are windowed per (key, bucket), ``bucket`` being the hour of ``order`` by default, so the
     largest window holds one key's rows of one hour. The row before a bucket's first row is the
@@ -56,10 +65,12 @@ def with_previous(
     per-key size is bounded by the number of buckets, not by the number of rows.
     """
     b = bucket if bucket is not None else F.date_trunc("hour", F.col(order))
-    rows = df.withColumn("_bucket", b)
+    # both branches carry the same key filter, so Spark computes the input once and reuses it
+    rows = df.where(F.col(key).isNotNull()).withColumn("_bucket", b)
     packed = F.struct(F.col(order).alias("o"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order)
     rows = rows.withColumn("_prev", F.lag(packed).over(in_bucket))
+    # grouped on the window's own partitioning, so the summary needs no further shuffle of rows
     last = rows.groupBy(key, "_bucket").agg(F.max_by(packed, F.col(order)).alias("_last"))
     per_key = Window.partitionBy(key).orderBy("_bucket")
     carry = last.select(key, "_bucket", F.lag("_last").over(per_key).alias("_carry"))

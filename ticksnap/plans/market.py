@@ -26,15 +26,15 @@ def _stored(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "market_timeseries")
 
 
-def _dedup(spark: SparkSession, base: str) -> DataFrame:
-    return deduplicated(_stored(spark, base))
+def _dedup(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return deduplicated(_stored(spark, base), list(columns))
 
 
 def dedup_timeseries(spark: SparkSession, base: str) -> DataFrame:
     """Write the stored table without repeated loads, one row per (timestamp, id); read it back."""
     ns, _ = run_namespace(spark, "dedup")
     table = f"{ns}.market_timeseries"
-    rows = _dedup(spark, base).select(*STORED_COLUMNS)
+    rows = deduplicated(_stored(spark, base)).select(*STORED_COLUMNS)
     rows.repartitionByRange("snapshot_date", "timestamp").write.format("parquet").partitionBy(
         "snapshot_date"
     ).saveAsTable(table)
@@ -80,7 +80,7 @@ def snapshot_rank_holes(spark: SparkSession, base: str, size: int = 100) -> Data
 
 def rank_holes(mt: DataFrame, size: int = 100) -> DataFrame:
     """Missing ranks per list snapshot of a stored table; see :func:`snapshot_rank_holes`."""
-    rows = deduplicated(mt)
+    rows = deduplicated(mt, ["rank"])
     per = rows.groupBy("timestamp").agg(
         F.countDistinct("id").alias("_n"), F.array_distinct(F.collect_list("rank")).alias("_ranks")
     ).where(F.col("_n") >= size)
@@ -91,7 +91,7 @@ def rank_holes(mt: DataFrame, size: int = 100) -> DataFrame:
 
 def latest_price_per_asset(spark: SparkSession, base: str) -> DataFrame:
     """Latest clean price of every asset, with its rank and symbol at that time."""
-    rows = clean(_dedup(spark, base), "priceusd")
+    rows = clean(_dedup(spark, base, "priceusd", "rank", "symbol"), "priceusd")
     packed = F.struct("timestamp", "priceusd", "rank", "symbol")
     latest = rows.groupBy("id").agg(F.max_by(packed, "timestamp").alias("r"))
     return latest.select("id", "r.timestamp", "r.priceusd", "r.rank", "r.symbol")
@@ -99,7 +99,7 @@ def latest_price_per_asset(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_ohlc(spark: SparkSession, base: str) -> DataFrame:
     """Daily open, high, low and close price of every asset."""
-    rows = clean(_dedup(spark, base), "priceusd")
+    rows = clean(_dedup(spark, base, "priceusd", "snapshot_date"), "priceusd")
     return rows.groupBy("id", "snapshot_date").agg(
         F.min_by("priceusd", "timestamp").alias("open"),
         F.max("priceusd").alias("high"),
@@ -111,7 +111,7 @@ def daily_ohlc(spark: SparkSession, base: str) -> DataFrame:
 
 def market_cap_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Total clean market cap and asset count of each snapshot."""
-    rows = _dedup(spark, base)
+    rows = _dedup(spark, base, "marketcapusd")
     capped = is_clean(F.col("marketcapusd"))
     return rows.groupBy("timestamp").agg(
         F.sum(F.when(capped, F.col("marketcapusd"))).alias("total_cap"),
@@ -122,7 +122,7 @@ def market_cap_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def asset_dominance(spark: SparkSession, base: str) -> DataFrame:
     """Each asset's share of its snapshot's total positive market cap."""
-    rows = clean(_dedup(spark, base), "marketcapusd").where(F.col("marketcapusd") > 0)
+    rows = clean(_dedup(spark, base, "marketcapusd"), "marketcapusd").where(F.col("marketcapusd") > 0)
     totals = rows.groupBy("timestamp").agg(
         F.sum("marketcapusd").alias("_total"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") >= 2)
@@ -132,7 +132,7 @@ def asset_dominance(spark: SparkSession, base: str) -> DataFrame:
 
 def returns(mt: DataFrame) -> DataFrame:
     """Return between consecutive clean, positive prices of each asset."""
-    rows = clean(deduplicated(mt), "priceusd").where(F.col("priceusd") > 0)
+    rows = clean(deduplicated(mt, ["priceusd"]), "priceusd").where(F.col("priceusd") > 0)
     rows = rows.select("id", "timestamp", "priceusd")
     paired = with_previous(rows, "id", "timestamp", ["priceusd"])
     return paired.where(F.col("prev_timestamp").isNotNull()).select(
@@ -159,7 +159,7 @@ def price_jump_flags(spark: SparkSession, base: str, threshold: float = 0.5) ->
 
 def rank_changes(spark: SparkSession, base: str) -> DataFrame:
     """Observations whose rank differs from the asset's preceding observation."""
-    rows = _dedup(spark, base).select("id", "timestamp", "rank")
+    rows = _dedup(spark, base, "rank").select("id", "timestamp", "rank")
     paired = with_previous(rows, "id", "timestamp", ["rank"])
     changed = paired.where(F.col("prev_rank").isNotNull() & (F.col("prev_rank") != F.col("rank")))
     return changed.select(
@@ -173,7 +173,7 @@ def _day_number(c: str) -> F.Column:
 
 def moving_average_7d(spark: SparkSession, base: str) -> DataFrame:
     """Seven-calendar-day moving average of each asset's daily close."""
-    closes = daily_close(_dedup(spark, base)).withColumn("_day", _day_number("snapshot_date"))
+    closes = daily_close(_dedup(spark, base, "priceusd", "snapshot_date")).withColumn("_day", _day_number("snapshot_date"))
     w = Window.partitionBy("id").orderBy("_day").rangeBetween(-6, 0)
     return closes.select(
         "id",
@@ -186,7 +186,7 @@ def moving_average_7d(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_log_returns(mt: DataFrame) -> DataFrame:
     """ln(close / previous calendar day's close) per asset and day, both closes positive."""
-    closes = daily_close(deduplicated(mt)).where(F.col("close") > 0)
+    closes = daily_close(deduplicated(mt, ["priceusd", "snapshot_date"])).where(F.col("close") > 0)
     w = Window.partitionBy("id").orderBy("snapshot_date")
     paired = closes.select(
         "id",
@@ -213,7 +213,7 @@ def return_correlation(spark: SparkSession, base: str, min_common: int = 30, blo
 
 def top_movers_per_day(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` assets with the largest 24-hour change on each day (latest value that day)."""
-    rows = clean(_dedup(spark, base), "changepercent24hr")
+    rows = clean(_dedup(spark, base, "changepercent24hr", "snapshot_date"), "changepercent24hr")
     last = rows.groupBy("snapshot_date", "id").agg(
         F.max_by("changepercent24hr", "timestamp").alias("changepercent24hr")
     )
@@ -262,7 +262,7 @@ def symbol_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 def supply_cap_breach(spark: SparkSession, base: str) -> DataFrame:
     """Observations whose circulating supply exceeds the declared maximum."""
-    rows = clean(_dedup(spark, base), "supply", "maxsupply").where(F.col("supply") > F.col("maxsupply"))
+    rows = clean(_dedup(spark, base, "supply", "maxsupply"), "supply", "maxsupply").where(F.col("supply") > F.col("maxsupply"))
     return rows.select(
         "timestamp", "id", "supply", "maxsupply", (F.col("supply") - F.col("maxsupply")).alias("excess")
     )
@@ -270,7 +270,7 @@ def supply_cap_breach(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose API rank differs from the rank implied by market cap in the snapshot."""
-    rows = clean(_dedup(spark, base), "marketcapusd")
+    rows = clean(_dedup(spark, base, "rank", "marketcapusd"), "marketcapusd")
     by_cap = Window.partitionBy("timestamp").orderBy(F.col("marketcapusd").desc(), F.col("id").asc())
     whole = Window.partitionBy("timestamp")
     ranked = rows.select(
@@ -306,7 +306,7 @@ def approx_price_quantiles(spark: SparkSession, base: str, accuracy: int = 10_00
     ``percentile_approx`` keeps a mergeable sketch per asset, so the busiest asset is combined
     on the map side; with ``accuracy`` 10 000 the rank error is at most n / 10 000.
     """
-    rows = clean(_dedup(spark, base), "priceusd")
+    rows = clean(_dedup(spark, base, "priceusd"), "priceusd")
     q = F.percentile_approx("priceusd", [0.5, 0.9], accuracy)
     return rows.groupBy("id").agg(q.alias("_q"), F.count(F.lit(1)).alias("n_obs")).select(
         "id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), "n_obs"
@@ -323,7 +323,7 @@ def polled_ids(requests: DataFrame, endpoint: str = "assets/ids") -> DataFrame:
 def hot_asset_intraday(spark: SparkSession, base: str) -> DataFrame:
     """Hourly open, high, low, close of the assets that are also polled on their own."""
     ids = polled_ids(read_table(spark, base, "fetch_requests"))
-    rows = clean(_dedup(spark, base), "priceusd").join(ids, "id", "left_semi")
+    rows = clean(_dedup(spark, base, "priceusd"), "priceusd").join(ids, "id", "left_semi")
     return rows.groupBy("id", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.min_by("priceusd", "timestamp").alias("open"),
         F.max("priceusd").alias("high"),
@@ -338,7 +338,7 @@ def top100_entries_exits(spark: SparkSession, base: str, size: int = 100) -> Dat
 
     A list snapshot holds at least ``size`` distinct assets; single-asset polls are not lists.
     """
-    rows = _dedup(spark, base)
+    rows = _dedup(spark, base, "rank")
     lists = rows.groupBy("timestamp").agg(F.countDistinct("id").alias("_n")).where(F.col("_n") >= size)
     order = Window.orderBy("timestamp")
     pairs = lists.select(F.col("timestamp"), F.lag("timestamp").over(order).alias("prev_timestamp"))
@@ -356,37 +356,36 @@ def top100_entries_exits(spark: SparkSession, base: str, size: int = 100) -> Dat
 
 
 # DuckDB SQL stating what the jobs above return, for tests.
-_D = sqltext.DEDUP_STORED_CTE
 _CLEAN_PRICE = sqltext.clean("priceusd")
 
 LATEST_PRICE_PER_ASSET_SQL = f"""
-WITH {_D}
+WITH {sqltext.dedup_cte(("priceusd", "rank", "symbol"))}
 SELECT id, "timestamp", priceusd, rank, symbol FROM d WHERE {_CLEAN_PRICE}
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC) = 1
 """
 
 DAILY_OHLC_SQL = f"""
-WITH {_D}
+WITH {sqltext.dedup_cte(("priceusd", "snapshot_date"))}
 SELECT id, snapshot_date, arg_min(priceusd, "timestamp") AS open, max(priceusd) AS high,
        min(priceusd) AS low, arg_max(priceusd, "timestamp") AS close, count(*) AS n_obs
 FROM d WHERE {_CLEAN_PRICE} GROUP BY id, snapshot_date
 """
 
 MARKET_CAP_PER_SNAPSHOT_SQL = f"""
-WITH {_D}
+WITH {sqltext.dedup_cte(("marketcapusd",))}
 SELECT "timestamp", sum(marketcapusd) FILTER (WHERE {sqltext.clean("marketcapusd")}) AS total_cap,
        count(DISTINCT id) AS n_assets, count(*) FILTER (WHERE {sqltext.clean("marketcapusd")}) AS n_capped
 FROM d GROUP BY "timestamp"
 """
 
 ASSET_DOMINANCE_SQL = f"""
-WITH {_D}, c AS (SELECT * FROM d WHERE {sqltext.clean("marketcapusd")} AND marketcapusd > 0)
+WITH {sqltext.dedup_cte(("marketcapusd",))}, c AS (SELECT * FROM d WHERE {sqltext.clean("marketcapusd")} AND marketcapusd > 0)
 SELECT "timestamp", id, marketcapusd / sum(marketcapusd) OVER (PARTITION BY "timestamp") AS share
 FROM c QUALIFY count(*) OVER (PARTITION BY "timestamp") >= 2
 """
 
 _RETURNS = f"""
-WITH {_D}, c AS (SELECT * FROM d WHERE {_CLEAN_PRICE} AND priceusd > 0),
+WITH {sqltext.dedup_cte(("priceusd",))}, c AS (SELECT * FROM d WHERE {_CLEAN_PRICE} AND priceusd > 0),
 l AS (SELECT id, "timestamp", lag("timestamp") OVER w AS prev_timestamp, priceusd,
              lag(priceusd) OVER w AS prev_price
       FROM c WINDOW w AS (PARTITION BY id ORDER BY "timestamp"))
@@ -404,13 +403,13 @@ FROM l WHERE prev_timestamp IS NOT NULL AND abs(priceusd / prev_price - 1) > 0.5
 """
 
 RANK_CHANGES_SQL = f"""
-WITH {_D}, l AS (SELECT id, "timestamp", lag(rank) OVER (PARTITION BY id ORDER BY "timestamp") AS prev_rank, rank FROM d)
+WITH {sqltext.dedup_cte(("rank",))}, l AS (SELECT id, "timestamp", lag(rank) OVER (PARTITION BY id ORDER BY "timestamp") AS prev_rank, rank FROM d)
 SELECT id, "timestamp", prev_rank, rank, prev_rank - rank AS change FROM l
 WHERE prev_rank IS NOT NULL AND prev_rank <> rank
 """
 
 _CLOSES = f"""
-WITH {_D}, closes AS (SELECT id, snapshot_date, arg_max(priceusd, "timestamp") AS close
+WITH {sqltext.dedup_cte(("priceusd", "snapshot_date"))}, closes AS (SELECT id, snapshot_date, arg_max(priceusd, "timestamp") AS close
                       FROM d WHERE {_CLEAN_PRICE} GROUP BY id, snapshot_date)
 """
 
@@ -439,7 +438,7 @@ GROUP BY a.id, b.id HAVING count(*) >= 30
 """
 
 TOP_MOVERS_PER_DAY_SQL = f"""
-WITH {_D}, last AS (
+WITH {sqltext.dedup_cte(("changepercent24hr", "snapshot_date"))}, last AS (
   SELECT snapshot_date, id, arg_max(changepercent24hr, "timestamp") AS changepercent24hr
   FROM d WHERE {sqltext.clean("changepercent24hr")} GROUP BY snapshot_date, id),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_date
@@ -468,13 +467,13 @@ FROM s GROUP BY symbol HAVING count(*) >= 2
 """
 
 SUPPLY_CAP_BREACH_SQL = f"""
-WITH {_D}
+WITH {sqltext.dedup_cte(("supply", "maxsupply"))}
 SELECT "timestamp", id, supply, maxsupply, supply - maxsupply AS excess FROM d
 WHERE {sqltext.clean("supply")} AND {sqltext.clean("maxsupply")} AND supply > maxsupply
 """
 
 RANK_CONSISTENCY_SQL = f"""
-WITH {_D}, c AS (SELECT * FROM d WHERE {sqltext.clean("marketcapusd")}),
+WITH {sqltext.dedup_cte(("rank", "marketcapusd"))}, c AS (SELECT * FROM d WHERE {sqltext.clean("marketcapusd")}),
 r AS (SELECT "timestamp", id, rank,
              CAST(row_number() OVER (PARTITION BY "timestamp" ORDER BY marketcapusd DESC, id ASC) AS INTEGER) AS cap_rank,
              count(*) OVER (PARTITION BY "timestamp") AS n FROM c)
@@ -487,7 +486,7 @@ FROM market_timeseries WHERE rank <= 10 GROUP BY id
 """
 
 HOT_ASSET_INTRADAY_SQL = f"""
-WITH {_D}, ids AS (
+WITH {sqltext.dedup_cte(("priceusd",))}, ids AS (
   SELECT DISTINCT unnest(string_split(regexp_extract(url, '[?&]ids=([^&#]*)', 1), ',')) AS id
   FROM fetch_requests WHERE endpoint = 'assets/ids' AND regexp_matches(url, '[?&]ids='))
 SELECT id, date_trunc('hour', "timestamp") AS hour, arg_min(priceusd, "timestamp") AS open,
@@ -496,7 +495,7 @@ FROM d WHERE {_CLEAN_PRICE} AND id IN (SELECT id FROM ids) GROUP BY id, hour
 """
 
 TOP100_ENTRIES_EXITS_SQL = f"""
-WITH {_D},
+WITH {sqltext.dedup_cte(("rank",))},
 lists AS (SELECT "timestamp" FROM d GROUP BY "timestamp" HAVING count(DISTINCT id) >= 100),
 pairs AS (SELECT * FROM (SELECT "timestamp", lag("timestamp") OVER (ORDER BY "timestamp") AS prev_timestamp FROM lists)
           WHERE prev_timestamp IS NOT NULL),
@@ -511,8 +510,8 @@ WHERE NOT EXISTS (SELECT 1 FROM top o WHERE o."timestamp" = p."timestamp" AND o.
 """
 
 DEDUP_TIMESERIES_SQL = f"""
-WITH {_D}
-SELECT * FROM d
+WITH {sqltext.dedup_cte()}
+SELECT "index", {sqltext.STORED_SELECT}, snapshot_date FROM d
 """
 
 DUPLICATE_LOAD_AUDIT_SQL = """
@@ -536,7 +535,7 @@ FROM market_timeseries GROUP BY "timestamp"
 """
 
 SNAPSHOT_RANK_HOLES_SQL = f"""
-WITH {_D},
+WITH {sqltext.dedup_cte(("rank",))},
 lists AS (SELECT "timestamp", max(rank) AS max_rank FROM d GROUP BY "timestamp" HAVING count(DISTINCT id) >= 100),
 expected AS (SELECT "timestamp", max_rank, CAST(unnest(range(1, max_rank + 1)) AS INTEGER) AS missing_rank FROM lists)
 SELECT e."timestamp", e.max_rank, e.missing_rank FROM expected e

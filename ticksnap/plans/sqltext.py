@@ -119,19 +119,27 @@ recs AS (
   FROM kinds WHERE kind = 'ok')
 """
 
-_HOLES = " + ".join(
-    [f'CAST("{c}" IS NULL AS INTEGER)' for c in ("rank", "symbol", "name", "explorer", "snapshot_date")]
-    + [
-        f'CAST("{c}" IS NULL OR isnan("{c}") AS INTEGER)'
-        for c in ("supply", "maxsupply", "marketcapusd", "volumeusd24hr", "priceusd", "changepercent24hr", "vwap24hr")
-    ]
-)
+_DOUBLES = ("supply", "maxsupply", "marketcapusd", "volumeusd24hr", "priceusd", "changepercent24hr", "vwap24hr")
+_ALL_VALUES = ("rank", "symbol", "name", "supply", "maxsupply", "marketcapusd", "volumeusd24hr", "priceusd",
+               "changepercent24hr", "vwap24hr", "explorer", "snapshot_date")
+
+
+def dedup_cte(columns: tuple[str, ...] = _ALL_VALUES, name: str = "d") -> str:
+    """One row per (timestamp, id) keeping ``columns``: the lowest index, then the fewest NULL or
+    NaN values among ``columns``, then the smallest values in column order (NULLs first)."""
+    holes = " + ".join(
+        f'CAST("{c}" IS NULL OR isnan("{c}") AS INTEGER)' if c in _DOUBLES else f'CAST("{c}" IS NULL AS INTEGER)'
+        for c in columns
+    ) or "0"
+    ties = "".join(f', "{c}" NULLS FIRST' for c in columns)
+    cols = "".join(f', "{c}"' for c in columns)
+    return (
+        f'{name} AS (SELECT "timestamp", id, "index"{cols} FROM market_timeseries\n'
+        f'      QUALIFY row_number() OVER (PARTITION BY "timestamp", id ORDER BY "index", {holes}{ties}) = 1)'
+    )
 
-# One row per (timestamp, id): the lowest index, then the most complete row.
-DEDUP_STORED_CTE = f"""
-d AS (SELECT * FROM market_timeseries
-      QUALIFY row_number() OVER (PARTITION BY "timestamp", id ORDER BY "index", {_HOLES}) = 1)
-"""
+
+DEDUP_STORED_CTE = dedup_cte()
 
 STORED_SELECT = (
     '"timestamp", id, rank, symbol, name, supply, maxsupply, marketcapusd, volumeusd24hr, priceusd, '
