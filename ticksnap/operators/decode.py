@@ -49,14 +49,6 @@ def explode_envelopes(decoded: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def distinct_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Drop repeated landings: rows equal in ``(key, order)`` are copies, keep one of each."""
-    w = Window.partitionBy(key).orderBy(order)
-    return df.withColumn("_prev", F.lag(order).over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(order))
-    ).drop("_prev")
-
-
 def _field_text(m: Column, name: str) -> Column:
     return variant_text(m[name])
 
@@ -149,20 +141,6 @@ def snapshot_records(
     return rows.where(F.col("pos").isNotNull()).drop("kind", "source_file")
 
 
-def record_keys(landed: DataFrame) -> DataFrame:
-    """One row per top-level key of each object record of each ok envelope, copies removed.
-
-    Columns: ``request_id``, ``pos``, ``key`` (as spelled), ``n_keys`` of the record.
-    """
-    decoded = decode_envelopes(landed.select("request_id", "body"))
-    recs = explode_envelopes(decoded, ["request_id"]).withColumn("_m", record_map(F.col("rec")))
-    recs = recs.where(F.col("_m").isNotNull())
-    keys = recs.select(
-        "request_id", "pos", F.size("_m").alias("n_keys"), F.explode(F.map_keys("_m")).alias("key")
-    )
-    return keys.dropDuplicates(["request_id", "pos", "key"])
-
-
 def envelope_records(
     landed: DataFrame,
     type_map: TypeMap = DEFAULT_TYPE_MAP,

@@ -152,12 +152,6 @@ def unknown_fields_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def good_envelopes(landed: DataFrame) -> DataFrame:
-    """Distinct ok envelopes with their record counts (a small per-response table)."""
-    kinds = classify(landed).where(F.col("kind") == KIND_OK)
-    return kinds.select("request_id", "n_records").dropDuplicates(["request_id"])
-
-
 # DuckDB SQL stating what the jobs above return, for tests.
 CLASSIFY_ENVELOPES_SQL = f"""
 WITH {sqltext.LANDED_RECORDS_CTE.strip()}

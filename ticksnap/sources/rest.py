@@ -72,24 +72,34 @@ def fetch(
     timeout: float = 10.0,
     retries: int = 2,
     backoff: float = 0.5,
+    concurrency: int = 4,
 ) -> DataFrame:
     """One landed row per request of ``requests`` (``request_id, snapshot_id, url``).
 
-    Fetching runs in ``mapInPandas`` on executors; the number of partitions of ``requests``
-    bounds the number of concurrent connections.
+    Fetching runs in ``mapInPandas`` on executors, ``concurrency`` requests at a time per task,
+    so at most (partitions of ``requests``) x ``concurrency`` connections are open at once.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     ship_library(requests.sparkSession)
     send = transport or urllib_transport
 
+    def one(item):
+        rid, sid, url = item
+        stamp, status, ctype, body, error, tries = _fetch_one(url, api_key, send, timeout, retries, backoff)
+        return rid, sid, redact_text(url, api_key), stamp, status, ctype, body, error, tries
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for rid, sid, url in zip(batch["request_id"], batch["snapshot_id"], batch["url"]):
-                stamp, status, ctype, body, error, tries = _fetch_one(url, api_key, send, timeout, retries, backoff)
-                out.append((rid, sid, redact_text(url, api_key), stamp, status, ctype, body, error, tries))
-            yield pd.DataFrame(
-                out,
-                columns=["request_id", "snapshot_id", "url", "fetched_at", "status", "content_type", "body", "error", "tries"],
-            ).astype({"status": "Int32", "tries": "Int32"})
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                items = zip(batch["request_id"], batch["snapshot_id"], batch["url"])
+                out = list(pool.map(one, items))
+                yield pd.DataFrame(
+                    out,
+                    columns=[
+                        "request_id", "snapshot_id", "url", "fetched_at", "status", "content_type", "body", "error",
+                        "tries",
+                    ],
+                ).astype({"status": "Int32", "tries": "Int32"})
 
     return requests.select("request_id", "snapshot_id", "url").mapInPandas(run, FETCH_SCHEMA)
