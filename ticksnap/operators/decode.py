@@ -1,13 +1,13 @@
 """Decode landed API responses into envelopes, records and typed snapshot rows.
 
-Everything up to the typed rows is a narrow stage: parse, classify, explode and cast run in one
-pass over the bodies. Only removing repeated landings and rejecting snapshots group rows, and
-both group by ``request_id`` in a single shuffle (a snapshot holds at most one API page).
+Everything up to the typed rows is a narrow stage: parse, classify, type and judge each snapshot
+run in one pass over the bodies, within each body's own row. Only removing repeated landings
+groups rows, with an aggregate that combines copies before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksnap.functions.envelope import (
@@ -67,6 +67,45 @@ def typed_record_columns(
     return out
 
 
+def typed_records(v: Column, type_map: TypeMap, strict: bool = False, on_unknown: str = "fail") -> Column:
+    """The records of a parsed envelope as ARRAY<STRUCT<pos, declared fields..., _bad>>.
+
+    Record keys match the declared names ignoring case; ``tokens`` is dropped; an absent key or
+    JSON null gives NULL. ``_bad`` marks a value that does not convert (strict mode only). With
+    ``on_unknown="fail"`` an undeclared record key fails the job, naming it. Typing happens
+    inside the envelope's own row, so later steps need no grouping to judge a snapshot.
+    """
+    allowed = F.array(*[F.lit(k) for k in type_map.names + [TOKENS_KEY]])
+
+    def one(rec: Column, pos: Column) -> Column:
+        m = lowercase_map(record_map(rec))
+        values = []
+        bad = F.lit(False)
+        for name, value, text in typed_record_columns(m, type_map, strict=strict):
+            if name == "id" and on_unknown == "fail":
+                unknown = F.filter(F.map_keys(m), lambda k: ~F.array_contains(allowed, k))
+                value = F.when(
+                    F.size(unknown) > 0,
+                    F.raise_error(F.concat(F.lit("undeclared record key: "), F.array_join(unknown, ", "))),
+                ).otherwise(value)
+            values.append(value.alias(name))
+            if strict:
+                bad = bad | (text.isNotNull() & value.isNull())
+        return F.struct(pos.cast("int").alias("pos"), *values, bad.alias("_bad"))
+
+    return F.transform(data_list(v), one)
+
+
+def _broken(required: list[str]):
+    def test(r: Column) -> Column:
+        flag = r["_bad"]
+        for n in required:
+            flag = flag | r[n].isNull()
+        return flag
+
+    return test
+
+
 def landed_records(
     landed: DataFrame,
     type_map: TypeMap = DEFAULT_TYPE_MAP,
@@ -77,57 +116,38 @@ def landed_records(
 
     Each ok envelope gives one row per record; every other envelope gives one row with a NULL
     ``pos`` so that its ``kind`` can be quarantined from the same pass. Repeated landings of a
-    ``request_id`` are removed.
+    ``request_id`` are removed with an aggregate that combines copies on the map side, so even a
+    response landed very many times does not load one task.
 
-    Record keys match the declared names ignoring case; ``tokens`` is dropped; an absent key or
-    JSON null gives NULL. ``timestamp`` is the response's ``fetched_at``. With
-    ``on_unknown="fail"`` a record key the type map does not declare fails the job, naming it.
+    ``timestamp`` is the response's ``fetched_at``. ``rejected`` is true on every row of a
+    snapshot holding a row with a NULL required field or, when ``strict``, a value that does not
+    convert; it is decided within the envelope's own row, without a shuffle.
 
-    Columns: ``request_id``, ``snapshot_id``, ``source_file``, ``kind``, ``pos``, the declared
-    fields and ``rejected``: true on every row of a snapshot holding a row with a NULL required
-    field or, when ``strict``, a value that does not convert.
+    Columns: ``request_id``, ``snapshot_id``, ``source_file``, ``kind``, ``pos``, ``timestamp``,
+    the declared fields and ``rejected``.
     """
     keep = ["request_id", "snapshot_id", "source_file", "fetched_at"]
     decoded = decode_envelopes(landed.select(*keep, "body"))
-    recs = decoded.select(
-        *keep, "kind", F.posexplode_outer(
-            F.when(F.col("kind") == KIND_OK, data_list(F.col(_V)))
-        ).alias("pos", "rec")
+    arr = F.when(F.col("kind") == KIND_OK, typed_records(F.col(_V), type_map, strict, on_unknown))
+    required = [n for n in type_map.required if n != "timestamp"]
+    with_arr = decoded.select(*keep, "kind", arr.alias("_recs"))
+    rejected = F.coalesce(
+        F.exists("_recs", _broken(required)) | ("timestamp" in type_map.required and F.col("fetched_at").isNull()),
+        F.lit(False),
     )
-    recs = recs.withColumn("_m", lowercase_map(record_map(F.col("rec"))))
-    cols = []
-    bad_value = F.lit(False)
-    for name, value, text in typed_record_columns(F.col("_m"), type_map, strict=strict):
-        if name == "id" and on_unknown == "fail":
-            unknown = unknown_keys(F.col("_m"), type_map.names + [TOKENS_KEY])
-            value = F.when(
-                F.size(unknown) > 0,
-                F.raise_error(F.concat(F.lit("undeclared record key: "), F.array_join(unknown, ", "))),
-            ).otherwise(value)
-        cols.append(value.alias(name))
-        if strict:
-            bad_value = bad_value | (text.isNotNull() & value.isNull())
-    rows = recs.select(
+    flagged = with_arr.select(*keep, "kind", rejected.alias("rejected"), F.inline_outer("_recs"))
+    fields = [f.name for f in type_map.fields if f.name != "timestamp"]
+    rows = flagged.select(
         "request_id",
         "snapshot_id",
         "source_file",
         "kind",
         "pos",
         F.col("fetched_at").alias("timestamp"),
-        *cols,
-        bad_value.alias("_bad_value"),
-    )
-    missing = F.lit(False)
-    for name in type_map.required:
-        missing = missing | F.col(name).isNull()
-    per_snapshot = Window.partitionBy("request_id")
-    rows = rows.withColumn(
+        *fields,
         "rejected",
-        F.max((F.col("pos").isNotNull() & (missing | F.col("_bad_value"))).cast("int")).over(per_snapshot) > 0,
     )
-    per_record = Window.partitionBy("request_id", "pos").orderBy("pos")
-    rows = rows.withColumn("_copy", F.row_number().over(per_record)).where(F.col("_copy") == 1)
-    return rows.drop("_copy", "_bad_value")
+    return rows.dropDuplicates(["request_id", "pos"])
 
 
 def snapshot_records(
@@ -148,43 +168,18 @@ def envelope_records(
 ) -> DataFrame:
     """The loadable typed records of each landed row, decided within the row itself.
 
-    Same parsing, typing and snapshot rejection as :func:`landed_records`, but rejection is an
-    array expression over the envelope's own records instead of a window, so it also runs on a
-    streaming DataFrame. Repeated landings are not removed here.
+    Same parsing, typing and snapshot rejection as :func:`landed_records`, with no grouping at
+    all, so it also runs on a streaming DataFrame. Repeated landings are not removed here.
 
     Columns: ``request_id``, ``snapshot_id``, ``pos``, ``timestamp`` and the declared fields.
     """
     keep = ["request_id", "snapshot_id", "fetched_at"]
     decoded = decode_envelopes(landed.select(*keep, "body"))
-    fields = [f for f in type_map.fields if f.name != "timestamp"]
-    allowed = F.array(*[F.lit(k) for k in type_map.names + [TOKENS_KEY]])
-
-    def typed(rec: Column, pos: Column) -> Column:
-        m = lowercase_map(record_map(rec))
-        values = []
-        for f in fields:
-            value = lenient_value(variant_text(m[f.name]), f.type_name)
-            if f.name == "id" and on_unknown == "fail":
-                unknown = F.filter(F.map_keys(m), lambda k: ~F.array_contains(allowed, k))
-                value = F.when(
-                    F.size(unknown) > 0,
-                    F.raise_error(F.concat(F.lit("undeclared record key: "), F.array_join(unknown, ", "))),
-                ).otherwise(value)
-            values.append(value.alias(f.name))
-        return F.struct(pos.cast("int").alias("pos"), *values)
-
-    arr = F.transform(data_list(F.col(_V)), typed)
-    with_arr = decoded.where(F.col("kind") == KIND_OK).select(*keep, arr.alias("_recs"))
     required = [n for n in type_map.required if n != "timestamp"]
-
-    def broken(r: Column) -> Column:
-        flag = F.lit(False)
-        for n in required:
-            flag = flag | r[n].isNull()
-        return flag
-
-    accepted = with_arr.where(~F.exists("_recs", broken) & F.col("fetched_at").isNotNull())
-    rows = accepted.select(*keep, F.inline("_recs"))
-    return rows.select(
-        "request_id", "snapshot_id", "pos", F.col("fetched_at").alias("timestamp"), *[f.name for f in fields]
+    with_arr = decoded.where(F.col("kind") == KIND_OK).select(
+        *keep, typed_records(F.col(_V), type_map, False, on_unknown).alias("_recs")
     )
+    accepted = with_arr.where(~F.exists("_recs", _broken(required)) & F.col("fetched_at").isNotNull())
+    fields = [f.name for f in type_map.fields if f.name != "timestamp"]
+    rows = accepted.select(*keep, F.inline("_recs"))
+    return rows.select("request_id", "snapshot_id", "pos", F.col("fetched_at").alias("timestamp"), *fields)
