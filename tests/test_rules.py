@@ -92,6 +92,7 @@ def _landed(spark, bodies):
     return spark.createDataFrame(rows, LANDED_SCHEMA)
 
 
+# Assets, prices and bodies in these tests are made up; "oops" and "<html>" are deliberately broken.
 RECORD = '{"Id": "alpha", "RANK": " 7 ", "symbol": "ALP", "name": "Alpha", "priceUsd": 12.5, "tokens": {"1": ["0xaa"]}}'
 
 
