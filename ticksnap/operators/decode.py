@@ -1,13 +1,13 @@
 """Decode landed API responses into envelopes, records and typed snapshot rows.
 
-Everything up to the typed rows is a narrow stage: parse, classify, type and judge each snapshot
-run in one pass over the bodies, within each body's own row. Only removing repeated landings
-groups rows, with an aggregate that combines copies before the shuffle.
+Everything up to the typed rows is one narrow, code-generated stage: parse, classify, explode
+and cast run in one pass over the bodies. Removing repeated landings is an aggregate that
+combines copies before its shuffle; judging a snapshot is a window over its own records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksnap.functions.envelope import (
@@ -27,13 +27,28 @@ from ticksnap.schema import DEFAULT_TYPE_MAP, TOKENS_KEY, TypeMap
 _V = "_envelope"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer partitions than the cluster has cores over all cores.
+
+    Parsing bodies is CPU-bound and a small landing table can sit in a single file block; a
+    round-robin repartition then lets every core parse. Larger inputs already have enough
+    partitions and are left as they are, as are streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_envelopes(landed: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed envelope, its ``kind`` and ``n_records`` to each landed row.
 
     The parsed VARIANT column ``_envelope`` is kept for :func:`explode_envelopes`.
     """
     return (
-        landed.withColumn(_V, parse_body(F.col(body)))
+        spread(landed).withColumn(_V, parse_body(F.col(body)))
         .withColumn("kind", envelope_kind(F.col(body), F.col(_V)))
         .withColumn("n_records", record_count(F.col("kind"), F.col(_V)).cast("int"))
     )
@@ -115,39 +130,55 @@ def landed_records(
     """Typed rows of every landed response, from one parse of each body.
 
     Each ok envelope gives one row per record; every other envelope gives one row with a NULL
-    ``pos`` so that its ``kind`` can be quarantined from the same pass. Repeated landings of a
-    ``request_id`` are removed with an aggregate that combines copies on the map side, so even a
-    response landed very many times does not load one task.
+    ``pos`` so that its ``kind`` can be quarantined from the same pass. Parsing, explode and
+    typing are one code-generated narrow stage.
 
-    ``timestamp`` is the response's ``fetched_at``. ``rejected`` is true on every row of a
-    snapshot holding a row with a NULL required field or, when ``strict``, a value that does not
-    convert; it is decided within the envelope's own row, without a shuffle.
+    Repeated landings of a ``request_id`` are removed first, with an aggregate on (request_id,
+    pos) that combines copies on the map side, so even a response landed very many times does not
+    load one task. ``rejected`` is then true on every row of a snapshot holding a row with a NULL
+    required field or, when ``strict``, a value that does not convert; that window holds one
+    snapshot's records, a group bounded by the API's page size.
 
     Columns: ``request_id``, ``snapshot_id``, ``source_file``, ``kind``, ``pos``, ``timestamp``,
     the declared fields and ``rejected``.
     """
     keep = ["request_id", "snapshot_id", "source_file", "fetched_at"]
     decoded = decode_envelopes(landed.select(*keep, "body"))
-    arr = F.when(F.col("kind") == KIND_OK, typed_records(F.col(_V), type_map, strict, on_unknown))
-    required = [n for n in type_map.required if n != "timestamp"]
-    with_arr = decoded.select(*keep, "kind", arr.alias("_recs"))
-    rejected = F.coalesce(
-        F.exists("_recs", _broken(required)) | ("timestamp" in type_map.required and F.col("fetched_at").isNull()),
-        F.lit(False),
+    recs = decoded.select(
+        *keep, "kind", F.posexplode_outer(F.when(F.col("kind") == KIND_OK, data_list(F.col(_V)))).alias("pos", "rec")
     )
-    flagged = with_arr.select(*keep, "kind", rejected.alias("rejected"), F.inline_outer("_recs"))
-    fields = [f.name for f in type_map.fields if f.name != "timestamp"]
-    rows = flagged.select(
+    recs = recs.withColumn("_m", lowercase_map(record_map(F.col("rec"))))
+    allowed = type_map.names + [TOKENS_KEY]
+    cols = []
+    broken = F.lit(False)
+    for name, value, text in typed_record_columns(F.col("_m"), type_map, strict=strict):
+        if name == "id" and on_unknown == "fail":
+            unknown = unknown_keys(F.col("_m"), allowed)
+            value = F.when(
+                F.size(unknown) > 0,
+                F.raise_error(F.concat(F.lit("undeclared record key: "), F.array_join(unknown, ", "))),
+            ).otherwise(value)
+        cols.append(value.alias(name))
+        if name in type_map.required:
+            broken = broken | value.isNull()
+        if strict:
+            broken = broken | (text.isNotNull() & value.isNull())
+    if "timestamp" in type_map.required:
+        broken = broken | F.col("fetched_at").isNull()
+    rows = recs.select(
         "request_id",
         "snapshot_id",
         "source_file",
         "kind",
-        "pos",
+        F.col("pos").cast("int").alias("pos"),
         F.col("fetched_at").alias("timestamp"),
-        *fields,
-        "rejected",
+        *cols,
+        (F.col("pos").isNotNull() & broken).alias("_broken"),
     )
-    return rows.dropDuplicates(["request_id", "pos"])
+    once = rows.dropDuplicates(["request_id", "pos"])
+    per_snapshot = Window.partitionBy("request_id")
+    flagged = once.withColumn("rejected", F.max(F.col("_broken").cast("int")).over(per_snapshot) > 0)
+    return flagged.select(*[c for c in rows.columns if c != "_broken"], "rejected")
 
 
 def snapshot_records(
