@@ -276,3 +276,13 @@ def test_rank_holes_finds_missing_ranks(spark):
     mt = spark.createDataFrame(rows, "index long, timestamp timestamp_ntz, id string, rank int")
     got = sorted(tuple(r) for r in rank_holes(mt, size=1).collect())
     assert got == [(t1, 6, 3), (t1, 6, 5)]
+
+
+def test_general_query_over_base_sql_text(spark):
+    name = f"q_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([("a", 1), ("b", 5), ("c", 2)], "id string, rank int").write.saveAsTable(name)
+    base = f"SELECT id, rank FROM {name} WHERE rank <= :cap"
+    out = general_query(spark, base, where="id <> :skip", order_by=["rank desc"], args={"cap": 3, "skip": "a"})
+    assert [tuple(r) for r in out.collect()] == [("c", 2)]
+    by_name = general_query(spark, name, columns=["id"], order_by=["id asc"], limit=2)
+    assert [r[0] for r in by_name.collect()] == ["a", "b"]

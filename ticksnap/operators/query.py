@@ -68,9 +68,19 @@ def limit_rows(df: DataFrame, n: int | None) -> DataFrame:
     return df.limit(n) if n else df
 
 
+def base_frame(spark: SparkSession, source: DataFrame | str, args: Mapping[str, object] | None = None) -> DataFrame:
+    """The base of a query: a DataFrame as is, SQL text run with bound ``args``, or a table name."""
+    if isinstance(source, DataFrame):
+        return source
+    text = source.strip()
+    if text.split(None, 1)[0].lower() in ("select", "with", "values", "table"):
+        return spark.sql(text, args=dict(args or {}))
+    return spark.table(text)
+
+
 def general_query(
     spark: SparkSession,
-    source: DataFrame,
+    source: DataFrame | str,
     columns: Sequence[str] | None = None,
     where: str | None = None,
     order_by: Sequence[SortKey] | None = None,
@@ -79,10 +89,12 @@ def general_query(
 ) -> DataFrame:
     """Run a base selection with an optional filter, sort and limit.
 
-    ``where`` is a bare SQL predicate that may hold ``:name`` markers bound from ``args``; a
-    leading ``WHERE`` or ``AND`` keyword is tolerated. ``limit`` of ``None`` or ``0`` returns all
-    rows.
+    ``source`` is a DataFrame, a table name or a base SQL text (its own ``:name`` markers are
+    bound from ``args`` too; the filter then applies to its output). ``where`` is a bare SQL
+    predicate that may hold ``:name`` markers bound from ``args``; a leading ``WHERE`` or ``AND``
+    keyword is tolerated. ``limit`` of ``None`` or ``0`` returns all rows.
     """
+    source = base_frame(spark, source, args)
     cols = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     text = f"SELECT {cols} FROM {{source}}"
     if where:
