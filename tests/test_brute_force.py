@@ -199,3 +199,60 @@ def test_direction_model_learns_planted_momentum(spark):
     acc = preds.select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert preds.count() > 100
     assert acc > 0.8
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_root, scale):
+    from ticksnap.plans import market
+
+    base = f"{data_root}/{scale}"
+    got = {r["snapshot_date"]: (r["n_assets"], r["n_rows"]) for r in market.approx_distinct_assets_per_day(spark, base).collect()}
+    exact = compare.duck(base).execute(
+        "SELECT snapshot_date, count(DISTINCT id), count(*) FROM market_timeseries GROUP BY 1"
+    ).fetchall()
+    assert len(got) == len(exact)
+    for day, n_ids, n_rows in exact:
+        est, rows = got[day]
+        assert rows == n_rows
+        assert abs(est - n_ids) <= 0.05 * n_ids
+
+
+def _rank_ok(values: list[float], q: float, chosen: float) -> bool:
+    n = len(values)
+    ordered = sorted(values)
+    ranks = [i + 1 for i, v in enumerate(ordered) if v == chosen]
+    return bool(ranks) and min(abs(r - q * n) for r in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_approx_price_quantiles_rank_error(spark, data_root):
+    from ticksnap.plans import market
+
+    base = f"{data_root}/sf0.01"
+    got = {r["id"]: r for r in market.approx_price_quantiles(spark, base).collect()}
+    rows = compare.duck(base).execute(
+        f"WITH {market.sqltext.dedup_cte(('priceusd',))} "
+        "SELECT id, list(priceusd) FROM d WHERE priceusd IS NOT NULL AND NOT isnan(priceusd) GROUP BY id"
+    ).fetchall()
+    assert len(rows) == len(got)
+    for asset, prices in rows:
+        r = got[asset]
+        assert r["n_obs"] == len(prices)
+        assert _rank_ok(prices, 0.5, r["p50"]) and _rank_ok(prices, 0.9, r["p90"])
+
+
+def test_approx_landing_latency_rank_error(spark, data_root):
+    from ticksnap.plans import operations
+
+    base = f"{data_root}/sf0.01"
+    got = {r["endpoint"]: r for r in operations.approx_landing_latency_percentiles(spark, base).collect()}
+    rows = compare.duck(base).execute(
+        "WITH l AS (SELECT DISTINCT request_id, fetched_at, landed_at FROM landed_responses) "
+        "SELECT coalesce(r.endpoint, 'unknown'), list((epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6) "
+        "FROM l LEFT JOIN fetch_requests r USING (request_id) GROUP BY 1"
+    ).fetchall()
+    assert {e for e, _ in rows} == set(got)
+    for endpoint, lags in rows:
+        r = got[endpoint]
+        assert r["n"] == len(lags)
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            assert _rank_ok(lags, q, r[col])
