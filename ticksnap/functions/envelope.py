@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticksnap.functions.parse import WHITE_SPACE
 
 # Envelope kinds, from the least to the most usable.
 KIND_MISSING = "missing"  # body NULL or only white space
@@ -22,9 +23,6 @@ KIND_EMPTY = "empty"  # data is []
 KIND_OK = "ok"  # data is a non-empty list
 
 GOOD_KINDS = (KIND_OK, KIND_EMPTY)
-
-# White space around a body; trimming stops at the first other character, so it is cheap.
-WHITE_SPACE = " \t\n\r\f\u000b\u00a0\u2028\u2029\ufeff"
 BAD_KINDS = (KIND_MISSING, KIND_NOT_JSON, KIND_NO_DATA, KIND_ERROR, KIND_NULL_DATA, KIND_NOT_LIST)
 
 

@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space trimmed from both ends of a value: ASCII white space and the Unicode spaces.
+WHITE_SPACE = (
+    " \t\n\r\u000b\u000c\u001c\u001d\u001e\u001f\u0085\u00a0\u1680\u2000\u2001\u2002\u2003"
+    "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 # Integer part of a plain decimal number: sign, digits, optional fraction.
 _INT_PART = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 _STRICT_INT = r"^[+-]?[0-9]+$"
@@ -34,8 +37,9 @@ _NEG_INF_SHORT = ["-inf"]
 
 
 def trimmed(c: Column) -> Column:
-    """The text with surrounding white space removed."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """The text with surrounding white space removed (no regular expression: it stops at the
+    first other character from each end)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def lenient_int(c: Column) -> Column:

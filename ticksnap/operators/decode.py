@@ -22,26 +22,12 @@ from ticksnap.functions.envelope import (
     variant_text,
 )
 from ticksnap.functions.parse import lenient_value, strict_value
+from ticksnap.operators.layout import spread
 from ticksnap.schema import DEFAULT_TYPE_MAP, TOKENS_KEY, TypeMap
 
 _V = "_envelope"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer partitions than the cluster has cores over all cores.
-
-    Parsing bodies is CPU-bound and a small landing table can sit in a single file block; a
-    round-robin repartition then lets every core parse. Larger inputs already have enough
-    partitions and are left as they are, as are streams.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_envelopes(landed: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed envelope, its ``kind`` and ``n_records`` to each landed row.
 

@@ -92,13 +92,13 @@ def insert_ignore_rows(
     partitions to those the batch touches.
     """
     firsts = first_per_key(batch, keys, order)
-    join_keys = list(keys) + ([prune_on] if prune_on else [])
-    stored = target.select(*join_keys)
+    stored = target.select(*keys, *([prune_on] if prune_on else []))
     if prune_on:
         # only the partitions the batch touches: a semi-join Spark turns into partition pruning
         touched = batch.select(prune_on).where(F.col(prune_on).isNotNull()).distinct()
         stored = stored.join(touched, prune_on, "left_semi")
-    return firsts.join(stored, join_keys, "left_anti")
+    # joined on the keys alone, so the batch side keeps the partitioning of first_per_key
+    return firsts.join(stored.select(*keys), list(keys), "left_anti")
 
 
 def _holes(df: DataFrame, skip: Sequence[str]) -> Column:

@@ -181,7 +181,8 @@ def run_insert_ignore_load(staged: DataFrame, target: str, type_map: TypeMap) ->
 
 def _copy_stored(spark: SparkSession, base: str, target: str) -> None:
     ensure_table(spark, target, stored_schema(), ["snapshot_date"])
-    append_table(read_table(spark, base, "market_timeseries").select(*STORED_ORDER), target)
+    rows = read_table(spark, base, "market_timeseries").select(*STORED_ORDER)
+    append_table(rows, target, cluster_by=["snapshot_date", "timestamp"])
 
 
 def insert_ignore_load(spark: SparkSession, base: str) -> DataFrame:
@@ -301,7 +302,7 @@ def ensure_table_job(spark: SparkSession, base: str) -> DataFrame:
     ns, _ = run_namespace(spark, "ensure")
     target = f"{ns}.market_timeseries"
     ensure_table(spark, target, stored_schema(), ["snapshot_date"])
-    append_table(read_table(spark, base, "market_timeseries"), target)
+    append_table(read_table(spark, base, "market_timeseries"), target, cluster_by=["snapshot_date", "timestamp"])
     ensure_table(spark, target, stored_schema(), ["snapshot_date"])
     return spark.table(target).select(*STORED_ORDER)
 

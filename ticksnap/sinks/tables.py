@@ -69,9 +69,19 @@ def conform_to_table(df: DataFrame, table_schema: T.StructType, table: str = "ta
     )
 
 
-def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Append ``df`` to table ``name`` matching columns by name, creating the table if missing."""
+def append_table(
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] | None = None
+) -> None:
+    """Append ``df`` to table ``name`` matching columns by name, creating the table if missing.
+
+    ``cluster_by`` range-partitions the rows first (for instance on the table's date partition
+    column, then a finer column), so each task writes a few neighbouring partition folders
+    instead of a small file in every one; the sampled ranges also split a very large partition
+    value over several tasks. Rows that already arrive range-partitioned need no clustering.
+    """
     spark = df.sparkSession
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     if not spark.catalog.tableExists(name):
         if "." in name:
             ensure_namespace(spark, name.rsplit(".", 1)[0])
