@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ticksnap.functions.envelope import (
     BAD_KINDS,
-    KIND_OK,
     collision_error,
     has_collision,
     record_map,
