@@ -36,6 +36,7 @@ JOBS = {
     "drop_prefixed": decode.drop_prefixed,
     "row_ordinal": decode.row_ordinal,
     "unknown_fields_audit": decode.unknown_fields_audit,
+    "key_spelling_drift": decode.key_spelling_drift,
     "cast_columns": conform.cast_columns,
     "cast_columns_strict": conform.cast_columns_strict,
     "required_columns": conform.required_columns,

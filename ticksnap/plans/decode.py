@@ -151,6 +151,25 @@ def unknown_fields_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def key_spelling_drift(spark: SparkSession, base: str) -> DataFrame:
+    """When each record key spelling was first and last seen, by fetch day.
+
+    A spelling that appears late or stops early marks an API field rename; ``declared`` tells
+    whether its lowercase form is a declared field (or ``tokens``).
+    """
+    known = read_type_map(spark, base).names + [TOKENS_KEY]
+    recs = _records(_landed(spark, base), ["request_id", "fetched_at"]).where(F.col("_m").isNotNull())
+    keys = recs.select(F.to_date("fetched_at").alias("day"), F.explode(F.map_keys("_m")).alias("key"))
+    per_day = keys.groupBy("key", "day").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_day.groupBy("key").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_days")
+    )
+    return out.select(
+        "key", F.lower("key").alias("key_lower"), F.lower("key").isin(known).alias("declared"),
+        "first_day", "last_day", "n_days",
+    )
+
+
 # DuckDB SQL stating what the jobs above return, for tests.
 CLASSIFY_ENVELOPES_SQL = f"""
 WITH {sqltext.LANDED_RECORDS_CTE.strip()}
@@ -187,3 +206,13 @@ SELECT key, lower(key) AS key_lower,
        count(*) AS n_records, count(DISTINCT request_id) AS n_snapshots
 FROM k GROUP BY key
 """
+
+KEY_SPELLING_DRIFT_SQL = f"""
+WITH {sqltext.LANDED_RECORDS_CTE.strip()},
+k AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS day, unnest(json_keys(rec)) AS key
+      FROM recs WHERE json_type(rec) = 'OBJECT')
+SELECT key, lower(key) AS key_lower,
+       lower(key) IN (SELECT column_name FROM type_map UNION ALL SELECT 'tokens') AS declared,
+       min(day) AS first_day, max(day) AS last_day, count(*) AS n_days
+FROM k GROUP BY key
+"""
