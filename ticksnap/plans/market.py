@@ -82,7 +82,7 @@ def rank_holes(mt: DataFrame, size: int = 100) -> DataFrame:
     """Missing ranks per list snapshot of a stored table; see :func:`snapshot_rank_holes`."""
     rows = deduplicated(mt, ["rank"])
     per = rows.groupBy("timestamp").agg(
-        F.countDistinct("id").alias("_n"), F.array_distinct(F.collect_list("rank")).alias("_ranks")
+        F.count("id").alias("_n"), F.array_distinct(F.collect_list("rank")).alias("_ranks")
     ).where(F.col("_n") >= size)
     top = F.array_max("_ranks")
     holes = F.array_except(F.sequence(F.lit(1), top), F.col("_ranks"))
@@ -113,9 +113,10 @@ def market_cap_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Total clean market cap and asset count of each snapshot."""
     rows = _dedup(spark, base, "marketcapusd")
     capped = is_clean(F.col("marketcapusd"))
+    # after removing repeated loads each (timestamp, id) is one row: a plain count is distinct
     return rows.groupBy("timestamp").agg(
         F.sum(F.when(capped, F.col("marketcapusd"))).alias("total_cap"),
-        F.countDistinct("id").alias("n_assets"),
+        F.count("id").alias("n_assets"),
         F.count_if(capped).alias("n_capped"),
     )
 
@@ -339,7 +340,7 @@ def top100_entries_exits(spark: SparkSession, base: str, size: int = 100) -> Dat
     A list snapshot holds at least ``size`` distinct assets; single-asset polls are not lists.
     """
     rows = _dedup(spark, base, "rank")
-    lists = rows.groupBy("timestamp").agg(F.countDistinct("id").alias("_n")).where(F.col("_n") >= size)
+    lists = rows.groupBy("timestamp").agg(F.count("id").alias("_n")).where(F.col("_n") >= size)
     order = Window.orderBy("timestamp")
     pairs = lists.select(F.col("timestamp"), F.lag("timestamp").over(order).alias("prev_timestamp"))
     pairs = pairs.where(F.col("prev_timestamp").isNotNull())
