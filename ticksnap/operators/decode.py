@@ -2,7 +2,7 @@
 
 Everything up to the typed rows is one narrow, code-generated stage: parse, classify, explode
 and cast run in one pass over the bodies. Removing repeated landings is an aggregate that
-combines copies before its shuffle; judging a snapshot is a window over its own records.
+combines copies before its shuffle; rejecting a snapshot is a window over its own records.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def typed_records(v: Column, type_map: TypeMap, strict: bool = False, on_unknown
     Record keys match the declared names ignoring case; ``tokens`` is dropped; an absent key or
     JSON null gives NULL. ``_bad`` marks a value that does not convert (strict mode only). With
     ``on_unknown="fail"`` an undeclared record key fails the job, naming it. Typing happens
-    inside the envelope's own row, so later steps need no grouping to judge a snapshot.
+    inside the envelope's own row, so later steps need no grouping to reject a snapshot.
     """
     allowed = F.array(*[F.lit(k) for k in type_map.names + [TOKENS_KEY]])
 
