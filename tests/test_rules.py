@@ -286,3 +286,18 @@ def test_general_query_over_base_sql_text(spark):
     assert [tuple(r) for r in out.collect()] == [("c", 2)]
     by_name = general_query(spark, name, columns=["id"], order_by=["id asc"], limit=2)
     assert [r[0] for r in by_name.collect()] == ["a", "b"]
+
+
+def test_row_number_within_splits_a_hot_group(spark):
+    from ticksnap.operators.keys import row_number_within
+
+    rows = [("hot", i * 7 % 101, f"r{i}") for i in range(300)] + [("cold", 5, "c1"), ("cold", 1, "c2")]
+    df = spark.createDataFrame(rows, "g string, v int, id string")
+    got = row_number_within(df, ["g"], [F.col("v").desc(), F.col("id").asc()], "n", count_as="size")
+    got = {(r["g"], r["id"]): (r["n"], r["size"]) for r in got.collect()}
+    want = {}
+    for g in ("hot", "cold"):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        for i, r in enumerate(members):
+            want[(g, r[2])] = (i + 1, len(members))
+    assert got == want

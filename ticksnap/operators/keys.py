@@ -124,3 +124,20 @@ def dedup_stored(df: DataFrame, keys: Sequence[str] = ("timestamp", "id"), order
     ranked = df.withColumn("_holes", _holes(df, list(keys) + [order]))
     firsts = first_per_key(ranked, list(keys), [order, "_holes"], null_keys_conflict=True)
     return firsts.drop("_holes")
+
+
+def row_number_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], name: str, count_as: str | None = None
+) -> DataFrame:
+    """``row_number()`` per group in ``order``, without gathering a group in one task.
+
+    Rows are numbered globally by (group, order) with :func:`assign_serial`; a row's number within
+    its group is its serial minus the group's first serial, taken from a per-group aggregate that
+    is joined back (adaptive execution splits the join for a very large group). ``count_as``
+    adds the group's row count.
+    """
+    numbered = assign_serial(df, [*group, *order], "_g")
+    aggs = [F.min("_g").alias("_g0")] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
+    firsts = numbered.groupBy(*group).agg(*aggs)
+    joined = numbered.join(firsts, list(group))
+    return joined.withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop("_g", "_g0")

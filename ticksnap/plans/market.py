@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticksnap.functions.values import is_clean, seconds_between
 from ticksnap.plans import sqltext
+from ticksnap.operators.keys import row_number_within
 from ticksnap.operators.pairs import pairwise_correlation
 from ticksnap.operators.series import clean, daily_close, deduplicated, with_previous
 from ticksnap.plans.workspace import run_namespace
@@ -218,8 +219,9 @@ def top_movers_per_day(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     last = rows.groupBy("snapshot_date", "id").agg(
         F.max_by("changepercent24hr", "timestamp").alias("changepercent24hr")
     )
-    w = Window.partitionBy("snapshot_date").orderBy(F.col("changepercent24hr").desc(), F.col("id").asc())
-    ranked = last.withColumn("position", F.row_number().over(w))
+    ranked = row_number_within(
+        last, ["snapshot_date"], [F.col("changepercent24hr").desc(), F.col("id").asc()], "position"
+    )
     return ranked.where(F.col("position") <= k).select("snapshot_date", "position", "id", "changepercent24hr")
 
 
@@ -272,16 +274,15 @@ def supply_cap_breach(spark: SparkSession, base: str) -> DataFrame:
 def rank_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose API rank differs from the rank implied by market cap in the snapshot."""
     rows = clean(_dedup(spark, base, "rank", "marketcapusd"), "marketcapusd")
-    by_cap = Window.partitionBy("timestamp").orderBy(F.col("marketcapusd").desc(), F.col("id").asc())
-    whole = Window.partitionBy("timestamp")
-    ranked = rows.select(
-        "timestamp",
-        "id",
-        "rank",
-        F.row_number().over(by_cap).alias("cap_rank"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
+    ranked = row_number_within(
+        rows.select("timestamp", "id", "rank", "marketcapusd"),
+        ["timestamp"],
+        [F.col("marketcapusd").desc(), F.col("id").asc()],
+        "cap_rank",
+        count_as="_n",
     )
-    return ranked.where((F.col("_n") >= 2) & (F.col("rank") != F.col("cap_rank"))).drop("_n")
+    keep = (F.col("_n") >= 2) & (F.col("rank") != F.col("cap_rank"))
+    return ranked.where(keep).select("timestamp", "id", "rank", "cap_rank")
 
 
 def top10_membership_days(spark: SparkSession, base: str) -> DataFrame:
