@@ -301,3 +301,24 @@ def test_row_number_within_splits_a_hot_group(spark):
         for i, r in enumerate(members):
             want[(g, r[2])] = (i + 1, len(members))
     assert got == want
+
+
+def test_relocation_refuses_managed_tables_and_keeps_old_files(spark, tmp_path):
+    import os
+
+    from ticksnap.sinks.tables import replace_table_location
+
+    managed = f"m_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable(managed)
+    with pytest.raises(ValueError, match="managed"):
+        replace_table_location(spark, managed, str(tmp_path / "elsewhere"))
+    assert spark.table(managed).count() == 1
+
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    spark.createDataFrame([(1,)], "x int").write.parquet(old)
+    spark.createDataFrame([(2,), (3,)], "x int").write.parquet(new)
+    external = f"e_{uuid.uuid4().hex[:8]}"
+    spark.catalog.createTable(external, path=old, source="parquet")
+    replace_table_location(spark, external, new)
+    assert sorted(r[0] for r in spark.table(external).collect()) == [2, 3]
+    assert any(name.endswith(".parquet") for name in os.listdir(old))

@@ -143,8 +143,5 @@ def replace_table_location(spark: SparkSession, name: str, location: str) -> Non
             raise ValueError(f"table {name} is managed; only external tables can be relocated")
         spark.sql(f"DROP TABLE {_quote(name)}")
     spark.catalog.createTable(name, path=location, source="parquet")
-    try:
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-    except Exception as exc:  # unpartitioned tables have nothing to recover
-        if "not partitioned" not in str(exc).lower() and "NOT_SUPPORTED" not in str(exc):
-            raise
