@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticksnap.llm.batches import SPACED_LOWER, raw_bytes, text_batches
+from ticksnap.llm.cells import dealt_in_cells, whole_runs
 from ticksnap.llm.components import connected_components
 from ticksnap.session import ship_library, work_root
 from ticksnap.sources.tables import read_table
@@ -143,43 +144,21 @@ def near_links(marks: DataFrame, *, radius: int = RADIUS, blocks: int = BLOCKS,
     masks = [((1 << int(b - a)) - 1) << int(a) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     shared = [sum(chosen) for chosen in combinations(masks, blocks - radius)]
     signed = [m - (1 << 64) if m >> 63 else m for m in shared]
-    shards = F.array(*[F.struct(F.lit(i).alias("no"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
-    dealt = marks.select("fingerprint").distinct().select("fingerprint", F.explode(shards).alias("shard"))
-    parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / part_size).alias("parts"), F.count("*").alias("n")).where("n > 1")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("own")
-    cut = dealt.join(parts, "shard").select("fingerprint", "shard", "parts", own)
-    pairs = F.expr("transform(sequence(0L, parts - 1), x -> struct(least(x, own) AS i, greatest(x, own) AS j))")
-    cells = cut.select("fingerprint", "own", "shard", F.explode(pairs).alias("cell"))
-    cells = cells.select("shard.no", "shard.bits", "cell.i", "cell.j", (F.col("own") == F.col("cell.i")).alias("first"), "fingerprint")
+    masked = [F.struct(F.lit(i).alias("no"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)]
+    dealt = marks.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*masked)).alias("shard"))
+    cells = dealt_in_cells(dealt, "shard", "fingerprint", part_size).select("shard.*", "i", "j", "first", "fingerprint")
     keys = ["no", "bits", "i", "j"]
 
     def link(batches):
-        held: list[pa.RecordBatch] = []
-
-        def made(table: pa.Table):
-            columns = [table.column(c).to_numpy() for c in keys]
-            changed = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        for table, runs in whole_runs(batches, keys):
             values = table.column("fingerprint").to_numpy().view(np.uint64)
             first = table.column("first").to_numpy()
             links = []
-            for a, b in zip([0, *changed.tolist()], [*changed.tolist(), len(values)], strict=True):
+            for a, b in zip(runs[:-1], runs[1:], strict=True):
                 own, some = values[a:b], first[a:b]
                 links += _shard_links(own[some].tolist(), own[~some].tolist(), radius)
             ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
-
-        for batch in batches:  # the last cell of a batch may go on in the next one
-            table = pa.Table.from_batches([*held, batch])
-            tail = np.ones(len(table), bool)
-            for c in keys:
-                column = table.column(c).to_numpy()
-                tail &= column == column[-1]
-            cut_at = int(np.flatnonzero(tail)[0]) if len(table) else 0
-            if cut_at:
-                yield made(table.slice(0, cut_at))
-            held = table.slice(cut_at).to_batches()
-        if held:
-            yield made(pa.Table.from_batches(held))
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a bigint, b bigint")
 
