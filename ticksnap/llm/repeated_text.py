@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticksnap.llm.batches import raw_bytes, text_batches
 from ticksnap.llm.cells import dealt_in_cells, whole_runs
-from ticksnap.session import ship_library, work_root
+from ticksnap.session import new_run_dir, ship_library, work_root
 from ticksnap.sources.tables import read_table
 
 REPEAT_BYTES = 200
@@ -111,6 +111,13 @@ def repeat_spans(before: list[bytes], after: list[bytes], size: int) -> Iterator
     return ((i, a, b) for i, (a, b) in enumerate(zip(left, right, strict=True)) if b)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the work folder and read back: smaller than a checkpoint of many integers."""
+    path = new_run_dir(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> DataFrame:
     """``(doc, start, end)`` byte spans that cover all repeated strings of ``size`` bytes of each document.
 
@@ -127,14 +134,14 @@ def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> D
                 if b - a < size:
                     continue
                 at, grams = anchors(octets[a:b], size, gram)
-                around = [xxhash.xxh3_128_digest(data[max(a, a + x - reach) : min(b, a + x + size)], min(x, reach)) for x in at.tolist()]
-                columns = [pa.repeat(pa.scalar(doc, pa.int64()), len(at)), pa.array(at), pa.array(grams.view(np.int64)), pa.array(around, pa.binary())]
+                around = [xxhash.xxh3_64_intdigest(data[max(a, a + x - reach) : min(b, a + x + size)], min(x, reach)) for x in at.tolist()]
+                columns = [pa.repeat(pa.scalar(doc, pa.int64()), len(at)), pa.array(at), pa.array(grams.view(np.int64)), pa.array(np.array(around, np.uint64).view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "at", "gram", "around"])
 
-    marked = texts.mapInArrow(mark, "doc bigint, at bigint, gram bigint, around binary")
+    marked = texts.mapInArrow(mark, "doc bigint, at bigint, gram bigint, around bigint")
     again = marked.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    shared = marked.join(again, "gram").checkpoint()
-    kinds = shared.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")).checkpoint()
+    shared = _stored(marked.join(again, "gram"))
+    kinds = _stored(shared.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")))
     copies = shared.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
     copied = copies.select("doc", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), (F.col("at") + size).alias("end"))
 
