@@ -14,7 +14,6 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ticksnap.operators.keys import assign_serial
 from ticksnap.session import ship_library, work_root
 from ticksnap.sources.tables import read_table
 
@@ -22,6 +21,12 @@ from ticksnap.sources.tables import read_table
 MIN_CHARS = 20
 
 
+def _ranked(blocks: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Distinct ``blocks`` with a number that ascends in the order of ``keys``, as in a suffix array."""
+    ordered = blocks.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ordered.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+
+
 def later_copies(lines: DataFrame, min_chars: int) -> DataFrame:
     """``(doc, no)`` of all lines in a repeated block of 1, 2, 4, ... lines that also stands earlier.
 
@@ -30,7 +35,7 @@ def later_copies(lines: DataFrame, min_chars: int) -> DataFrame:
     """
     place = F.struct("doc", "no")
     repeated = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    names = assign_serial(repeated.drop("n"), ["line"], "rank")
+    names = _ranked(repeated.drop("n"), ["line"], "rank")
     blocks = lines.join(names, "line").select("doc", "no", "rank", "first", "chars").distinct().checkpoint()
     size, copies = 1, []
     while True:
@@ -39,10 +44,10 @@ def later_copies(lines: DataFrame, min_chars: int) -> DataFrame:
         ahead = blocks.select("doc", (F.col("no") - size).alias("no"), F.col("rank").alias("next"), F.col("chars").alias("more"))
         pairs = blocks.join(ahead, ["doc", "no"]).select("doc", "no", "rank", "next", (F.col("chars") + F.col("more")).alias("chars"))
         repeated = pairs.groupBy("rank", "next").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-        names = assign_serial(repeated.drop("n"), ["rank", "next"], "joined")
-        blocks = pairs.join(names, ["rank", "next"]).select("doc", "no", F.col("joined").alias("rank"), "first", "chars").checkpoint()
-        if blocks.isEmpty():
+        names = _ranked(repeated.drop("n"), ["rank", "next"], "joined")
+        if names.isEmpty():
             return reduce(DataFrame.union, copies).distinct()
+        blocks = pairs.join(names, ["rank", "next"]).select("doc", "no", F.col("joined").alias("rank"), "first", "chars").checkpoint()
         size *= 2
 
 
