@@ -38,9 +38,10 @@ class UnitCache:
         found = list(map(self.known.get, units))
         missing = [i for i, x in enumerate(found) if x is None]
         if missing:
+            new = self.encode([units[i] for i in missing])
             if len(self.known) + len(missing) > self.capacity:
                 self.known.clear()
-            for i, made in zip(missing, self.encode([units[i] for i in missing]), strict=True):
+            for i, made in zip(missing, new, strict=True):
                 found[i] = self.known[units[i]] = made
         return found
 
@@ -68,14 +69,23 @@ class CachedEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known = known or {}
-        self.ids = UnitCache(lambda units: [x.tobytes() for x in self.encode_units(units)], capacity)
-        self.lengths = UnitCache(lambda units: [len(x) for x in self.encode_units(units)], capacity)
+        self.ids = UnitCache(lambda units: self._made(units, self.ids, np.ndarray.tobytes), capacity)
+        self.lengths = UnitCache(lambda units: self._made(units, self.lengths, len), capacity)
         added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():  # one character of a token's name stands for one byte
             self.token_bytes[i] = added.get(i, len(token))
 
+    def _made(self, units: list[str], cache: UnitCache, store: Callable) -> list:
+        """What ``store`` makes of each unit's ids. A comma or stop after a letter is a pre-token of its own, so
+        the word before it is looked up by itself."""
+        split = [(u[:-1], u[-1]) if len(u) > 2 and u[-1] in ",." and u[-2].isalpha() else (u, "") for u in units]
+        new = list({part for parts in split for part in parts if part not in cache.known})
+        found = dict(zip(new, map(store, self.encode_units(new)), strict=True))
+        value = lambda part: found[part] if part in found else cache.known[part]
+        return [value(word) + value(mark) if mark else value(word) for word, mark in split]
+
     def encode_units(self, units: list[str]) -> list[np.ndarray]:
         """The ids of each unit."""
         out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(units)
