@@ -33,10 +33,10 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def doubles_equal(a: Column, b: Column, rel_tol: float = 1e-9) -> Column:
-    """NULL equals NULL, NaN equals NaN, other doubles equal within a relative tolerance."""
-    both_nan = F.isnan(a) & F.isnan(b)
-    close = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))
-    return F.coalesce(a.eqNullSafe(b) | both_nan | close, F.lit(False))
+    """NULL equals NULL, NaN equals NaN, each infinity itself, finite doubles within a relative tolerance."""
+    size = F.greatest(F.abs(a), F.abs(b))  # NaN is greater than any number, infinity included
+    close = (size < F.lit(float("inf"))) & (F.abs(a - b) <= F.lit(rel_tol) * size)
+    return F.coalesce(a.eqNullSafe(b) | close, F.lit(False))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

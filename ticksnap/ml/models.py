@@ -25,9 +25,10 @@ from ticksnap.sources.tables import read_table
 CLUSTER_SCHEMA = "id STRING, cluster INT, n_returns BIGINT, distance DOUBLE"
 
 
-def return_shape_vectors(returns: DataFrame, min_returns: int = 5) -> DataFrame:
+def return_shape_vectors(returns: DataFrame, min_returns: int = 1) -> DataFrame:
     """One row per asset with ``features``: its z-scored daily returns on the calendar of days
-    that hold any return (0 where the asset has none), and ``n_returns``.
+    that hold any return (0 where the asset has none, or where its returns do not vary), and
+    ``n_returns``. Every asset with a return has a row.
 
     The vector length is the number of calendar days, which grows with the span, not with the
     number of rows.
@@ -36,9 +37,11 @@ def return_shape_vectors(returns: DataFrame, min_returns: int = 5) -> DataFrame:
     z = returns.select(
         "id",
         "snapshot_date",
-        ((F.col("r") - F.avg("r").over(stats)) / F.stddev_samp("r").over(stats)).alias("z"),
+        F.coalesce(
+            F.try_divide(F.col("r") - F.avg("r").over(stats), F.stddev_samp("r").over(stats)), F.lit(0.0)
+        ).alias("z"),
         F.count(F.lit(1)).over(stats).alias("n_returns"),
-    ).where((F.col("n_returns") >= min_returns) & F.col("z").isNotNull() & ~F.isnan("z"))
+    ).where(F.col("n_returns") >= min_returns)
     days = [r[0] for r in z.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     labels = [d.isoformat() for d in days]
     wide = (

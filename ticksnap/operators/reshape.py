@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksnap.functions.envelope import record_map
+from ticksnap.session import work_root
 
 
 def shortest_length(columns: Sequence[str]) -> Column:
@@ -33,7 +34,7 @@ def unzip_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     )
 
 
-def leaf_paths(recs: DataFrame, rec: str = "rec", keep: Sequence[str] = (), max_depth: int = 64) -> DataFrame:
+def leaf_paths(recs: DataFrame, rec: str = "rec", keep: Sequence[str] = ()) -> DataFrame:
     """Flatten object records into leaf paths ``parent.child`` at any depth.
 
     Keys are kept as spelled. A nested object contributes its children's paths, an empty object
@@ -41,11 +42,13 @@ def leaf_paths(recs: DataFrame, rec: str = "rec", keep: Sequence[str] = (), max_
     nothing. Output: ``keep`` columns and ``path``, one row per leaf of each record.
 
     The walk goes one level per step; each step is a generator over the previous one, and the
-    loop stops when no object is left, after checking for one with a one-row probe.
+    loop stops when no object is left. Only the nested values are carried on, checkpointed, so no
+    level is parsed twice however deep the records nest.
     """
+    work_root(recs.sparkSession)
     level = recs.select(*keep, F.explode(record_map(F.col(rec))).alias("path", "_value"))
     done = None
-    for _ in range(max_depth):
+    while True:
         obj = record_map(F.col("_value"))
         leaves = level.where(obj.isNull()).select(*keep, "path")
         done = leaves if done is None else done.unionByName(leaves)
@@ -53,9 +56,9 @@ def leaf_paths(recs: DataFrame, rec: str = "rec", keep: Sequence[str] = (), max_
             *keep, "path", F.explode(obj).alias("_key", "_child")
         )
         level = nested.select(*keep, F.concat_ws(".", "path", "_key").alias("path"), F.col("_child").alias("_value"))
+        level = level.checkpoint()
         if level.isEmpty():
             return done
-    raise ValueError(f"records nest deeper than {max_depth} levels")
 
 
 def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:

@@ -70,16 +70,17 @@ def records_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def snapshot_rank_holes(spark: SparkSession, base: str, size: int = 100) -> DataFrame:
+def snapshot_rank_holes(spark: SparkSession, base: str, size: int = 2) -> DataFrame:
     """Ranks missing between 1 and the largest rank of each list snapshot (truncated pages).
 
-    A list snapshot holds at least ``size`` distinct assets. One row per missing rank. The set of
+    A list snapshot holds at least ``size`` distinct assets; a poll of one asset is no list. One row
+    per missing rank, however short the list was cut. The set of
     ranks per snapshot is bounded by the API page size.
     """
     return rank_holes(_stored(spark, base), size)
 
 
-def rank_holes(mt: DataFrame, size: int = 100) -> DataFrame:
+def rank_holes(mt: DataFrame, size: int = 2) -> DataFrame:
     """Missing ranks per list snapshot of a stored table; see :func:`snapshot_rank_holes`."""
     rows = deduplicated(mt, ["rank"])
     per = rows.groupBy("timestamp").agg(
@@ -219,9 +220,8 @@ def top_movers_per_day(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     last = rows.groupBy("snapshot_date", "id").agg(
         F.max_by("changepercent24hr", "timestamp").alias("changepercent24hr")
     )
-    ranked = row_number_within(
-        last, ["snapshot_date"], [F.col("changepercent24hr").desc(), F.col("id").asc()], "position"
-    )
+    order = Window.partitionBy("snapshot_date").orderBy(F.col("changepercent24hr").desc(), F.col("id").asc())
+    ranked = last.withColumn("position", F.row_number().over(order))  # cut to k rows before the shuffle
     return ranked.where(F.col("position") <= k).select("snapshot_date", "position", "id", "changepercent24hr")
 
 
@@ -231,17 +231,19 @@ def snapshot_gaps(spark: SparkSession, base: str, start: dt.date = SPAN_START) -
     Works on the distinct stored dates, a table bounded by the calendar span.
     """
     present = _stored(spark, base).select("snapshot_date").distinct()
-    bounds = present.agg(F.max("snapshot_date").alias("last"))
-    days = bounds.select(F.explode(F.sequence(F.lit(start), F.col("last"))).alias("day"))
+    earlier = F.max(F.when(F.col("snapshot_date") < F.lit(start), F.col("snapshot_date"))).alias("_earlier")
+    bounds = present.agg(F.max("snapshot_date").alias("last"), earlier).where(F.col("last") >= F.lit(start))
+    days = bounds.select("_earlier", F.explode(F.sequence(F.lit(start), F.col("last"))).alias("day"))
     marked = days.join(present.withColumn("_has", F.lit(True)), days["day"] == present["snapshot_date"], "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     marked = marked.select(
         "day",
+        "_earlier",
         F.coalesce("_has", F.lit(False)).alias("_has"),
         F.max(F.when(F.col("_has"), F.col("day"))).over(w).alias("_prev"),
     )
     missing = marked.where(~F.col("_has"))
-    since = F.datediff(F.col("day"), F.coalesce("_prev", F.lit(start - dt.timedelta(days=1))))
+    since = F.datediff(F.col("day"), F.coalesce("_prev", "_earlier", F.lit(start - dt.timedelta(days=1))))
     return missing.select(F.col("day").alias("missing_date"), since.cast("int").alias("days_since_prev"))
 
 
@@ -317,9 +319,9 @@ def approx_price_quantiles(spark: SparkSession, base: str, accuracy: int = 10_00
 
 def polled_ids(requests: DataFrame, endpoint: str = "assets/ids") -> DataFrame:
     """Asset ids named by the ``ids`` query parameter of single-asset requests."""
-    ids = F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit("ids"))
+    ids = F.regexp_extract("url", "[?&]ids=([^&#]*)", 1)  # placeholders in braces are no valid URL
     named = requests.where(F.col("endpoint") == endpoint).select(F.explode(F.split(ids, ",")).alias("id"))
-    return named.where(F.col("id").isNotNull()).distinct()
+    return named.where("id <> ''").distinct()
 
 
 def hot_asset_intraday(spark: SparkSession, base: str) -> DataFrame:
@@ -538,7 +540,7 @@ FROM market_timeseries GROUP BY "timestamp"
 
 SNAPSHOT_RANK_HOLES_SQL = f"""
 WITH {sqltext.dedup_cte(("rank",))},
-lists AS (SELECT "timestamp", max(rank) AS max_rank FROM d GROUP BY "timestamp" HAVING count(DISTINCT id) >= 100),
+lists AS (SELECT "timestamp", max(rank) AS max_rank FROM d GROUP BY "timestamp" HAVING count(DISTINCT id) >= 2),
 expected AS (SELECT "timestamp", max_rank, CAST(unnest(range(1, max_rank + 1)) AS INTEGER) AS missing_rank FROM lists)
 SELECT e."timestamp", e.max_rank, e.missing_rank FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d."timestamp" = e."timestamp" AND d.rank = e.missing_rank)

@@ -199,7 +199,7 @@ def _mismatch_terms() -> str:
         if type_name == "double":
             same = (
                 f"(({a} IS NULL AND {b} IS NULL) OR (isnan({a}) AND isnan({b})) OR {a} = {b} "
-                f"OR abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})))"
+                f"OR (isfinite({a}) AND isfinite({b}) AND abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b}))))"
             )
         else:
             same = f"({a} IS NOT DISTINCT FROM {b})"
