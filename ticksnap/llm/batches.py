@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 _KEEP = bytes(range(256))
 #: Bytes 9 to 13 become spaces: words are what stands between ASCII white space.

@@ -30,7 +30,7 @@ class UnitCache:
     When it is full it is emptied and fills again, so memory stays bounded and results never depend on it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], capacity: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list], capacity: int = 300_000):
         self.encode, self.capacity = encode, capacity
         self.known: dict[str, object] = {}
 
