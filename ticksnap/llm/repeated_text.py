@@ -151,14 +151,16 @@ def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> D
 
     def surroundings(batches):
         for batch in batches:
-            for doc, text, marks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc, text, marks in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
                 data = text.encode()
                 rows = [(doc, m["at"], m["gram"], data[max(0, m["at"] - reach) : m["at"]][::-1], data[m["at"] : m["at"] + size]) for m in marks]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), around_types, strict=True)], around_names)
 
     around_names = ["doc", "at", "gram", "before", "after"]
     around_types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    around = texts.join(wanted, "doc").dropDuplicates(["doc"]).mapInArrow(surroundings, "doc bigint, at bigint, gram bigint, before binary, after binary")
+    # All columns go along, so that Spark moves the texts once for this join and the caller's.
+    whole = docs.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", text_col, "marks", *[c for c in docs.columns if c not in ("doc", text_col)])
+    around = whole.mapInArrow(surroundings, "doc bigint, at bigint, gram bigint, before binary, after binary")
     keys = ["gram", "i", "j"]
     cells = dealt_in_cells(around, "gram", "before", PART_SIZE).repartition(*keys).sortWithinPartitions(*keys, "after")
 
