@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "fetch_requests",
     "landed_responses",
+    "quarantined_responses",
     "snapshot_records",
     "market_timeseries",
     "column_batches",

@@ -76,6 +76,11 @@ def test_stamp_text_roundtrip_keeps_microseconds(spark):
         ('{"data": "s"}', "not_list"),
         ('{"data": []}', "empty"),
         ('{"data": [{"id": "a"}]}', "ok"),
+        ('{"data": []} <html>', "not_json"),
+        ('{"data": [{"id": "a"}]}{"data": [{"id": "a"}]}', "not_json"),
+        ('{"data": [{"id": "a"}]}, {}', "not_json"),
+        ('{"data": [{"id": "a"}]}]', "not_json"),
+        (' {"data": [{"id": "a"}]}\n', "ok"),
     ],
 )
 def test_envelope_kinds(spark, body, kind):
@@ -322,3 +327,25 @@ def test_relocation_refuses_managed_tables_and_keeps_old_files(spark, tmp_path):
     replace_table_location(spark, external, new)
     assert sorted(r[0] for r in spark.table(external).collect()) == [2, 3]
     assert any(name.endswith(".parquet") for name in os.listdir(old))
+
+
+def test_replay_loads_each_response_once(spark):
+    from ticksnap.plans.restate import run_quarantine_replay
+
+    whole = '{"data": [' + RECORD + "]}"
+    changed = whole.replace("12.5", "99")
+    day = lambda n: dt.datetime(2025, 8, n)
+    deliveries = [(1, day(1), day(2), "oops"), (1, day(1), day(3), whole), (1, day(1), day(3), whole),
+                  (1, day(1), day(4), changed), (2, day(1), day(2), whole + "oops"), (3, day(1), day(2), whole)]
+    schema = "request_id bigint, fetched_at timestamp_ntz, delivered_at timestamp_ntz, body string"
+    landed = _landed(spark, [(3, whole)])
+    ns = f"replay_{uuid.uuid4().hex[:8]}"
+    for known in (2, 6, 6):  # the first run sees two deliveries, the last one nothing new
+        rows = run_quarantine_replay(spark.createDataFrame(deliveries[:known], schema), landed, f"{ns}.stored", f"{ns}.replayed")
+    got = [(r["request_id"], r["delivered_at"], r["priceusd"], r["index"]) for r in rows.collect()]
+    assert got == [(1, day(3), 12.5, 1)]
+    assert [(r["index"], r["timestamp"], r["priceusd"]) for r in spark.table(f"{ns}.stored").collect()] == [(1, day(1), 12.5)]
+
+    # a run that failed before the rows reached the stored table is completed by the next one
+    again = run_quarantine_replay(spark.createDataFrame(deliveries, schema), landed, f"{ns}.other", f"{ns}.replayed")
+    assert again.count() == 1 and spark.table(f"{ns}.other").count() == 1

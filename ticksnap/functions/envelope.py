@@ -26,9 +26,18 @@ GOOD_KINDS = (KIND_OK, KIND_EMPTY)
 BAD_KINDS = (KIND_MISSING, KIND_NOT_JSON, KIND_NO_DATA, KIND_ERROR, KIND_NULL_DATA, KIND_NOT_LIST)
 
 
+_END = "end of body"
+
+
 def parse_body(body: Column) -> Column:
-    """The body as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value it reads and ignores what follows. The body is therefore
+    parsed as the first of two list items: text after it, or a second body, breaks the list.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(items, "$[1]", "string") == F.lit(_END)
+    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def _member(v: Column, key: str) -> Column:

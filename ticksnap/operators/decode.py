@@ -177,25 +177,39 @@ def snapshot_records(
     return rows.where(F.col("pos").isNotNull()).drop("kind", "source_file")
 
 
-def envelope_records(
+def accepted_envelopes(
     landed: DataFrame,
+    keep: list[str],
     type_map: TypeMap = DEFAULT_TYPE_MAP,
     on_unknown: str = "fail",
 ) -> DataFrame:
-    """The loadable typed records of each landed row, decided within the row itself.
-
-    Same parsing, typing and snapshot rejection as :func:`landed_records`, with no grouping at
-    all, so it also runs on a streaming DataFrame. Repeated landings are not removed here.
+    """The landed rows whose body loads, with their typed records as one list.
 
-    Columns: ``request_id``, ``snapshot_id``, ``pos``, ``timestamp`` and the declared fields.
+    Same parsing, typing and snapshot rejection as :func:`landed_records`, decided within the row
+    itself. Columns: ``keep`` (which must hold ``fetched_at``) and ``_recs``.
     """
-    keep = ["request_id", "snapshot_id", "fetched_at"]
     decoded = decode_envelopes(landed.select(*keep, "body"))
     required = [n for n in type_map.required if n != "timestamp"]
     with_arr = decoded.where(F.col("kind") == KIND_OK).select(
         *keep, typed_records(F.col(_V), type_map, False, on_unknown).alias("_recs")
     )
-    accepted = with_arr.where(~F.exists("_recs", _broken(required)) & F.col("fetched_at").isNotNull())
+    return with_arr.where(~F.exists("_recs", _broken(required)) & F.col("fetched_at").isNotNull())
+
+
+def envelope_records(
+    landed: DataFrame,
+    type_map: TypeMap = DEFAULT_TYPE_MAP,
+    on_unknown: str = "fail",
+) -> DataFrame:
+    """The loadable typed records of each landed row, decided within the row itself.
+
+    There is no grouping at all, so it also runs on a streaming DataFrame. Repeated landings are
+    not removed here.
+
+    Columns: ``request_id``, ``snapshot_id``, ``pos``, ``timestamp`` and the declared fields.
+    """
+    keep = ["request_id", "snapshot_id", "fetched_at"]
+    accepted = accepted_envelopes(landed, keep, type_map, on_unknown)
     fields = [f.name for f in type_map.fields if f.name != "timestamp"]
     rows = accepted.select(*keep, F.inline("_recs"))
     return rows.select("request_id", "snapshot_id", "pos", F.col("fetched_at").alias("timestamp"), *fields)

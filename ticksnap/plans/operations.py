@@ -142,7 +142,40 @@ def reconcile_staged_stored(spark: SparkSession, base: str) -> DataFrame:
     return joined.select("snapshot_id", "row_pos", "timestamp", "id", "stored_index", mismatched.alias("mismatched"))
 
 
+def stored_per_run(runs: DataFrame, mt: DataFrame, tz: str = SCHEDULE_TZ) -> DataFrame:
+    """Rows and snapshots stored between the start and end of each successful run.
+
+    Run times are UTC and stamps are wall-clock time in ``tz``. Stored rows are first counted per
+    stamp; runs meet them by the days they cover, so the range test only sees rows of those days.
+    """
+    ok = runs.where("state = 'success'").select(
+        "run_id", "dag_id", "logical_date",
+        *[F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col(c)).alias(f"_{c}") for c in ("started_at", "ended_at")],
+    )
+    span = F.sequence(F.to_date("_started_at"), F.to_date("_ended_at"))
+    days = ok.where("_ended_at >= _started_at").select("run_id", "_started_at", "_ended_at", F.explode(span).alias("_day"))
+    stamps = mt.groupBy("timestamp").agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", F.to_date("timestamp"))
+    within = days.join(stamps, "_day").where(F.col("timestamp").between(F.col("_started_at"), F.col("_ended_at")))
+    stored = within.groupBy("run_id").agg(F.count(F.lit(1)).alias("_snapshots"), F.sum("_n").alias("_rows"))
+    return ok.join(stored, "run_id", "left").select(
+        "run_id", "dag_id", "logical_date",
+        F.coalesce("_snapshots", F.lit(0)).alias("n_snapshots"), F.coalesce("_rows", F.lit(0)).alias("n_rows"),
+    )
+
+
+def run_stored_rows(spark: SparkSession, base: str) -> DataFrame:
+    """What each successful scheduler run of a data folder really stored."""
+    return stored_per_run(read_table(spark, base, "etl_runs"), read_table(spark, base, "market_timeseries"))
+
+
 # DuckDB SQL stating what the jobs above return, for tests.
+RUN_STORED_ROWS_SQL = """
+WITH r AS (SELECT run_id, dag_id, logical_date, (started_at AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Helsinki' AS s,
+                  (ended_at AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Helsinki' AS e FROM etl_runs WHERE state = 'success')
+SELECT run_id, dag_id, logical_date, count(DISTINCT m."timestamp") AS n_snapshots, count(m."timestamp") AS n_rows
+FROM r LEFT JOIN market_timeseries m ON m."timestamp" BETWEEN r.s AND r.e GROUP BY run_id, dag_id, logical_date
+"""
+
 CATCHUP_PLAN_SQL = """
 WITH latest AS (SELECT dag_id, max(logical_date) AS latest FROM etl_runs GROUP BY dag_id),
 days AS (

@@ -10,6 +10,7 @@ numbers, conflict skipping) assume a single writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,15 +134,22 @@ def append_with_serial(
 def replace_table_location(spark: SparkSession, name: str, location: str) -> None:
     """Point the external table ``name`` at files already written to ``location``.
 
-    Only catalog metadata changes here: the entry of an external table is replaced, and its old
-    files stay where they are, so a failure before this step leaves the old table whole. A
-    managed table is refused, because dropping its entry would delete its files.
+    Only catalog metadata changes here, and no files are removed. The new entry is completed under
+    a name of its own and then takes the old one's place, so a failure on the way leaves an entry for
+    the old files. A managed table is refused, because dropping its entry would delete its files.
     """
-    if spark.catalog.tableExists(name):
+    existed = spark.catalog.tableExists(name)
+    if existed:
         kind = spark.catalog.getTable(name).tableType
         if kind and kind.upper() == "MANAGED":
             raise ValueError(f"table {name} is managed; only external tables can be relocated")
-        spark.sql(f"DROP TABLE {_quote(name)}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+    suffix = uuid.uuid4().hex[:8]
+    new, old = f"{name}_new_{suffix}", f"{name}_old_{suffix}"
+    spark.catalog.createTable(new, path=location, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(new)):
+        spark.sql(f"ALTER TABLE {_quote(new)} RECOVER PARTITIONS")
+    if existed:
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(old)}")
+    spark.sql(f"ALTER TABLE {_quote(new)} RENAME TO {_quote(name)}")
+    if existed:
+        spark.sql(f"DROP TABLE {_quote(old)}")
