@@ -139,7 +139,8 @@ def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> D
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "at", "gram", "around"])
 
     marked = texts.mapInArrow(mark, "doc bigint, at bigint, gram bigint, around bigint")
-    again = marked.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Stored, so that the join shuffles both sides and Spark can split the share of a very frequent gram.
+    again = _stored(marked.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
     shared = _stored(marked.join(again, "gram"))
     kinds = _stored(shared.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")))
     copies = shared.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
