@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _KEEP = bytes(range(256))
 #: Bytes 9 to 13 become spaces: words are what stands between ASCII white space.
@@ -43,6 +43,7 @@ def text_batches(
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
             yield ids.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # workers live on after the task
 
 
 def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
