@@ -52,7 +52,7 @@ def token_counts(
             _ENCODERS.clear()
             _ENCODERS[key] = CachedEncoder(*shared.value)
         encoder = _ENCODERS[key]
-        for ids, texts in text_batches(batches):
+        for ids, texts in text_batches(batches, 8 << 20):  # repeated words are looked up once a batch
             n_tokens = pa.array(encoder.count(texts), pa.int64())
             n_bytes = pc.binary_length(texts).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(

@@ -120,7 +120,7 @@ def write_token_files(
         part, totals = TaskContext.get().partitionId(), [0, 0]
 
         def documents():
-            for ids, texts in text_batches(batches):
+            for ids, texts in text_batches(batches, 8 << 20):  # repeated words are looked up once a batch
                 tokens, starts = _ENCODERS[key].encode(texts)
                 bounds = starts.tolist()
                 for doc_id, a, b in zip(ids.to_pylist(), bounds[:-1], bounds[1:], strict=True):
