@@ -199,6 +199,9 @@ def test_direction_model_learns_planted_momentum(spark):
     acc = preds.select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert preds.count() > 100
     assert acc > 0.8
+    last = preds.agg(F.max("snapshot_date")).first()[0]
+    latest = preds.where(F.col("snapshot_date") == last)
+    assert latest.count() == 12 and latest.where("label IS NOT NULL OR prediction IS NULL").isEmpty()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -4,7 +4,7 @@
   common calendar; Lloyd iterations run until the centres move less than the tolerance.
 * ``price_direction_model``: logistic regression predicting whether tomorrow's close is higher
   than today's from recent returns, volume and rank; trained on the earlier days, scored on
-  the later ones.
+  the later ones, each asset's latest day included.
 """
 
 from __future__ import annotations
@@ -86,10 +86,9 @@ def asset_return_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def direction_features(mt: DataFrame, lags: int = 5) -> DataFrame:
-    """Per (id, day) with a next close: lagged returns, log volume, rank and the label."""
-    bars = with_lagged_returns(daily_bars(mt), lags)
+    """Per (id, day): lagged returns, log volume, rank and the label, NULL on an asset's latest day."""
+    ready = with_lagged_returns(daily_bars(mt), lags)
     feats = [f"ret_{k}" for k in range(lags)]
-    ready = bars.where(F.col("next_close").isNotNull())
     for c in feats:
         ready = ready.where(F.col(c).isNotNull())
     return ready.select(
@@ -106,11 +105,12 @@ def direction_features(mt: DataFrame, lags: int = 5) -> DataFrame:
 
 def train_direction_model(features: DataFrame, train_share: float = 0.8, lags: int = 5):
     """Fit on the earliest ``train_share`` of days; returns (model, held-out rows)."""
-    days = [r[0] for r in features.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    known = features.where(F.col("label").isNotNull())
+    days = [r[0] for r in known.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     if len(days) < 2:
         raise ValueError("need at least two days of features to train and test")
     cutoff = days[max(0, min(len(days) - 2, int(len(days) * train_share) - 1))]
-    train = features.where(F.col("snapshot_date") <= F.lit(cutoff))
+    train = known.where(F.col("snapshot_date") <= F.lit(cutoff))
     test = features.where(F.col("snapshot_date") > F.lit(cutoff))
     inputs = [f"ret_{k}" for k in range(lags)] + ["log_volume", "rank"]
     pipeline = Pipeline(
@@ -124,7 +124,8 @@ def train_direction_model(features: DataFrame, train_share: float = 0.8, lags: i
 
 
 def direction_predictions(mt: DataFrame) -> DataFrame:
-    """Held-out predictions: id, day, label, prediction and the probability of a higher close."""
+    """Predictions for days not trained on: id, day, label (NULL while the next close is unknown), prediction
+    and the probability of a higher close."""
     model, test = train_direction_model(direction_features(mt))
     scored = model.transform(test)
     return scored.select(

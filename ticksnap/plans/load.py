@@ -164,7 +164,7 @@ def run_insert_ignore_load(staged: DataFrame, target: str, type_map: TypeMap) ->
     nothing. Returns the rows appended.
     """
     spark = staged.sparkSession
-    rows = typed_staged(staged, type_map)
+    rows = typed_staged(staged, type_map).checkpoint(eager=True)  # read several times below
     accepted = rows.where(~F.col("rejected")).drop("rejected").withColumn(
         "snapshot_date", F.to_date("timestamp")
     )

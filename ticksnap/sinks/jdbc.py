@@ -11,7 +11,7 @@ defaults; a column the table lacks is an error naming it, raised before anything
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,12 @@ def table_columns(spark: SparkSession, url: str, table: str, properties: Mapping
     return probe.columns
 
 
+def publish_statement(table: str, staging: str, columns: Mapping[str, str], quote: Callable[[str], str]) -> str:
+    """The statement that moves all staged rows; ``columns`` maps staged names to the table's."""
+    into, staged = (", ".join(map(quote, names)) for names in (columns.values(), columns))
+    return f"INSERT INTO {table} ({into}) SELECT {staged} FROM {staging}"
+
+
 def append_jdbc(
     df: DataFrame,
     url: str,
@@ -64,16 +70,11 @@ def append_jdbc(
     if unknown:
         raise ValueError(f"columns not in table {table}: {', '.join(unknown)}")
     staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
-    (
-        df.coalesce(num_partitions)
-        .write.format("jdbc")
-        .options(url=url, dbtable=staging, batchsize=str(batchsize), **props)
-        .mode("errorifexists")
-        .save()
-    )
-    cols = ", ".join(target_cols[c.lower()] for c in df.columns)
-    staged_cols = ", ".join(df.columns)
+    quote = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    writer = df.coalesce(num_partitions).write.format("jdbc").mode("errorifexists")
     try:
-        _execute(spark, url, props, [f"INSERT INTO {table} ({cols}) SELECT {staged_cols} FROM {staging}"])
+        writer.options(url=url, dbtable=staging, batchsize=str(batchsize), **props).save()
+        columns = {c: target_cols[c.lower()] for c in df.columns}
+        _execute(spark, url, props, [publish_statement(table, staging, columns, quote)])
     finally:
-        _execute(spark, url, props, [f"DROP TABLE {staging}"])
+        _execute(spark, url, props, [f"DROP TABLE IF EXISTS {staging}"])

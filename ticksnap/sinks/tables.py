@@ -1,4 +1,4 @@
-"""Table sinks: create, append by name, skip conflicts, load all-or-nothing, rebuild.
+"""Table sinks: create, append by name, switch to rebuilt files.
 
 Tables are Parquet tables in the session catalog. Every append is one Spark write job; the
 file committer publishes a job's files only when all its tasks succeeded, so a failed job leaves
@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksnap.operators.keys import assign_serial, insert_ignore_rows
-
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -55,7 +53,8 @@ def ensure_table(
 def conform_to_table(df: DataFrame, table_schema: T.StructType, table: str = "target") -> DataFrame:
     """Reorder ``df`` to the table's columns by name; columns not sent become NULL.
 
-    A column of ``df`` the table lacks is an error naming it, raised before anything is written.
+    A column of ``df`` the table lacks is an error naming it, raised before anything is written. Types are
+    left as they are: Spark widens them on insert and refuses what could lose values, such as text for a number.
     """
     names = {f.name for f in table_schema.fields}
     unknown = [c for c in df.columns if c not in names]
@@ -64,7 +63,7 @@ def conform_to_table(df: DataFrame, table_schema: T.StructType, table: str = "ta
     sent = set(df.columns)
     return df.select(
         *[
-            (F.col(f"`{f.name}`") if f.name in sent else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.col(f"`{f.name}`") if f.name in sent else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in table_schema.fields
         ]
     )
@@ -92,45 +91,12 @@ def append_table(
     conform_to_table(df, target_schema, name).write.insertInto(name)
 
 
-def insert_ignore(
-    batch: DataFrame,
-    target: str,
-    keys: Sequence[str] | None = None,
-    order_by: Sequence[str] | None = None,
-    prune_on: str | None = None,
-) -> DataFrame:
-    """Append the rows of ``batch`` whose key is not stored yet nor earlier in the batch.
-
-    With no ``keys`` this is a plain append. Returns the rows it added (lazy, over a
-    checkpoint of the batch taken before the write, so it does not change when read later).
-    """
-    spark = batch.sparkSession
-    if not keys:
-        added = batch.checkpoint(eager=True)
-    else:
-        rows = insert_ignore_rows(batch, spark.table(target), keys, order_by or keys, prune_on)
-        added = rows.checkpoint(eager=True)
-    append_table(added, target)
-    return added
-
-
 def next_serial_start(spark: SparkSession, table: str, column: str = "index") -> int:
     """One more than the largest value of ``column`` in ``table`` (1 for an empty table)."""
     top = spark.table(table).agg(F.max(column)).first()[0]
     return 1 if top is None else int(top) + 1
 
 
-def append_with_serial(
-    rows: DataFrame, table: str, order: Sequence[str], column: str = "index", start: int | None = None
-) -> DataFrame:
-    """Number ``rows`` after the table's largest ``column`` value by ``order`` and append them."""
-    spark = rows.sparkSession
-    first = start if start is not None else next_serial_start(spark, table, column)
-    numbered = assign_serial(rows, order, name=column, start=first)
-    append_table(numbered, table)
-    return numbered
-
-
 def replace_table_location(spark: SparkSession, name: str, location: str) -> None:
     """Point the external table ``name`` at files already written to ``location``.
 
