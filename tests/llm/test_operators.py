@@ -209,6 +209,31 @@ def test_quality_counts(docs, texts, folder):
         assert not (got[i]["base_failed"] and got[i]["kept"])
 
 
+def _prose(seed: int, n: int) -> str:
+    """Made-up prose: common words in random order."""
+    common = (
+        "the of and a to in is was he for it with as his on be at by had not are but from or have an they which one you were her all"
+        " she there would their we him been has when who will more no if out so said what up its about into than them can only other new"
+        " some could time these two may then do first any my now such like our over man me even most made after also did many before"
+        " must through back years where much your way well down should because each just those people how too little state good very make"
+        " world still own see men work long get here between both life being under never day same another know while last might us great old"
+    ).split()
+    return " ".join(random.Random(seed).choices(common, k=n))
+
+
+def _kept(spark, folder, texts: dict[int, str]) -> dict[int, bool]:
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id bigint, text string, lang string")
+    return {i: r["kept"] for i, r in by_id(quality_rules.quality_rules(docs, (folder / "piece_bpe_32k.model").read_bytes())).items()}
+
+
+def test_a_rare_character_does_not_reject_a_document(spark, folder):
+    texts = {i: _prose(i, 60 + 5 * i) for i in range(60)}
+    rare = {100: f"{_prose(100, 55)} \U0001f1eb\U0001f1f7", 101: f"{_prose(101, 300)} \U0001fae0", 102: f"\u3251 {_prose(102, 900)}"}
+    foreign = {103: f"{_prose(103, 100)} {'\U0001fae0\u3251 ' * 40}{' '.join(map(chr, range(0x13000, 0x13060)))}"}
+    kept = _kept(spark, folder, texts | rare | foreign)
+    assert [kept[i] for i in (100, 101, 102, 103)] == [True, True, True, False]
+
+
 def test_contamination_equals_sliding_windows(spark, docs, texts):
     items = [("b", " ".join(words_of(texts[11])[28:60])), ("a", "Apache  LICENSE!"), ("c", None), ("d", "..."), ("a", "two spaces and tabs")]
     got = by_id(decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string")))

@@ -26,6 +26,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Bands reach this many interquartile ranges beyond the quartiles.
 BAND_WIDTH = 3.0
+#: Byte tokens that any document may hold beyond its band: a single flag takes eight.
+SPARE_BYTES = 8
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -117,10 +119,11 @@ def text_measures(docs: DataFrame, model_proto: bytes, *, id_col: str, text_col:
     return measured.withColumn("token_chars", F.try_divide("word_chars", "n_tokens"))
 
 
-def _band(measure: str, floor: float) -> Column:
-    """Lower quartile, upper quartile and their distance, at least ``floor`` times the upper one."""
+def _band(measure: str, floor: float, least: float = 0.0) -> Column:
+    """Lower quartile, upper quartile and their distance, at least ``floor`` times the upper one and ``least``."""
     low, high = (F.percentile_approx(measure, q, 1000) for q in (0.25, 0.75))
-    return F.struct(low.alias("low"), high.alias("high"), F.greatest(high - low, floor * high).alias("range")).alias(f"{measure}_band")
+    distance = F.greatest(high - low, floor * high, F.lit(least))
+    return F.struct(low.alias("low"), high.alias("high"), distance.alias("range")).alias(f"{measure}_band")
 
 
 def quality_rules(
@@ -131,7 +134,7 @@ def quality_rules(
     Columns: ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` (too few words, or too many inside repeated 3-word windows), ``kept``, then the three
     tokenizer measures. Bands widen for documents shorter than the language's median, whose measures
-    vary more. A null text counts as empty and fails; documents without a language share one band;
+    vary more; a few characters outside the vocabulary never reject a document. A null text counts as empty and fails; documents without a language share one band;
     repeated rows are judged alike; other columns of ``docs`` are not read.
     """
     work_root(docs.sparkSession)
@@ -144,14 +147,14 @@ def quality_rules(
         .agg(
             _band("token_chars", 0.02),
             _band("entropy", 0.02),
-            _band("byte_share", 1.0),
+            _band("byte_share", 1.0, 0.03),
             F.percentile_approx("n_tokens", 0.5, 1000).alias("usual_tokens"),
         )
     )
     width = BAND_WIDTH * F.greatest(F.lit(1.0), F.sqrt(F.try_divide("usual_tokens", "n_tokens")))
-    above = lambda m: F.col(m) > F.col(f"{m}_band.high") + width * F.col(f"{m}_band.range")
+    above = lambda m, spare=0: F.col(m) - spare > F.col(f"{m}_band.high") + width * F.col(f"{m}_band.range")
     below = lambda m: F.col(m) < F.col(f"{m}_band.low") - width * F.col(f"{m}_band.range")
-    unfit = above("token_chars") | below("token_chars") | below("entropy") | above("byte_share")
+    unfit = above("token_chars") | below("token_chars") | below("entropy") | above("byte_share", F.try_divide(F.lit(SPARE_BYTES), "n_tokens"))
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         F.col("id").alias(id_col),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
