@@ -234,6 +234,18 @@ def test_a_rare_character_does_not_reject_a_document(spark, folder):
     assert [kept[i] for i in (100, 101, 102, 103)] == [True, True, True, False]
 
 
+def test_copies_do_not_set_the_bands_of_other_documents(spark, folder):
+    texts = {i: _prose(i, 80 + 20 * i) for i in range(60)}
+    alone = _kept(spark, folder, texts)
+    long_words = " ".join(f"{a} {b}" for a, b in zip(_prose(70, 150).split(), ["information", "government", "development"] * 50))
+    copies = {1000 + i: long_words for i in range(300)}
+    near = {2000 + i: " ".join([*long_words.split()[: i % 290], f"x{i}", *long_words.split()[i % 290 :]]) for i in range(300)}
+    assert all(alone.values())
+    for more in (copies, near):
+        kept = _kept(spark, folder, texts | more)
+        assert {i: kept[i] for i in texts} == alone
+
+
 def test_contamination_equals_sliding_windows(spark, docs, texts):
     items = [("b", " ".join(words_of(texts[11])[28:60])), ("a", "Apache  LICENSE!"), ("c", None), ("d", "..."), ("a", "two spaces and tabs")]
     got = by_id(decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string")))

@@ -4,6 +4,7 @@ Clean prose of one language is cut by a given vocabulary into tokens of very ste
 residue, spam and the wrong language are not. Three measures state the fit: characters per token,
 the share of byte-fallback tokens, and the entropy of the document's tokens. The accepted band of each
 is set per language from the quartiles over all documents, so it needs no tuning for a new corpus.
+Copies and near copies count once there: a text with many of them must not set the band for all others.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ticksnap.llm.batches import SPACED, Words, raw_bytes, split_words, sum_by_text, text_batches
@@ -67,6 +69,24 @@ def repeated_words(words: Words) -> np.ndarray:
     return sum_by_text(covered, words.starts)
 
 
+def least_windows(words: Words) -> np.ndarray:
+    """The smallest hash of each text's 3-word windows: the same for copies, and for most near copies."""
+    least = np.zeros(len(words.starts) - 1, np.uint64)
+    if len(words.codes) < 3:
+        return least.view(np.int64)
+    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[words.codes]
+    windows, texts = np.full(len(hashes), np.iinfo(np.uint64).max), words.texts_of_words()
+    mixed = hashes[:-2]
+    for part in (hashes[1:-1], hashes[2:]):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + part
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    windows[:-2] = np.where(texts[:-2] == texts[2:], mixed ^ (mixed >> np.uint64(32)), windows[:-2])
+    filled = words.counts > 0
+    least[filled] = np.minimum.reduceat(windows, words.starts[:-1][filled])
+    return least.view(np.int64)
+
+
 def repeated_lines(texts: pa.Array) -> np.ndarray:
     """Lines of each text that hold a word and equal an earlier line of it."""
     lists = pc.split_pattern(texts, pattern="\n")
@@ -99,7 +119,7 @@ def text_measures(docs: DataFrame, model_proto: bytes, *, id_col: str, text_col:
     """The counts and tokenizer measures that the rules judge, one row per document."""
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model_proto)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "least_window"]
 
     def measure(batches):
         for keys, texts in text_batches(batches):
@@ -108,7 +128,7 @@ def text_measures(docs: DataFrame, model_proto: bytes, *, id_col: str, text_col:
             words = split_words(texts, SPACED)
             chars = np.asarray(pc.utf8_length(texts)) - sum_by_text(_SPACES[octets], offsets)
             tokens, byte_share, entropy = token_fit(words, shared.value)
-            counts = [words.counts, chars, sum_by_text(_SYMBOLS[octets], offsets), repeated_lines(texts), repeated_words(words), tokens]
+            counts = [words.counts, chars, sum_by_text(_SYMBOLS[octets], offsets), repeated_lines(texts), repeated_words(words), tokens, least_windows(words)]
             columns = [*keys.flatten(), *(pa.array(x, pa.int64()) for x in counts), pa.array(byte_share), pa.array(entropy)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "lang", *names, "byte_share", "entropy"])
 
@@ -141,12 +161,13 @@ def quality_rules(
     measured = text_measures(docs, model_proto, id_col=id_col, text_col=text_col, lang_col=lang_col).checkpoint()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
+    alike = measured.where("NOT base_failed").groupBy("lang", "least_window")
     bands = (
-        measured.where("NOT base_failed")
+        alike.agg(*[F.min(m).alias(m) for m in ("token_chars", "entropy", "byte_share", "n_tokens")])
         .groupBy(F.col("lang").alias("band_lang"))
         .agg(
-            _band("token_chars", 0.02),
-            _band("entropy", 0.02),
+            _band("token_chars", 0.025),
+            _band("entropy", 0.14),
             _band("byte_share", 1.0, 0.03),
             F.percentile_approx("n_tokens", 0.5, 1000).alias("usual_tokens"),
         )
