@@ -13,6 +13,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -28,6 +29,7 @@ from ticksnap.llm import (
     token_counts,
     token_files,
 )
+from ticksnap.llm.batches import SPACED, split_words
 from ticksnap.session import new_run_dir
 
 # Columns whose names the operators use themselves must not get in the way.
@@ -246,6 +248,13 @@ def test_copies_do_not_set_the_bands_of_other_documents(spark, folder):
         assert {i: kept[i] for i in texts} == alone
 
 
+def test_entropy_does_not_fall_with_length(folder):
+    proto = (folder / "piece_bpe_32k.model").read_bytes()
+    texts = pa.array([_prose(1, 400), _prose(2, 200_000), " ".join(random.Random(3).choices(_prose(3, 12).split(), k=400))], pa.large_string())
+    usual, long, poor = quality_rules.token_fit(split_words(texts, SPACED), proto)[2]
+    assert abs(long - usual) < 0.02 < usual - poor
+
+
 def test_contamination_equals_sliding_windows(spark, docs, texts):
     items = [("b", " ".join(words_of(texts[11])[28:60])), ("a", "Apache  LICENSE!"), ("c", None), ("d", "..."), ("a", "two spaces and tabs")]
     got = by_id(decontamination.contamination(docs, spark.createDataFrame(items, "item_id string, text string")))

@@ -2,7 +2,7 @@
 
 Clean prose of one language is cut by a given vocabulary into tokens of very steady length; markup
 residue, spam and the wrong language are not. Three measures state the fit: characters per token,
-the share of byte-fallback tokens, and the entropy of the document's tokens. The accepted band of each
+the share of byte-fallback tokens, and the entropy of the document's tokens in short stretches. The accepted band of each
 is set per language from the quartiles over all documents, so it needs no tuning for a new corpus.
 Copies and near copies count once there: a text with many of them must not set the band for all others.
 """
@@ -28,6 +28,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Bands reach this many interquartile ranges beyond the quartiles.
 BAND_WIDTH = 3.0
+#: Tokens of the stretches whose entropy is averaged (up to twice as many): over a whole document
+#: entropy stops growing once the usual words are used up, and long documents would seem poor.
+STRETCH_TOKENS = 100
 #: Byte tokens that any document may hold beyond its band: a single flag takes eight.
 SPARE_BYTES = 8
 
@@ -101,17 +104,22 @@ def repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def token_fit(words: Words, proto: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of each text's words, the share of byte tokens, and token entropy over its maximum."""
+    """Tokens of each text's words, the share of byte tokens, and the mean token entropy of its stretches over their maximum."""
     cache, is_byte = _model(proto)
     ids, lengths = gathered(cache(words.vocabulary.to_numpy(zero_copy_only=False).tolist()), words.codes)
     starts = np.concatenate([[0], np.cumsum(lengths)])[words.starts]
     counts = np.diff(starts)
     n = np.maximum(counts, 1)
     texts = np.repeat(np.arange(len(counts)), counts)
-    pairs = pc.value_counts(pa.array(texts * len(is_byte) + ids))
+    parts = np.maximum(counts // STRETCH_TOKENS, 1)
+    first = np.concatenate([[0], np.cumsum(parts)])
+    stretches = first[texts] + (np.arange(len(texts)) - starts[texts]) * parts[texts] // counts[texts]
+    sizes = np.bincount(stretches, minlength=first[-1])
+    pairs = pc.value_counts(pa.array(stretches * len(is_byte) + ids))
     owner = np.asarray(pairs.field(0)) // len(is_byte)
-    share = np.asarray(pairs.field(1)) / n[owner]
-    entropy = np.bincount(owner, -share * np.log2(share), len(counts)) / np.log2(np.maximum(n, 2))
+    share = np.asarray(pairs.field(1)) / sizes[owner]
+    each = np.bincount(owner, -share * np.log2(share), first[-1]) / np.log2(np.maximum(sizes, 2))
+    entropy = sum_by_text(each * sizes, first) / n
     return counts, sum_by_text(is_byte[ids], starts) / n, entropy
 
 
@@ -167,7 +175,7 @@ def quality_rules(
         .groupBy(F.col("lang").alias("band_lang"))
         .agg(
             _band("token_chars", 0.025),
-            _band("entropy", 0.14),
+            _band("entropy", 0.05),
             _band("byte_share", 1.0, 0.03),
             F.percentile_approx("n_tokens", 0.5, 1000).alias("usual_tokens"),
         )
