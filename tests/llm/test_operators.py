@@ -78,8 +78,8 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-def test_repeated_text_equals_counting_all_windows(docs, texts):
-    got, size = by_id(repeated_text.remove_repeats(docs, size=40, gram=8)), 40
+def _assert_windows_are_cut(docs, texts, size=40):
+    got = by_id(repeated_text.remove_repeats(docs, size=size, gram=8))
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(x[i : i + size] for x in data.values() for i in range(len(x) - size + 1))
     for i, x in data.items():
@@ -92,6 +92,27 @@ def test_repeated_text_equals_counting_all_windows(docs, texts):
         assert tuple(got[i][1:5]) == want
 
 
+def test_repeated_text_equals_counting_all_windows(docs, texts):
+    _assert_windows_are_cut(docs, texts)
+
+
+def test_a_header_with_many_continuations_is_read_in_bounded_parts(spark, texts, monkeypatch):
+    rng = random.Random(8)
+    header, some = "".join(rng.choices("abcdefgh ", k=90)), ["".join(rng.choices("abcdefgh ", k=30)) for _ in range(9)]
+    many = {100 + i: f"{header}{some[i % 9][: i % 12]}{''.join(rng.choices('stuvwxyz ', k=60))}" for i in range(120)}
+    counted, count = [], repeated_text.counted_spans
+
+    def noted(marked, **sizes):
+        counted.append(marked.count())
+        return count(marked, **sizes)
+
+    monkeypatch.setattr(repeated_text, "counted_spans", noted)
+    monkeypatch.setattr(repeated_text, "PART_SIZE", 20)
+    rows = spark.createDataFrame(list((texts | many).items()), "doc_id bigint, text string")
+    _assert_windows_are_cut(rows, texts | many)
+    assert counted and counted[0] > repeated_text.PART_SIZE
+
+
 def test_interval_scan_finds_partners_beyond_neighbours():
     # "b" shares most to the left with the last member, though another one sorts between them
     after, before = [b"aaaa", b"aaab", b"aabb"], [b"xyz", b"q", b"xyw"]

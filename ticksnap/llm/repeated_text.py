@@ -7,7 +7,8 @@ with the same gram. Anchors whose whole surroundings are equal are settled by co
 takes care of passages with very many copies. The other surroundings are sorted into suffix arrays,
 one for each gram. A scan over the common prefixes of neighbours builds the tree of prefix intervals;
 where the members of an interval differ to the left, the text they share in both directions is a
-maximal repeat, and every member gets its span.
+maximal repeat, and every member gets its span. A gram with too many surroundings for one array, such as
+the end of a common header, has each window around it counted instead, which takes tasks of any number.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticksnap.llm.batches import raw_bytes, text_batches
-from ticksnap.llm.cells import dealt_in_cells, whole_runs
+from ticksnap.llm.cells import whole_runs
 from ticksnap.session import new_run_dir, ship_library, work_root
 from ticksnap.sources.tables import read_table
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 32
-#: Surroundings of one gram that one task sorts; more are compared in pairs of parts.
+#: Surroundings of one gram that one task sorts; of more, the windows are counted.
 PART_SIZE = 20_000
 _BLOCK = 1 << 20
 
@@ -118,6 +119,34 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def counted_spans(marked: DataFrame, *, size: int, gram: int) -> DataFrame:
+    """``(doc, start, end)`` of what repeated windows cover around each mark, found by counting windows.
+
+    ``marked`` has ``doc``, its ``text`` and ``marks``, the places of grams of ``gram`` bytes. A window counts once for each
+    place that its gram has in it, so two marks inside one window do not make it a repeat.
+    """
+    reach = size - gram
+
+    def windows(batches):
+        for batch in batches:
+            docs_, texts, marks = (c.to_pylist() for c in batch.columns)
+            places = [(doc, text, at) for doc, text, own in zip(docs_, map(str.encode, texts), marks, strict=True) for at in own]
+            for i in range(0, len(places), 1000):
+                rows = [
+                    (doc, at, x, xxhash.xxh3_64_intdigest(text[x : x + size], at - x))
+                    for doc, text, at in places[i : i + 1000]
+                    for x in range(max(0, at - reach), min(at, len(text) - size) + 1)
+                ]
+                columns = [*zip(*rows, strict=True)]
+                hashes = np.array(columns.pop(), np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in columns), pa.array(hashes)], ["doc", "at", "start", "window"])
+
+    found = _stored(marked.select("doc", "text", "marks").mapInArrow(windows, "doc bigint, at bigint, start bigint, window bigint"))
+    again = _stored(found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"))
+    covered = found.join(again, "window").groupBy("doc", "at").agg(F.min("start").alias("start"), (F.max("start") + size).alias("end"))
+    return covered.select("doc", "start", "end")
+
+
 def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> DataFrame:
     """``(doc, start, end)`` byte spans that cover all repeated strings of ``size`` bytes of each document.
 
@@ -146,8 +175,8 @@ def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> D
     copies = shared.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
     copied = copies.select("doc", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), (F.col("at") + size).alias("end"))
 
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    open_ones = kinds.join(mixed, "gram").select("gram", "one.doc", "one.at")
+    mixed = kinds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    open_ones = kinds.join(mixed.where(F.col("n") <= PART_SIZE).select("gram"), "gram").select("gram", "one.doc", "one.at")
     wanted = open_ones.groupBy("doc").agg(F.collect_list(F.struct("at", "gram")).alias("marks"))
 
     def surroundings(batches):
@@ -162,11 +191,10 @@ def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> D
     # All columns go along, so that Spark moves the texts once for this join and the caller's.
     whole = docs.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", text_col, "marks", *[c for c in docs.columns if c not in ("doc", text_col)])
     around = whole.mapInArrow(surroundings, "doc bigint, at bigint, gram bigint, before binary, after binary")
-    keys = ["gram", "i", "j"]
-    cells = dealt_in_cells(around, "gram", "before", PART_SIZE).repartition(*keys).sortWithinPartitions(*keys, "after")
+    arrays = around.repartition("gram").sortWithinPartitions("gram", "after")
 
     def scan(batches):
-        for table, runs in whole_runs(batches, keys):
+        for table, runs in whole_runs(batches, ["gram"]):
             docs_, ats = (table.column(c).to_numpy() for c in ("doc", "at"))
             before, after = (table.column(c).to_pylist() for c in ("before", "after"))
             found = [(a + i, x, y) for a, b in zip(runs[:-1], runs[1:], strict=True) for i, x, y in repeat_spans(before[a:b], after[a:b], size)]
@@ -174,7 +202,12 @@ def repeated_spans(docs: DataFrame, *, size: int, gram: int, text_col: str) -> D
             columns = [docs_[rows], ats[rows] - left, ats[rows] + right]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "start", "end"])
 
-    return copied.union(cells.mapInArrow(scan, "doc bigint, start bigint, end bigint"))
+    spans = copied.union(arrays.mapInArrow(scan, "doc bigint, start bigint, end bigint"))
+    frequent = mixed.where(F.col("n") > PART_SIZE).select("gram").checkpoint()
+    if frequent.isEmpty():
+        return spans
+    marks = kinds.join(frequent, "gram").groupBy("one.doc").agg(F.collect_list("one.at").alias("marks"))
+    return spans.union(counted_spans(texts.join(marks, "doc").dropDuplicates(["doc"]), size=size, gram=gram))
 
 
 def remove_repeats(
