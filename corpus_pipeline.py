@@ -2,6 +2,7 @@
 
 Quality rules drop unfit documents, repeated runs of lines are cut, one document of each group of
 near-duplicates stays, documents that hold benchmark passages go, and what is left becomes piece ids.
+Ids may be missing or repeated: each row is judged by its own id and content.
 """
 
 from __future__ import annotations
@@ -24,10 +25,21 @@ def _piece_model() -> bytes:
     return (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, never null: its id (missing ones sort last) and a digest of all columns.
+
+    Only rows that are equal in every column share a key.
+    """
+    content = F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))])
+    missing = F.col("doc_id").isNull()
+    return docs.withColumn("row_key", F.struct(missing.alias("missing"), F.col("doc_id").alias("id"), content.alias("content")))
+
+
 def fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    kept = quality_rules(docs, _piece_model()).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = _keyed(docs)
+    kept = quality_rules(rows, _piece_model(), id_col="row_key").where("kept").select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def documents_without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +49,17 @@ def documents_without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_di
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row, with the smallest id, of each group of near-duplicates; rows loaded twice are such a group."""
+    rows = _keyed(docs)
+    first = simhash_groups(rows, id_col="row_key").where("row_key = component_id").select("row_key")
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    leaked = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti")
+    rows = _keyed(docs)
+    leaked = contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col="row_key").where("contaminated").select("row_key")
+    return rows.join(leaked, "row_key", "left_anti").select(docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

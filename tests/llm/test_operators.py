@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from ticksnap.llm import (
     decontamination,
     importance,
@@ -315,6 +316,19 @@ def test_repeated_lines_equal_block_by_block_search(docs, texts):
     assert {i: r["text"] for i, r in by_id(result).items()} == want
 
 
+def test_pipeline_with_repeated_rows_and_missing_ids(spark, tmp_path):
+    prose = {i: _prose(i, 200 + i) for i in range(12)}
+    leaked = _prose(50, 30)
+    rows = [(i, t, "en", "web", len(t)) for i, t in prose.items()]
+    rows += [rows[3]] * 2 + [(None, _prose(i, 220), "en", "web", 0) for i in (20, 21)]
+    rows += [(None, f"{_prose(22, 150)} {leaked}", "en", "web", 0), (None, "too short", "en", "web", 0), (5, _prose(23, 230), "en", "web", 0)]
+    columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("a", leaked)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    ids = [r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert Counter(ids) == Counter([*prose, 5, None, None])
+
+
 def test_empty_tables(spark, docs, folder):
     none, proto = docs.limit(0), (folder / "piece_bpe_32k.model").read_bytes()
     spec = (folder / "byte_bpe_50k.json").read_text()
