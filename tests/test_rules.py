@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ticksnap.functions.envelope import envelope_kind, parse_body
+from ticksnap.functions.envelope import body_items, envelope_kind, whole_body
 from ticksnap.functions.parse import lenient_double, lenient_int, parse_stamp, stamp_text, strict_double, strict_int
 from ticksnap.functions.urls import had_literal_key, redact_api_key
 from ticksnap.functions.values import nan_to_null
@@ -85,7 +85,8 @@ def test_stamp_text_roundtrip_keeps_microseconds(spark):
 )
 def test_envelope_kinds(spark, body, kind):
     df = spark.createDataFrame([(body,)], "body string")
-    got = df.select(envelope_kind(F.col("body"), parse_body(F.col("body")))).first()[0]
+    whole = whole_body(F.col("body"), body_items(F.col("body")))
+    got = df.select(envelope_kind(F.col("body"), whole)).first()[0]
     assert got == kind
 
 
@@ -276,11 +277,12 @@ def test_lowercase_and_drop_prefix_on_columns(spark):
 def test_rank_holes_finds_missing_ranks(spark):
     from ticksnap.plans.market import rank_holes
 
-    t1, t2 = dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 2)
-    rows = [(i, t1, f"a{r}", r) for i, r in enumerate([1, 2, 4, 6])] + [(9, t2, "a1", 1), (9, t2, "a1", 1)]
+    days = [dt.datetime(2025, 8, n) for n in range(1, 7)]
+    ranks = [[1, 2, 4, 6], [1, 1], [0, 0], [2, 2_000_000_000], [5], [7]]  # the last two hold one asset
+    rows = [(i, day, f"a{k}" if day < days[4] else day.strftime("s%d"), r) for day, own in zip(days, ranks) for i, (k, r) in enumerate(enumerate(own))]
     mt = spark.createDataFrame(rows, "index long, timestamp timestamp_ntz, id string, rank int")
-    got = sorted(tuple(r) for r in rank_holes(mt, size=1).collect())
-    assert got == [(t1, 6, 3), (t1, 6, 5)]
+    got = sorted(tuple(r) for r in rank_holes(mt, spark.createDataFrame([("s06",)], "id string")).collect())
+    assert got == [(days[0], 6, 3, 3), (days[0], 6, 5, 5), (days[3], 2_000_000_000, 1, 1), (days[3], 2_000_000_000, 3, 1_999_999_999), (days[4], 5, 1, 4)]
 
 
 def test_general_query_over_base_sql_text(spark):
@@ -349,3 +351,43 @@ def test_replay_loads_each_response_once(spark):
     # a run that failed before the rows reached the stored table is completed by the next one
     again = run_quarantine_replay(spark.createDataFrame(deliveries, schema), landed, f"{ns}.other", f"{ns}.replayed")
     assert again.count() == 1 and spark.table(f"{ns}.other").count() == 1
+
+
+def test_numbers_keep_their_text_and_repeated_keys_parse(spark):
+    from ticksnap.operators.decode import accepted_envelopes, decode_envelopes, explode_envelopes
+    from ticksnap.functions.envelope import record_map, variant_text
+
+    # Bodies made up for the test.
+    record = r'{"id": 1.50, "a": 1e3, "b": -0.0, "c": 2.0, "d": 12345678901234567890123456789012345678901, "e": "say \"1.5\", 2.5", "f": [7, null, true], "g": 7}'
+    bodies = [(1, '{"data": [' + record + '], "timestamp": 1700000000000}'), (2, '{"data": 1, "data": [{"id": "x", "id": 2.50}]}'),
+              (3, '{"data": [{"id": 1.}]}'), (4, '{"data": [{"id": 01.5}]}'), (5, '{"data": [{"id": 1.5}]} 2.5')]
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    decoded = decode_envelopes(spark.createDataFrame(bodies, "request_id int, body string"))
+    assert spark.conf.get(key) == before
+    assert [r["kind"] for r in decoded.orderBy("request_id").collect()] == ["ok", "ok", "not_json", "not_json", "not_json"]
+    texts = F.transform_values(record_map(F.col("rec")), lambda _, v: variant_text(v))
+    got = {r["request_id"]: r["m"] for r in explode_envelopes(decoded, ["request_id"]).select("request_id", texts.alias("m")).collect()}
+    assert got[1] == {"id": "1.50", "a": "1e3", "b": "-0.0", "c": "2.0", "d": "12345678901234567890123456789012345678901",
+                      "e": 'say "1.5", 2.5', "f": got[1]["f"], "g": "7"}
+    assert got[2] == {"id": "2.50"}
+
+    ranked = RECORD.replace('" 7 "', "1e3")
+    assert ranked != RECORD
+    landed = _landed(spark, [(1, '{"data": [' + ranked + "]}")])
+    assert accepted_envelopes(landed, ["request_id", "fetched_at"]).count() == 0  # 1e3 is no whole number's text
+
+
+def test_switching_a_table_is_one_change_and_finds_partitions(spark, tmp_path):
+    from ticksnap.sinks.tables import replace_table_location
+
+    name, flat, dated = f"s_{uuid.uuid4().hex[:8]}", str(tmp_path / "flat"), str(tmp_path / "dated")
+    rows = spark.createDataFrame([(1, dt.date(2025, 8, 1)), (2, dt.date(2025, 8, 2))], "x int, day date")
+    rows.write.parquet(flat)
+    replace_table_location(spark, name, flat)
+    rows.withColumn("x", F.col("x") + 10).write.partitionBy("day").parquet(dated)
+    replace_table_location(spark, name, dated)
+    append_table(rows.where("x = 1"), name)
+    read = spark.table(name)
+    assert sorted(map(tuple, read.collect())) == [(1, dt.date(2025, 8, 1)), (11, dt.date(2025, 8, 1)), (12, dt.date(2025, 8, 2))]
+    assert "PartitionFilters: [isnotnull(day" in read.where("day = date'2025-08-01'")._jdf.queryExecution().toString()

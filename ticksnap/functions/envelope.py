@@ -1,6 +1,6 @@
 """Expressions that decode API response envelopes ``{"data": [record, ...], ...}``.
 
-Bodies are parsed once into Spark's VARIANT type with ``try_parse_json``. Unlike ``from_json``,
+Bodies are parsed into Spark's VARIANT type with ``try_parse_json``, once unless they hold numbers like 1.50. Unlike ``from_json``,
 VARIANT keeps a JSON null, a missing key, a non-list ``data`` and malformed text apart, so an API
 error never passes for an empty snapshot.
 """
@@ -28,16 +28,29 @@ BAD_KINDS = (KIND_MISSING, KIND_NOT_JSON, KIND_NO_DATA, KIND_ERROR, KIND_NULL_DA
 
 _END = "end of body"
 
+#: Numbers that VARIANT would write in another way: fractions, exponents, very long ones and minus zero.
+_REWRITTEN = r"[:,\[]\s*+(?:-?+[0-9]++[.eE]|-?+[0-9]{18}|-0)"
+#: A number, and whatever comes between it and the one before: white space, signs, words and whole strings.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
-def parse_body(body: Column) -> Column:
-    """The body as VARIANT, NULL when it is not one valid JSON value.
 
-    The parser stops after the first value it reads and ignores what follows. The body is therefore
-    parsed as the first of two list items: text after it, or a second body, breaks the list.
+def body_items(body: Column) -> Column:
+    """The body as the first of two items of a list, as VARIANT; NULL when it is no JSON.
+
+    The parser stops after the first value that it reads and ignores what follows. Text after the body, or
+    a second body, breaks the list.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+
+
+def whole_body(body: Column, items: Column) -> Column:
+    """The body as VARIANT, NULL when it is not one valid JSON value; ``items`` is ``body_items(body)``.
+
+    Numbers keep their text: where VARIANT would change it, they are read as strings.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
     whole = F.try_variant_get(items, "$[1]", "string") == F.lit(_END)
-    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
+    quoted = F.try_parse_json(F.regexp_replace(body, _NUMBER, '$1"$2"'))
+    return F.when(whole & body.rlike(_REWRITTEN), quoted).when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def _member(v: Column, key: str) -> Column:
@@ -50,7 +63,7 @@ def data_list(v: Column) -> Column:
 
 
 def envelope_kind(body: Column, v: Column) -> Column:
-    """Classify a body; ``v`` is ``parse_body(body)``."""
+    """Classify a body; ``v`` is ``whole_body(body, body_items(body))``."""
     data = _member(v, "data")
     err = _member(v, "error")
     arr = data.try_cast("array<variant>")

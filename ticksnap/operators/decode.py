@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from ticksnap.functions.envelope import (
     KIND_OK,
+    body_items,
     data_list,
     envelope_kind,
     lowercase_map,
-    parse_body,
     record_count,
     record_map,
     unknown_keys,
     variant_text,
+    whole_body,
 )
 from ticksnap.functions.parse import lenient_value, strict_value
 from ticksnap.schema import DEFAULT_TYPE_MAP, TOKENS_KEY, TypeMap
+from ticksnap.session import session_setting
 
 _V = "_envelope"
 
@@ -30,10 +32,15 @@ _V = "_envelope"
 def decode_envelopes(landed: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed envelope, its ``kind`` and ``n_records`` to each landed row.
 
-    The parsed VARIANT column ``_envelope`` is kept for :func:`explode_envelopes`.
+    The parsed VARIANT column ``_envelope`` is kept for :func:`explode_envelopes`. Of a key that an object
+    repeats the last value counts.
     """
+    # Spark settles how to treat repeated keys when the column is made.
+    with session_setting(landed.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = landed.withColumn("_items", body_items(F.col(body)))
+        parsed = parsed.withColumn(_V, whole_body(F.col(body), F.col("_items"))).drop("_items")
     return (
-        landed.withColumn(_V, parse_body(F.col(body)))
+        parsed
         .withColumn("kind", envelope_kind(F.col(body), F.col(_V)))
         .withColumn("n_records", record_count(F.col("kind"), F.col(_V)).cast("int"))
     )

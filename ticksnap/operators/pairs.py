@@ -3,8 +3,8 @@
 Each series id is hashed into one of B blocks of at most ``block_size`` ids. Every block pair
 (i <= j) becomes one group holding the observations of its two blocks, so a group holds at most
 ``2 * block_size`` series and the quadratic pairing work is spread evenly over B*(B+1)/2 tasks.
-Within a group, masked NumPy arrays compute, for every id pair, the common observation count and
-the Pearson correlation over the common keys in two passes (means first, then centered sums).
+Within a group, products of (keys x series) matrices give the common observation count and the
+Pearson correlation over the common keys of all id pairs at once.
 """
 
 from __future__ import annotations
@@ -26,35 +26,50 @@ def _matrix(rows: pd.DataFrame, keys: list) -> tuple[list[str], np.ndarray]:
     return list(wide.columns), wide.to_numpy(dtype="float64")
 
 
-def _pair_rows(ids_a, xa, ids_b, xb, diagonal: bool, min_common: int) -> list[tuple]:
-    va, vb = ~np.isnan(xa), ~np.isnan(xb)
-    valid = va[:, :, None] & vb[:, None, :]
-    n = valid.sum(axis=0)
-    xa3 = np.where(valid, xa[:, :, None], 0.0)
-    xb3 = np.where(valid, xb[:, None, :], 0.0)
+#: Below this share of the squares, what is left of a variance may be rounding.
+_DOUBTFUL = 1e-9
+
+
+def _pair_rows(ids_a, xa, ids_b, xb, diagonal: bool, min_common: int) -> pd.DataFrame:
+    """All pairs of two blocks from products of their (keys x series) matrices."""
+
+    def parts(x):
+        present = ~np.isnan(x)
+        shift = np.nan_to_num(np.nanmean(np.where(present.any(axis=0), x, 0.0), axis=0))
+        centred = np.where(present, x - shift, 0.0)
+        return present.astype(float), centred, centred**2
+
+    (va, ca, qa), (vb, cb, qb) = parts(xa), parts(xb)
+    n = va.T @ vb
+    sa, sb = ca.T @ vb, va.T @ cb
+    squares_a, squares_b = n * (qa.T @ vb), n * (va.T @ qb)
+    spread_a, spread_b = squares_a - sa**2, squares_b - sb**2
     with np.errstate(invalid="ignore", divide="ignore"):
-        ma = xa3.sum(axis=0) / n
-        mb = xb3.sum(axis=0) / n
-        da = np.where(valid, xa[:, :, None] - ma, 0.0)
-        db = np.where(valid, xb[:, None, :] - mb, 0.0)
-        sab = (da * db).sum(axis=0)
-        saa = (da * da).sum(axis=0)
-        sbb = (db * db).sum(axis=0)
-        corr = sab / np.sqrt(saa * sbb)
-    lo_a = np.where(valid, xa[:, :, None], np.inf).min(axis=0)
-    hi_a = np.where(valid, xa[:, :, None], -np.inf).max(axis=0)
-    lo_b = np.where(valid, xb[:, None, :], np.inf).min(axis=0)
-    hi_b = np.where(valid, xb[:, None, :], -np.inf).max(axis=0)
-    constant = (lo_a == hi_a) | (lo_b == hi_b)
-    out = []
-    for i, j in zip(*np.nonzero(n >= min_common)):
-        a, b = ids_a[i], ids_b[j]
-        if a == b or (diagonal and not a < b):
-            continue
-        c = None if constant[i, j] or not math.isfinite(corr[i, j]) else float(corr[i, j])
-        first, second = (a, b) if a < b else (b, a)
-        out.append((first, second, int(n[i, j]), c))
-    return out
+        corr = (n * (ca.T @ cb) - sa * sb) / np.sqrt(spread_a * spread_b)
+    wanted = n >= min_common
+    if diagonal:
+        wanted = np.triu(wanted, 1)
+    i, j = np.nonzero(wanted)
+    found = corr[i, j]
+    doubtful = (spread_a <= _DOUBTFUL * squares_a) | (spread_b <= _DOUBTFUL * squares_b)
+    for k in np.flatnonzero(doubtful[i, j]):
+        found[k] = _exact_correlation(xa[:, i[k]], xb[:, j[k]])
+    names_a, names_b = np.array(ids_a, object)[i], np.array(ids_b, object)[j]
+    swap = names_a > names_b
+    names_a[swap], names_b[swap] = names_b[swap], names_a[swap]
+    values = pd.array(np.where(np.isfinite(found), found, 0.0), "Float64")
+    values[~np.isfinite(found)] = pd.NA
+    return pd.DataFrame({"id_a": names_a, "id_b": names_b, "n_common": n[i, j].astype(np.int64), "corr": values})
+
+
+def _exact_correlation(a: np.ndarray, b: np.ndarray) -> float:
+    """The correlation of two series over their common keys; NaN when either is constant there."""
+    common = ~np.isnan(a) & ~np.isnan(b)
+    a, b = a[common], b[common]
+    if a.min() == a.max() or b.min() == b.max():
+        return np.nan
+    a, b = a - a.mean(), b - b.mean()
+    return float(a @ b / np.sqrt((a @ a) * (b @ b)))
 
 
 def _block_pairs(min_common: int):
@@ -66,11 +81,9 @@ def _block_pairs(min_common: int):
             return pd.DataFrame([], columns=["id_a", "id_b", "n_common", "corr"])
         ids_a, xa = _matrix(side_a, keys)
         if bi == bj:
-            rows = _pair_rows(ids_a, xa, ids_a, xa, True, min_common)
-        else:
-            ids_b, xb = _matrix(side_b, keys)
-            rows = _pair_rows(ids_a, xa, ids_b, xb, False, min_common)
-        return pd.DataFrame(rows, columns=["id_a", "id_b", "n_common", "corr"])
+            return _pair_rows(ids_a, xa, ids_a, xa, True, min_common)
+        ids_b, xb = _matrix(side_b, keys)
+        return _pair_rows(ids_a, xa, ids_b, xb, False, min_common)
 
     return run
 

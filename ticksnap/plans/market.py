@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ticksnap.functions.values import is_clean, seconds_between
 from ticksnap.plans import sqltext
-from ticksnap.operators.keys import row_number_within
 from ticksnap.operators.pairs import pairwise_correlation
 from ticksnap.operators.series import clean, daily_close, deduplicated, with_previous
 from ticksnap.plans.workspace import run_namespace
@@ -70,25 +69,29 @@ def records_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def snapshot_rank_holes(spark: SparkSession, base: str, size: int = 2) -> DataFrame:
-    """Ranks missing between 1 and the largest rank of each list snapshot (truncated pages).
+def snapshot_rank_holes(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of ranks missing below the largest one of each list snapshot: truncated API pages."""
+    return rank_holes(_stored(spark, base), polled_ids(read_table(spark, base, "fetch_requests")))
 
-    A list snapshot holds at least ``size`` distinct assets; a poll of one asset is no list. One row
-    per missing rank, however short the list was cut. The set of
-    ranks per snapshot is bounded by the API page size.
-    """
-    return rank_holes(_stored(spark, base), size)
 
+def rank_holes(mt: DataFrame, polled: DataFrame) -> DataFrame:
+    """``first_missing`` and ``last_missing`` rank of each gap in the ranks of a list snapshot, from rank 1 on.
 
-def rank_holes(mt: DataFrame, size: int = 2) -> DataFrame:
-    """Missing ranks per list snapshot of a stored table; see :func:`snapshot_rank_holes`."""
-    rows = deduplicated(mt, ["rank"])
+    A snapshot is a list unless it holds one asset only and that asset is among the ``id`` of ``polled``, the
+    assets that are also asked for on their own. Gaps lie between neighbouring ranks, so a corrupt
+    rank gives one long gap; ranks below 1 are ignored. A snapshot's ranks are bounded by the API page size.
+    """
+    rows = deduplicated(mt, ["rank"]).where("rank > 0")
     per = rows.groupBy("timestamp").agg(
-        F.count("id").alias("_n"), F.array_distinct(F.collect_list("rank")).alias("_ranks")
-    ).where(F.col("_n") >= size)
-    top = F.array_max("_ranks")
-    holes = F.array_except(F.sequence(F.lit(1), top), F.col("_ranks"))
-    return per.select("timestamp", top.alias("max_rank"), F.explode(holes).alias("missing_rank"))
+        F.min("id").alias("id"), F.max("id").alias("_last"), F.array_sort(F.collect_set("rank")).alias("_ranks")
+    )
+    polls = polled.select("id", F.lit(True).alias("_polled"))
+    lists = per.join(polls, "id", "left").where("NOT (id = _last AND coalesce(_polled, false))")
+    pairs = F.arrays_zip(F.concat(F.array(F.lit(0)), "_ranks").alias("low"), F.col("_ranks").alias("high"))
+    gap = lists.select("timestamp", F.array_max("_ranks").alias("max_rank"), F.inline(pairs).alias("low", "high"))
+    return gap.where("high - low > 1").select(
+        "timestamp", "max_rank", (F.col("low") + 1).alias("first_missing"), (F.col("high") - 1).alias("last_missing")
+    )
 
 
 def latest_price_per_asset(spark: SparkSession, base: str) -> DataFrame:
@@ -276,15 +279,10 @@ def supply_cap_breach(spark: SparkSession, base: str) -> DataFrame:
 def rank_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose API rank differs from the rank implied by market cap in the snapshot."""
     rows = clean(_dedup(spark, base, "rank", "marketcapusd"), "marketcapusd")
-    ranked = row_number_within(
-        rows.select("timestamp", "id", "rank", "marketcapusd"),
-        ["timestamp"],
-        [F.col("marketcapusd").desc(), F.col("id").asc()],
-        "cap_rank",
-        count_as="_n",
-    )
-    keep = (F.col("_n") >= 2) & (F.col("rank") != F.col("cap_rank"))
-    return ranked.where(keep).select("timestamp", "id", "rank", "cap_rank")
+    snapshot = Window.partitionBy("timestamp")  # no larger than an API page
+    by_cap = snapshot.orderBy(F.col("marketcapusd").desc(), "id")
+    ranked = rows.select("timestamp", "id", "rank", F.row_number().over(by_cap).alias("cap_rank"), F.count("*").over(snapshot).alias("_n"))
+    return ranked.where("_n >= 2 AND rank <> cap_rank").drop("_n")
 
 
 def top10_membership_days(spark: SparkSession, base: str) -> DataFrame:
@@ -538,10 +536,13 @@ SELECT "timestamp", count(*) AS n_rows, count(DISTINCT id) AS n_assets, min(rank
 FROM market_timeseries GROUP BY "timestamp"
 """
 
-SNAPSHOT_RANK_HOLES_SQL = f"""
+SNAPSHOT_RANK_HOLES_SQL = rf"""
 WITH {sqltext.dedup_cte(("rank",))},
-lists AS (SELECT "timestamp", max(rank) AS max_rank FROM d GROUP BY "timestamp" HAVING count(DISTINCT id) >= 2),
-expected AS (SELECT "timestamp", max_rank, CAST(unnest(range(1, max_rank + 1)) AS INTEGER) AS missing_rank FROM lists)
-SELECT e."timestamp", e.max_rank, e.missing_rank FROM expected e
-WHERE NOT EXISTS (SELECT 1 FROM d WHERE d."timestamp" = e."timestamp" AND d.rank = e.missing_rank)
+polled AS (SELECT unnest(string_split(regexp_extract(url, '[?&]ids=([^&#]*)', 1), ',')) AS id
+           FROM fetch_requests WHERE endpoint = 'assets/ids'),
+lists AS (SELECT "timestamp", max(rank) AS max_rank FROM d WHERE rank > 0 GROUP BY "timestamp"
+          HAVING count(DISTINCT id) > 1 OR min(id) NOT IN (SELECT id FROM polled WHERE id <> '')),
+steps AS (SELECT "timestamp", max_rank, rank, lag(rank, 1, 0) OVER (PARTITION BY "timestamp" ORDER BY rank) AS low
+          FROM (SELECT DISTINCT "timestamp", rank FROM d WHERE rank > 0) JOIN lists USING ("timestamp"))
+SELECT "timestamp", max_rank, low + 1 AS first_missing, rank - 1 AS last_missing FROM steps WHERE rank - low > 1
 """

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,13 +50,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/ticksnap-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def to_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local Python code."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run a block under one SQL setting and put the caller's own back afterwards."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def build_session(app_name: str = "ticksnap", master: str | None = None) -> SparkSession:

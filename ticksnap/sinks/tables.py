@@ -10,7 +10,6 @@ numbers, conflict skipping) assume a single writer per table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,24 +97,20 @@ def next_serial_start(spark: SparkSession, table: str, column: str = "index") ->
 
 
 def replace_table_location(spark: SparkSession, name: str, location: str) -> None:
-    """Point the external table ``name`` at files already written to ``location``.
+    """Point the external table ``name`` at files already written to ``location``, or create it there.
 
-    Only catalog metadata changes here, and no files are removed. The new entry is completed under
-    a name of its own and then takes the old one's place, so a failure on the way leaves an entry for
-    the old files. A managed table is refused, because dropping its entry would delete its files.
+    This is one change to one catalog entry: a reader finds the old files or the new ones, never no
+    table, and no files are removed. Partition folders are found by their names (``date=2025-08-01``) and
+    pruned as usual. A managed table is refused, because its files belong to it, and so is one declared
+    with ``PARTITIONED BY``, whose partitions each have a catalog entry and location of their own.
     """
-    existed = spark.catalog.tableExists(name)
-    if existed:
-        kind = spark.catalog.getTable(name).tableType
-        if kind and kind.upper() == "MANAGED":
-            raise ValueError(f"table {name} is managed; only external tables can be relocated")
-    suffix = uuid.uuid4().hex[:8]
-    new, old = f"{name}_new_{suffix}", f"{name}_old_{suffix}"
-    spark.catalog.createTable(new, path=location, source="parquet")
-    if any(c.isPartition for c in spark.catalog.listColumns(new)):
-        spark.sql(f"ALTER TABLE {_quote(new)} RECOVER PARTITIONS")
-    if existed:
-        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(old)}")
-    spark.sql(f"ALTER TABLE {_quote(new)} RENAME TO {_quote(name)}")
-    if existed:
-        spark.sql(f"DROP TABLE {_quote(old)}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=spark.read.parquet(location).schema)
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind and kind.upper() == "MANAGED":
+        raise ValueError(f"table {name} is managed; only external tables can be relocated")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"table {name} keeps a location for each partition; create it without PARTITIONED BY")
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
