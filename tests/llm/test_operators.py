@@ -297,23 +297,38 @@ def test_contamination_equals_sliding_windows(spark, docs, texts):
         assert tuple(got[i][1:]) == want
 
 
-def test_repeated_lines_equal_block_by_block_search(docs, texts):
-    result = repeated_lines.drop_repeated_lines(docs)
-    assert result.columns == [*docs.columns, "line_counts"]
+def _assert_copied_runs_are_cut(docs, texts):
     lines = {i: t.split("\n") for i, t in texts.items() if t is not None}
     gone, size, repeats = {i: set() for i in lines}, 1, True
-    while repeats:
+    while repeats:  # runs of every length
         seen, repeats = set(), False
         for i in sorted(lines):
             for at in range(len(lines[i]) - size + 1):
-                block = tuple(lines[i][at : at + size])
-                repeats |= block in seen
-                if block in seen and sum(map(len, block)) >= repeated_lines.MIN_CHARS:
+                run = tuple(lines[i][at : at + size])
+                repeats |= run in seen
+                if run in seen and sum(map(len, run)) >= repeated_lines.MIN_CHARS:
                     gone[i] |= set(range(at, at + size))
-                seen.add(block)
-        size *= 2
+                seen.add(run)
+        size += 1
     want = {i: None if t is None else "\n".join(x for n, x in enumerate(lines[i]) if n not in gone[i]) for i, t in texts.items()}
+    result = repeated_lines.drop_repeated_lines(docs)
+    assert result.columns == [*docs.columns, "line_counts"]
     assert {i: r["text"] for i, r in by_id(result).items()} == want
+    return want
+
+
+def test_repeated_lines_equal_a_search_of_runs_of_every_length(docs, texts):
+    _assert_copied_runs_are_cut(docs, texts)
+
+
+def test_runs_of_short_lines_are_cut_whole(spark):
+    rng, line = random.Random(4), lambda n: "".join(rng.choices("abcdefghij", k=n))
+    short, mixed, blank = [line(9), line(8), line(9)], [line(40), line(5), line(5)], [line(12), *[""] * 9, line(11)]
+    texts = {k: "\n".join([line(30), *run, line(30)]) for k, run in enumerate((short, mixed, blank, short, mixed, blank, short[:2], blank[:10]))}
+    texts |= {10 + k: "\n".join(rng.choices([line(3), line(6), line(8), "", line(2)], k=25)) for k in range(12)} | {30: "", 31: None, 32: "\n" * 40}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    left = _assert_copied_runs_are_cut(docs, texts)
+    assert [left[k].count("\n") for k in (3, 4, 5, 6, 7)] == [1, 1, 1, 3, 11]
 
 
 def test_pipeline_with_repeated_rows_and_missing_ids(spark, tmp_path):
