@@ -1,9 +1,9 @@
 """Quality selection by importance resampling.
 
 Two bag-of-n-grams models share one set of hashed buckets: one of the target text (documents labelled
-good), one of all text. A document's weight is the log-ratio of its probability under the two, per
-word, so long documents have no advantage. Adding Gumbel noise to the weights and keeping the k
-highest draws k documents without replacement in proportion to their weights.
+good), one of all text. A document's importance weight is the ratio of its probabilities under the two.
+Adding Gumbel noise to the logarithms of the weights and keeping the k highest draws k documents without
+replacement in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from ticksnap.sources.tables import read_table
 BUCKETS = 1 << 16
 #: Counts added to every bucket's share of the target model, in proportion to the raw model.
 PRIOR = 20.0
-#: Multiplies mean log-ratios before the noise: the higher, the closer to plain top-k.
-SHARPNESS = 100.0
+#: Labelled documents that the target model is fitted on, the first ones by a hash of their id.
+FIT_DOCUMENTS = 50_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,8 +71,8 @@ def importance_sample(
 ) -> DataFrame:
     """Draw the share ``keep`` of ``docs`` that reads most like ``target`` (a table with the same columns).
 
-    Columns: ``id_col``, ``log_ratio`` (mean over the document's words and word pairs), ``rank`` (1 for the
-    highest noisy weight) and ``kept``. The noise depends on the id and ``seed`` only, so a repeated run
+    Columns: ``id_col``, ``log_ratio`` (the logarithm of the importance weight: a sum over the document's words and
+    word pairs), ``rank`` (1 for the highest noisy weight) and ``kept``. The noise depends on the id and ``seed`` only, so a repeated run
     draws the same documents; ties are broken by id. Documents without a word, null ones included, have
     ratio zero; an empty target gives every document ratio zero; other columns are not read.
     """
@@ -86,15 +86,14 @@ def importance_sample(
     def weigh(batches):
         for ids, texts in text_batches(batches):
             buckets, owner = hashed_features(texts)
-            n = np.bincount(owner, minlength=len(texts))
-            mean = np.bincount(owner, ratios.value[buckets], len(texts)) / np.maximum(n, 1)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(mean)], ["id", "log_ratio"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.bincount(owner, ratios.value[buckets], len(texts)))], ["id", "log_ratio"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     weighed = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(weigh, f"id {id_type}, log_ratio double")
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    noisy = SHARPNESS * F.col("log_ratio") - F.log(-F.log(uniform))
-    ranked = assign_serial(weighed.withColumn("weight", -noisy), ["weight", "id"], "rank")
+    noisy = F.col("log_ratio") - F.log(-F.log(uniform))
+    scored = weighed.withColumn("weight", -noisy).checkpoint()  # ranking reads it more than once
+    ranked = assign_serial(scored, ["weight", "id"], "rank")
     size = ranked.count()
     return ranked.select(F.col("id").alias(id_col), "log_ratio", "rank", (F.col("rank") <= round(keep * size)).alias("kept"))
 
@@ -102,10 +101,12 @@ def importance_sample(
 def document_importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample the whole ``documents`` table towards its documents labelled good and not toxic.
 
-    The share to keep is the share of good documents among all labelled ones.
+    The target model is fitted on up to ``FIT_DOCUMENTS`` of these; the raw model counts all documents. The share to
+    keep is the share of good documents among all labelled ones.
     """
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    work_root(spark)
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     share = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()[0]
-    target = docs.join(labels.where(good).select("doc_id").distinct(), "doc_id", "left_semi")
-    return importance_sample(docs, target, 1.0 if share is None else share)
+    chosen = labels.where(good).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS).checkpoint()
+    return importance_sample(docs, docs.join(F.broadcast(chosen), "doc_id", "left_semi"), 1.0 if share is None else share)
