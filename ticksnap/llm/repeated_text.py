@@ -1,7 +1,7 @@
 """Exact removal of long repeated strings with enhanced suffix arrays.
 
 A suffix array over every byte of a corpus would hold hundreds of bytes for each byte of text, so only
-suffixes at anchors are sorted: of the 32-byte grams inside each 200-byte window, the one with the
+suffixes at anchors are sorted: of the 64-byte grams inside each 200-byte window, the one with the
 smallest hash. Equal windows have equal anchors, so every repeated window is found from a pair of anchors
 with the same gram. Anchors whose whole surroundings are equal are settled by counting, which also
 takes care of passages with very many copies. The other surroundings are sorted into suffix arrays,
@@ -14,6 +14,7 @@ the end of a common header, has each window around it counted instead, which tak
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,9 @@ from ticksnap.session import new_run_dir, ship_library, work_root
 from ticksnap.sources.tables import read_table
 
 REPEAT_BYTES = 200
-GRAM_BYTES = 32
-#: Surroundings of one gram that one task sorts; of more, the windows are counted.
-PART_SIZE = 20_000
+GRAM_BYTES = 64
+#: Different surroundings of one gram that one task sorts (about 100 MB); of more, the windows are counted.
+PART_SIZE = 200_000
 _BLOCK = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -83,32 +84,41 @@ def repeat_spans(before: list[bytes], after: list[bytes], size: int) -> Iterator
     """``(member, bytes to the left, bytes to the right)`` of each member's repeats of ``size`` bytes or more.
 
     ``after`` is what follows each member, in ascending order: a suffix array. ``before`` is what precedes
-    it, last byte first. The scan keeps the open intervals of a common prefix on a stack; a closed one
-    has its members in order of ``before``, where neighbours share the most to the left.
+    it, last byte first. The scan keeps the open intervals of a common prefix on a stack, each with its members
+    in order of ``before``, where neighbours share the most to the left. The smaller of two intervals is put into the
+    larger one, and only members that become neighbours are compared: others share more to the right.
     """
     left, right = [0] * len(after), [0] * len(after)
-
-    def close(depth: int, members: list[int]) -> list[int]:
-        members.sort(key=before.__getitem__)
-        for a, b in zip(members, members[1:]):
-            shared = _common(before[a], before[b])
-            if shared + depth >= size:
-                for x in (a, b):
-                    left[x], right[x] = max(left[x], shared), max(right[x], depth)
-        return members
+    member = sorted(range(len(before)), key=before.__getitem__)
+    place = [0] * len(member)
+    for at, i in enumerate(member):
+        place[i] = at
+
+    def united(large: list[int], small: list[int], depth: int) -> list[int]:
+        if len(large) < len(small):
+            large, small = small, large
+        for x in small:
+            insort(large, x)
+        for x in small:
+            at = bisect_left(large, x)
+            for other in large[max(at - 1, 0) : at] + large[at + 1 : at + 2]:
+                a, b = member[x], member[other]
+                shared = _common(before[a], before[b])
+                if shared + depth >= size:
+                    for i in (a, b):
+                        left[i], right[i] = max(left[i], shared), max(right[i], depth)
+        return large
 
     stack: list[tuple[int, list[int]]] = []
-    members = [0]
+    members = [place[0]]
     for i in range(1, len(after) + 1):
         depth = _common(after[i - 1], after[i]) if i < len(after) else -1
-        while stack and stack[-1][0] > depth:
+        while stack and stack[-1][0] >= max(depth, 0):
             above, earlier = stack.pop()
-            members = close(above, earlier + members)
-        if stack and stack[-1][0] == depth:
-            stack[-1][1].extend(members)
-        else:
+            members = united(earlier, members, above)
+        if i < len(after):
             stack.append((depth, members))
-        members = [i]
+            members = [place[i]]
     return ((i, a, b) for i, (a, b) in enumerate(zip(left, right, strict=True)) if b)
 
 
