@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -16,12 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ticksnap.llm import (
+    conversation_trie,
     decontamination,
     importance,
+    language_model,
     licenses,
+    periodic_runs,
     quality_rules,
     repeated_lines,
     repeated_text,
@@ -31,7 +36,7 @@ from ticksnap.llm import (
     token_files,
 )
 from ticksnap.llm.batches import SPACED, split_words
-from ticksnap.session import new_run_dir
+from ticksnap.session import new_run_dir, session_setting
 
 # Columns whose names the operators use themselves must not get in the way.
 SCHEMA = "doc_id bigint, text string, lang string, id string, doc string, gram string, no string, row string, fingerprint string"
@@ -97,6 +102,16 @@ def test_repeated_text_equals_counting_all_windows(docs, texts):
     _assert_windows_are_cut(docs, texts)
 
 
+def test_repeats_across_the_borders_of_blocks(spark):
+    rng, block = random.Random(3), repeated_text._BLOCK
+    text = "".join(rng.choices("abcdefghijklmnop ", k=2 * block + 5000))
+    copied = [(block - 300, 700), (2 * block - 900, 450), (77, 205)]  # the first two lie over borders
+    rows = [(0, text), (1, " ".join(f"<{text[a : a + n]}>" for a, n in copied)), (2, text[50:249])]
+    got = by_id(repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")))
+    whole = sum(n for _, n in copied)
+    assert [(got[i]["n_removed"], got[i]["n_spans"]) for i in range(3)] == [(whole, 3), (whole, 3), (0, 0)]
+
+
 def test_a_header_with_many_continuations_is_read_in_bounded_parts(spark, texts, monkeypatch):
     rng = random.Random(8)
     header, some = "".join(rng.choices("abcdefgh ", k=90)), ["".join(rng.choices("abcdefgh ", k=30)) for _ in range(9)]
@@ -173,13 +188,30 @@ def test_token_files_and_counts_equal_the_library(spark, docs, texts, folder):
     counted = by_id(token_counts.token_counts(docs, spec, limit=50))
     assert {i: (r["n_tokens"], r["over_limit"]) for i, r in counted.items()} == {i: (len(x), len(x) > 50) for i, x in ids.items()}
 
+    assert {i: r["n_bytes"] for i, r in counted.items()} == {i: len((t or "").encode()) for i, t in texts.items()}
     manifest = token_files.write_token_files(docs, new_run_dir(spark, "test"), spec, 2)
     got, start = by_id(token_files.read_token_files(manifest)), 0
     for i in sorted(ids):
-        assert (got[i]["start"], got[i]["n_tokens"]) == (start, len(ids[i]) + 1)
+        whole = np.array([*ids[i], 2], "<u4").tobytes()
+        assert (got[i]["start"], got[i]["n_tokens"], got[i]["ids_crc32"]) == (start, len(ids[i]) + 1, zlib.crc32(whole))
         start += len(ids[i]) + 1
-    read = {k: np.frombuffer(v, "<u4").tolist() for r in manifest.collect() for k, v in token_files.read_frames(r["path"], {7, 11})}
-    assert read == {i: [*ids[i], 2] for i in (7, 11)}
+
+
+def test_documents_are_read_from_the_files_that_can_hold_them(spark, folder, monkeypatch):
+    from tokenizers import Tokenizer
+
+    spec = (folder / "byte_bpe_50k.json").read_text()
+    rows = [(i, f"text {i}") for i in range(400)] + [(None, "no id"), (None, None), (7, "again")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        manifest = token_files.write_token_files(docs, new_run_dir(spark, "test"), spec, 2)
+    opened, read = [], token_files.read_frames
+    monkeypatch.setattr(token_files, "read_frames", lambda path, wanted: opened.append(path) or read(path, wanted))
+    found = token_files.read_documents(manifest, [7, None, 999])
+    texts = {k: sorted(Tokenizer.from_str(spec).decode(x[:-1].tolist()) for x in v) for k, v in found.items()}
+    assert texts == {7: ["again", "text 7"], None: ["", "no id"]}
+    assert 0 < len(opened) < manifest.count()
+    assert token_files.read_token_files(manifest).count() == len(rows)
 
 
 def test_damaged_frames_are_refused(tmp_path):
@@ -193,15 +225,30 @@ def test_damaged_frames_are_refused(tmp_path):
     assert list(token_files.read_frames(path, {2})) == [(2, b"efgh")]
 
 
-def test_importance_sample_keeps_text_like_the_target(spark):
+def test_importance_sample_equals_its_formula(spark):
     rng = random.Random(2)
     good, junk = [f"w{i}" for i in range(60)], [f"j{i}#" for i in range(60)]
-    rows = [(i, " ".join(rng.choices(junk if i % 5 == 0 else good, k=80))) for i in range(500)] + [(500, None)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts = {i: " ".join(rng.choices(junk if i % 5 == 0 else good, k=80)) for i in range(500)} | {500: None, 501: "W1 w2", 502: "W1 w2"}
+    docs = spark.createDataFrame([(i, t, *["clash"] * 4) for i, t in texts.items()], "doc_id bigint, text string, weight string, rank string, id string, log_ratio string")
+    target = [i for i in texts if i % 5 and i < 200]
     got = by_id(importance.importance_sample(docs, docs.where("doc_id % 5 > 0 AND doc_id < 200"), 0.8))
-    held_out = [(r["kept"], i % 5 > 0) for i, r in got.items() if 200 <= i < 500]
-    assert np.mean([kept == wanted for kept, wanted in held_out]) > 0.95
-    assert sum(r["kept"] for r in got.values()) == round(0.8 * 501)
+
+    def features(text):
+        words = [xxhash.xxh64_intdigest(w) for w in (text or "").lower().split()]
+        mix, size = int(importance._MIX), 1 << 64
+        pairs = [(a * mix % size ^ b) * mix % size for a, b in zip(words, words[1:])]
+        return [x * importance.BUCKETS >> 64 for x in words + pairs]
+
+    raw, own = Counter(b for t in texts.values() for b in features(t)), Counter(b for i in target for b in features(texts[i]))
+    base = {b: (raw[b] + 1) / (sum(raw.values()) + importance.BUCKETS) for b in raw}
+    mass = importance.PRIOR * importance.BUCKETS
+    ratio = {b: np.log((own[b] + mass * base[b]) / (sum(own.values()) + mass) / base[b]) for b in raw}
+    for i, t in texts.items():
+        assert got[i]["log_ratio"] == pytest.approx(sum(ratio[b] for b in features(t)), abs=1e-9)
+    ranked = sorted(got.values(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in ranked] == [*range(1, 504)] and [r["kept"] for r in ranked] == [k < round(0.8 * 503) for k in range(503)]
+    held_out = [(got[i]["kept"], i % 5 > 0) for i in range(200, 500)]
+    assert np.mean([kept == wanted for kept, wanted in held_out]) > 0.9
 
 
 def test_license_phrases_and_quoted_templates(docs, texts):
@@ -212,10 +259,32 @@ def test_license_phrases_and_quoted_templates(docs, texts):
         starts = [at for at, _ in places]
         want = (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
         assert tuple(got[i][1:6]) == want
-    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
-    quoted = "so " + licenses.TEMPLATES["bsd"][0].replace("permitted", "allowed")
-    _, covered = scanner.scan(np.array([scanner.words.get(w, 0) for w in licenses.words_of(quoted)]))
-    assert {scanner.labels[k] for k, v in covered.items() if v > 0.9} == {"bsd"}
+
+
+def test_each_license_text_gets_its_own_label(spark):
+    templates = [(label, text) for label, own in licenses.license_templates().items() for text in own]
+    assert len(templates) > 25
+    reworded = [text if len(text) < 100 else f"{text[: len(text) // 3]} reworded {text[len(text) // 3 :]}" for _, text in templates]
+    rows = [(i, f"so {text} and so on") for i, text in enumerate(reworded)]
+    got = by_id(licenses.license_scan(spark.createDataFrame(rows, "doc_id int, text string")))
+    for i, (label, _) in enumerate(templates):
+        assert set(got[i]["labels"].split(",")) - set(got[i]["base_labels"].split(",")) <= {label}
+        assert label in got[i]["labels"].split(",")
+
+
+def test_covered_shares_equal_the_best_chain_of_words():
+    rng = random.Random(2)
+    for _ in range(150):
+        template, text = rng.choices("abc", k=rng.randint(5, 15)), rng.choices("abcd", k=rng.randint(2, 30))
+        scanner = licenses.LicenseScanner({"mit license": "mit"}, {"x": [" ".join(template)], "y": [" ".join(rng.choices("abc", k=12))]})
+        _, covered = scanner.scan(np.array([scanner.words.get(w, 0) for w in text]))
+        runs = [(i, j) for i in range(len(text) - 4) for j in range(len(template) - 4) if text[i : i + 5] == template[j : j + 5]]
+        pairs = {(i + k, j + k) for i, j in runs for k in range(5)}
+        best = np.zeros((len(text) + 1, len(template) + 1), int)
+        for i in range(len(text)):
+            for j in range(len(template)):
+                best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + ((i, j) in pairs))
+        assert round(covered.get(1, (0,))[0] * len(template)) == best[-1, -1]
 
 
 def test_quality_counts(docs, texts, folder):
@@ -344,6 +413,36 @@ def test_pipeline_with_repeated_rows_and_missing_ids(spark, tmp_path):
     assert Counter(ids) == Counter([*prose, 5, None, None])
 
 
+def test_pipeline_with_an_empty_table_and_unusual_columns(spark, tmp_path):
+    items = spark.createDataFrame([("a", _prose(50, 30))], "item_id string, text string")
+    rows = [(i, _prose(i, 200 + i), "x", "y", "z") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row_key string, row string, line_counts string")
+    for name, table in (("full", docs), ("empty", docs.limit(0))):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        items.write.parquet(str(tmp_path / name / "benchmark.parquet"))
+    stages = dict(corpus_pipeline.STAGES)
+    for name in list(stages)[:-1]:
+        assert stages[name](spark, docs, str(tmp_path / "full")).columns == docs.columns
+    assert corpus_pipeline.run(spark, str(tmp_path / "full")).count() == 5
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_rows_with_equal_id_and_text_all_stay(spark, texts, folder):
+    proto, spec = (folder / "piece_bpe_32k.model").read_bytes(), (folder / "byte_bpe_50k.json").read_text()
+    rows = [(i, texts[i]) for i in (0, 1, 6, 11, 11, 11, 13)] + [(11, "another text"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("lang", F.lit("en"))
+    results = [
+        repeated_text.remove_repeats(docs), simhash.simhash_groups(docs), sentencepieces.encode_documents(docs, proto, chunk_chars=100),
+        token_files.read_token_files(token_files.write_token_files(docs, new_run_dir(spark, "test"), spec, 2)),
+        importance.importance_sample(docs, docs, 0.5), licenses.license_scan(docs), quality_rules.quality_rules(docs, proto),
+        decontamination.contamination(docs, spark.createDataFrame([("a", "no id")], "item_id string, text string")),
+        repeated_lines.drop_repeated_lines(docs), token_counts.token_counts(docs, spec),
+        language_model.score_texts(docs, held_out=F.col("doc_id") == 6), periodic_runs.periodic_runs(docs),
+    ]
+    for result in results:
+        assert Counter(r["doc_id"] for r in result.select("doc_id").collect()) == Counter(i for i, _ in rows)
+
+
 def test_empty_tables(spark, docs, folder):
     none, proto = docs.limit(0), (folder / "piece_bpe_32k.model").read_bytes()
     spec = (folder / "byte_bpe_50k.json").read_text()
@@ -358,5 +457,8 @@ def test_empty_tables(spark, docs, folder):
         decontamination.contamination(none, spark.createDataFrame([], "item_id string, text string")),
         repeated_lines.drop_repeated_lines(none),
         token_counts.token_counts(none, spec),
+        language_model.score_texts(none, held_out=F.lit(False)),
+        periodic_runs.periodic_runs(none),
+        conversation_trie.prefix_trie(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)

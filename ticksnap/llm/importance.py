@@ -86,7 +86,7 @@ def importance_sample(
     def weigh(batches):
         for ids, texts in text_batches(batches):
             buckets, owner = hashed_features(texts)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.bincount(owner, ratios.value[buckets], len(texts)))], ["id", "log_ratio"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.bincount(owner, ratios.value[buckets], len(texts)).astype(float))], ["id", "log_ratio"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     weighed = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(weigh, f"id {id_type}, log_ratio double")

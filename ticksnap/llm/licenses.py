@@ -2,13 +2,16 @@
 
 One automaton holds every run of words of all templates. Reading a document through it gives, at
 each word, the longest run ending there that some template also has (the matching statistics). Long
-matches are chained in template order into the part of the template that the document covers, so a
-license is found even where lines were dropped or reworded. Short phrases that name a license are in
+matches are chained, in the order of both document and template, into the part of the template that the
+document covers, so a license is found even where lines were dropped or reworded. Short phrases that name a license are in
 the same automaton and are reported wherever their words stand together.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from importlib.resources import files
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -20,8 +23,8 @@ from ticksnap.sources.tables import read_table
 #: Phrases that name a license, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Public license texts and notices, by label.
-TEMPLATES = {
+#: Notices and names of licenses, by label. Whole license texts are files in the folder ``license_texts``.
+NOTICES = {
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
         " associated documentation files (the Software), to deal in the Software without restriction, including"
@@ -43,10 +46,6 @@ TEMPLATES = {
         " that the following conditions are met: Redistributions of source code must retain the above copyright"
         " notice, this list of conditions and the following disclaimer.",
     ],
-    "isc": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
         " was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
@@ -62,6 +61,14 @@ MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 
 
+def license_templates() -> dict[str, list[str]]:
+    """All notices and whole license texts, by label; a text's label is the name of its file."""
+    templates = {label: list(texts) for label, texts in NOTICES.items()}
+    for file in sorted(files("ticksnap.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        templates.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return templates
+
+
 def words_of(text: str) -> list[str]:
     return text.encode().translate(ALNUM_LOWER).decode().split()
 
@@ -142,12 +149,17 @@ class LicenseScanner:
             self.ends[state].append(number)
         for state in sorted(range(1, len(self.ends)), key=self.automaton.longest.__getitem__):
             self.ends[state] += self.ends[self.automaton.links[state]]
-        self.pairs = np.zeros((len(self.words) + 1,) * 2, bool)
+        self.after = [np.append(t[1:], -1).tolist() for t in texts]
+        self.needed = [min(MIN_MATCH, n) for n in self.sizes]
+        self.least = min(self.needed[self.n_phrases :], default=MIN_MATCH)
+        #: Words that are neighbours in some text, and in one shorter than a match.
+        self.pairs, self.short = (np.zeros((len(self.words) + 1,) * 2, bool) for _ in range(2))
         for text in texts:
             self.pairs[text[:-1], text[1:]] = True
+            self.short[text[:-1], text[1:]] |= len(text) < MIN_MATCH
 
-    def scan(self, codes: np.ndarray) -> tuple[list[tuple[int, int]], dict[int, float]]:
-        """``(start, phrase)`` places, and the covered share of each template, by number.
+    def scan(self, codes: np.ndarray) -> tuple[list[tuple[int, int]], dict[int, tuple[float, int, int]]]:
+        """``(start, phrase)`` places; for each template found its covered share and where that begins and ends.
 
         ``codes`` are the document's words as numbered in ``words``, others zero. Only runs of words whose
         neighbours are neighbours in some template can match, and the automaton reads no others.
@@ -155,27 +167,60 @@ class LicenseScanner:
         places: list[tuple[int, int]] = []
         spans: dict[int, list[tuple[int, int, int]]] = {}
         linked = np.concatenate([[False], self.pairs[codes[:-1], codes[1:]], [False]])
+        short = np.concatenate([[0], np.cumsum(self.short[codes[:-1], codes[1:]])])
         starts = np.flatnonzero(linked[1:] & ~linked[:-1])
         ends = np.flatnonzero(~linked[1:] & linked[:-1]) + 1
-        for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
-            run = list(self.automaton.matches(codes[a:b].tolist()))
-            for i, (state, length) in enumerate(run):
-                grows = i + 1 < len(run) and run[i + 1][1] == length + 1
+        useful = (ends - starts >= MIN_MATCH) | (short[ends - 1] > short[starts])
+        for a, b in zip(starts[useful].tolist(), ends[useful].tolist(), strict=True):
+            run = codes[a:b].tolist()
+            for i, (state, length) in enumerate(self.automaton.matches(run)):
                 places += [(a + i + 1 - self.sizes[x], x) for x in self.ends[state] if length >= self.sizes[x]]
-                for text, position in () if grows else self.automaton.places[state]:
-                    if text >= self.n_phrases and length >= min(MIN_MATCH, self.sizes[text]):
-                        spans.setdefault(text, []).append((a + i + 1 - length, position + 1 - length, length))
-        return places, {text: self._chained(found) / self.sizes[text] for text, found in spans.items()}
-
-    @staticmethod
-    def _chained(spans: list[tuple[int, int, int]]) -> int:
-        """Most template words covered by matches that follow each other in document and template."""
-        best: dict[int, int] = {0: 0}  # template words read so far: words covered
-        for _, at, length in sorted(spans):
-            covered = length + max(v for k, v in best.items() if k <= at)
-            if covered > best.get(at + length, 0):
-                best[at + length] = covered
-        return max(best.values())
+                if length >= self.least:
+                    for text, at, common in self._ending(state, length, run[i + 1] if i + 1 < len(run) else 0):
+                        spans.setdefault(text, []).append((a + i + 1 - common, at + 1 - common, common))
+        covered = {}
+        for text, found in spans.items():
+            covered[text] = chained(found) / self.sizes[text], min(d for d, _, _ in found), max(d + n for d, _, n in found)
+        return places, covered
+
+    def _ending(self, state: int, length: int, following: int):
+        """``(template, position, length)`` of the longest match of each template place that ends here.
+
+        A state's suffix links lead to places that share fewer of the last words.
+        """
+        seen: set[tuple[int, int]] = set()
+        while state > 0 and length >= self.least:
+            for text, position in self.automaton.places[state] - seen:
+                if text >= self.n_phrases and length >= self.needed[text] and self.after[text][position] != following:
+                    yield text, position, length
+            seen, state = self.automaton.places[state], self.automaton.links[state]
+            length = self.automaton.longest[state]
+
+    def quoted(self, covered: dict[int, tuple[float, int, int]]) -> set[str]:
+        """Labels of the templates that are covered far enough.
+
+        Licenses quote each other, so of templates found in one stretch of the document the best covered one
+        (of equals the longest) is named.
+        """
+        named: dict[int, tuple[int, int]] = {}
+        for text, (share, a, b) in sorted(covered.items(), key=lambda x: (-x[1][0], -self.sizes[x[0]])):
+            if share >= MIN_COVERAGE and all(2 * (min(b, d) - max(a, c)) <= b - a for c, d in named.values()):
+                named[text] = a, b
+        return {self.labels[text] for text in named}
+
+
+def chained(spans: list[tuple[int, int, int]]) -> int:
+    """The most template words that a document covers in order.
+
+    ``spans`` are matches ``(document word, template word, length)``. Words of a match may be left out where it
+    overlaps another one: what counts is the longest series of matched words that rises in both.
+    """
+    points = sorted({(d + k, -t - k) for d, t, n in spans for k in range(n)})
+    lowest: list[int] = []  # for each length, the lowest template word that a series of it ends with
+    for _, t in points:
+        at = bisect_left(lowest, -t)
+        lowest[at : at + 1] = [-t]
+    return len(lowest)
 
 
 _SCANNERS: dict[int, LicenseScanner] = {}
@@ -185,7 +230,7 @@ def license_scan(
     docs: DataFrame,
     *,
     phrases: dict[str, str] = PHRASES,
-    templates: dict[str, list[str]] = TEMPLATES,
+    templates: dict[str, list[str]] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -193,16 +238,18 @@ def license_scan(
 
     Columns: ``id_col``, ``n_words``, ``n_base`` (places of ``phrases``), ``first_word`` and ``last_word`` (their
     smallest and largest start, null without any), ``base_labels`` (of phrases), ``labels`` (of quoted
-    templates too), both sorted and comma-joined, and ``score``: the largest covered share of a template, 1
+    ``templates`` too, by default :func:`license_templates`), both sorted and comma-joined, and ``score``: the largest covered share of a template, 1
     where a phrase stands. A null text counts as empty; repeated rows stay; other columns are not read.
     """
     ship_library(docs.sparkSession)
+    templates = license_templates() if templates is None else templates
     key = hash((tuple(phrases.items()), tuple((k, *v) for k, v in templates.items())))
+    shared = docs.sparkSession.sparkContext.broadcast((phrases, templates))
 
     def scan(batches):
         if key not in _SCANNERS:
             _SCANNERS.clear()
-            _SCANNERS[key] = LicenseScanner(phrases, templates)
+            _SCANNERS[key] = LicenseScanner(*shared.value)
         scanner = _SCANNERS[key]
         for ids, texts in text_batches(batches):
             words = split_words(texts, ALNUM_LOWER)
@@ -213,8 +260,8 @@ def license_scan(
                 places, covered = scanner.scan(codes[a:b])
                 starts = [start for start, _ in places]
                 named = {scanner.labels[text] for _, text in places}
-                quoted = {scanner.labels[text] for text, share in covered.items() if share >= MIN_COVERAGE}
-                score = 1.0 if places else max(covered.values(), default=0.0)
+                quoted = scanner.quoted(covered)
+                score = 1.0 if places else max((share for share, _, _ in covered.values()), default=0.0)
                 rows.append((b - a, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(named)), ",".join(sorted(named | quoted)), score))
             columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [*[pa.int64()] * 4, pa.string(), pa.string(), pa.float64()], strict=True)]
             yield pa.RecordBatch.from_arrays([ids, *columns], names)

@@ -6,8 +6,9 @@ pieces fit: a step between neighbours that stay apart weighs nothing, any other
 
 A long document is cut into chunks that executors read independently. For each piece that may reach
 over a chunk's first border (an entry state), a chunk finds the pieces that may reach over its last
-one: a transfer matrix in max-plus algebra. Matrices are combined in order, which settles the
-state at every border, and then each chunk traces its own pieces back from there.
+one: a transfer matrix in max-plus algebra. Their product is associative, so
+neighbours are combined in rounds. The way back settles the state at every border, and each chunk then
+traces its own pieces from there.
 
 No piece continues from a word into the space after it, so a space is a border with one state: what
 lies between two such borders is encoded once per distinct word and remembered.
@@ -176,15 +177,21 @@ class PieceModel:
         return np.frombuffer(b"".join(self.words(parts)), np.uint32)
 
 
-def settle(matrices: list[list[tuple[State, State]]]) -> list[State]:
-    """The state at every border, first and last included, of a document's chunks in order."""
-    possible = [{START}]
-    for matrix in matrices:
-        possible.append({b for a, b in matrix if a in possible[-1]})
-    states = [next(s for s in possible[-1] if s[1] == 0)]
-    for matrix, before in zip(reversed(matrices), reversed(possible[:-1]), strict=True):
-        states.append(next(a for a, b in matrix if b == states[-1] and a in before))
-    return states[::-1]
+Matrix = list[tuple[State, State]]
+
+
+def combined(left: Matrix, right: Matrix) -> Matrix:
+    """The transfer matrix of two neighbouring stretches: an associative product."""
+    onwards = defaultdict(list)
+    for middle, end in right:
+        onwards[middle].append(end)
+    return sorted({(start, end) for start, middle in left for end in onwards[middle]})
+
+
+def middle_state(left: Matrix, right: Matrix, entry: State, leave: State) -> State:
+    """A state between two stretches that leads from ``entry`` to ``leave``."""
+    reached = {b for a, b in left if a == entry}
+    return next(a for a, b in right if b == leave and a in reached)
 
 
 def plain(text: str) -> str:
@@ -241,17 +248,37 @@ def _encode_long(texts: DataFrame, shared, chunk_chars: int) -> DataFrame:
     cut_schema = pa.schema([("digest", pa.string()), ("no", pa.int64()), ("start", pa.int64()), ("size", pa.int64()), ("chunk", pa.string())])
     step_schema = pa.schema([("digest", pa.string()), ("no", pa.int64()), ("steps", pa.list_(pa.struct([("a", pair), ("b", pair)])))])
 
-    @F.udf(f"array<{state}>")
-    def settled(matrices):
-        return settle([[((*s.a,), (*s.b,)) for s in m.steps] for m in matrices])
+    matrix = f"array<struct<a: {state}, b: {state}>>"
+
+    def plainly(steps) -> Matrix:
+        return [((*s.a,), (*s.b,)) for s in steps]
+
+    @F.udf(matrix)
+    def product(parts):
+        return parts[0].steps if len(parts) == 1 else combined(*(plainly(p.steps) for p in parts))
+
+    @F.udf(f"array<struct<entry: {state}, leave: {state}>>")
+    def settled(parts, entry, leave):
+        if len(parts) == 1:
+            return [(entry, leave)]
+        middle = middle_state(*(plainly(p.steps) for p in parts), (*entry,), (*leave,))
+        return [(entry, middle), (middle, leave)]
 
     chunks = texts.mapInArrow(cut, "digest string, no bigint, start bigint, size bigint, chunk string")
     chunks = chunks.repartition("digest", "no").checkpoint()
-    matrices = chunks.mapInArrow(transfers, f"digest string, no bigint, steps array<struct<a: {state}, b: {state}>>")
-    ordered = F.array_sort(F.collect_list(F.struct("no", "steps")))
-    borders = matrices.groupBy("digest").agg(ordered.alias("all")).select("digest", settled("all").alias("states"))
-    bounds = borders.select("digest", F.posexplode(F.arrays_zip(F.col("states").alias("entry"), F.slice("states", 2, F.size("states")).alias("leave"))).alias("at", "state"))
-    bounds = bounds.select("digest", F.col("at").cast("bigint").alias("no"), "state.entry", "state.leave")
+    # Neighbouring matrices are combined in rounds, two at a time, up to one for each text.
+    matrices = chunks.mapInArrow(transfers, f"digest string, no bigint, steps {matrix}")
+    pairs, count = [], 1 + (chunks.agg(F.max("no")).first()[0] or 0)
+    while count > 1:
+        members = F.array_sort(F.collect_list(F.struct("no", "steps"))).alias("parts")
+        pairs.append(matrices.groupBy("digest", F.shiftright("no", 1).alias("no")).agg(members).checkpoint())
+        matrices, count = pairs[-1].select("digest", "no", product("parts").alias("steps")), (count + 1) // 2
+    # On the way back each round settles the state in the middle of every pair.
+    whole = F.filter("steps", lambda s: (s.a == F.struct(*map(F.lit, START))) & (s.b.ahead == 0))[0]
+    bounds = matrices.select("digest", "no", whole.alias("s")).select("digest", "no", F.col("s.a").alias("entry"), F.col("s.b").alias("leave"))
+    for level in reversed(pairs):
+        halves = level.join(bounds, ["digest", "no"]).select("digest", "no", F.posexplode(settled("parts", "entry", "leave")).alias("at", "state"))
+        bounds = halves.select("digest", (2 * F.col("no") + F.col("at")).alias("no"), "state.entry", "state.leave").checkpoint()
     traced = chunks.join(bounds, ["digest", "no"]).mapInArrow(traces, "digest string, no bigint, ids array<int>")
     parts = traced.groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
     return parts.select("digest", F.flatten("parts.ids").alias("ids"))

@@ -2,7 +2,7 @@
 
 A file holds one independent zstandard frame per document (its ids as little-endian unsigned 32-bit
 integers) and ends with two skippable frames that plain zstandard readers pass over: the document
-ids, and a seek table in the public zstandard seekable format, with the compressed size, the plain
+ids (64-bit integers, then one byte each that is 0 for a missing id), and a seek table in the public zstandard seekable format, with the compressed size, the plain
 size and a checksum of every frame. A reader fetches the two tables from the file's end and then
 only the frames it wants.
 
@@ -52,7 +52,7 @@ def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
-def write_frames(path: str, documents: Iterable[tuple[int, bytes]]) -> None:
+def write_frames(path: str, documents: Iterable[tuple[int | None, bytes]]) -> None:
     """Write ``(document id, id bytes)`` pairs as one file."""
     store, name = _store(path)
     packer = zstandard.ZstdCompressor(level=1, write_checksum=True)
@@ -63,13 +63,13 @@ def write_frames(path: str, documents: Iterable[tuple[int, bytes]]) -> None:
             out.write(frame)
             doc_ids.append(doc_id)
             entries.append((len(frame), len(data), _checksum(data)))
-        keys = np.array(doc_ids, "<i8").tobytes()
+        keys = np.array([x or 0 for x in doc_ids], "<i8").tobytes() + bytes(x is not None for x in doc_ids)
         out.write(struct.pack("<II", _IDS_MAGIC, len(keys)) + keys)
         table = np.array(entries, _ENTRY).tobytes() + _FOOTER.pack(len(entries), _HAS_CHECKSUMS, _FOOTER_MAGIC)
         out.write(struct.pack("<II", _SEEK_MAGIC, len(table)) + table)
 
 
-def read_frames(path: str, wanted: set[int] | None = None) -> Iterator[tuple[int, bytes]]:
+def read_frames(path: str, wanted: set[int | None] | None = None) -> Iterator[tuple[int | None, bytes]]:
     """``(document id, id bytes)`` of all documents of a file, or of ``wanted`` ones only, in order.
 
     Raises ``ValueError`` where a frame does not match its checksum.
@@ -83,9 +83,10 @@ def read_frames(path: str, wanted: set[int] | None = None) -> Iterator[tuple[int
             raise ValueError(f"{path} has no seek table")
         table_at = size - _FOOTER.size - n * _ENTRY.itemsize
         entries = np.frombuffer(file.read_at(n * _ENTRY.itemsize, table_at), _ENTRY)
-        doc_ids = np.frombuffer(file.read_at(n * 8, table_at - 8 - n * 8), "<i8")
+        keys = file.read_at(n * 9, table_at - 8 - n * 9)
+        doc_ids = [x if known else None for x, known in zip(np.frombuffer(keys, "<i8", n).tolist(), keys[n * 8 :], strict=True)]
         ends = np.cumsum(entries["packed"], dtype=np.int64)
-        for i, doc_id in enumerate(doc_ids.tolist()):
+        for i, doc_id in enumerate(doc_ids):
             if wanted is not None and doc_id not in wanted:
                 continue
             packed = int(entries["packed"][i])
@@ -100,10 +101,10 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all documents and write them to ``folder`` in ascending order of their ids.
 
-    Returns the manifest, also stored in ``folder``: ``file`` (its place in the order), ``path``,
-    ``n_docs``, ``n_tokens`` and ``start`` (tokens in all files before it). ``end_id`` follows the ids of
-    every document. A null text counts as empty; rows with equal ids stand side by side; a null id
-    fails the job. Without documents there are no files. Other columns of ``docs`` are not read.
+    Returns the manifest, also stored in ``folder``: ``file`` (its place in the order), ``path``, ``n_docs``, ``n_missing``
+    (documents without an id), ``first_id`` and ``last_id`` (of the others), ``n_tokens`` and ``start`` (tokens in all files
+    before it). ``end_id`` follows the ids of every document. A null text counts as empty; rows with equal ids
+    stand side by side; documents without an id come first. Without documents there are no files. Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -117,7 +118,7 @@ def write_token_files(
         if key not in _ENCODERS:
             _ENCODERS.clear()
             _ENCODERS[key] = CachedEncoder(shared.value)
-        part, totals = TaskContext.get().partitionId(), [0, 0]
+        part, totals, span = TaskContext.get().partitionId(), [0, 0, 0], [None, None]
 
         def documents():
             for ids, texts in text_batches(batches, 8 << 20):  # repeated words are looked up once a batch
@@ -126,6 +127,8 @@ def write_token_files(
                 for doc_id, a, b in zip(ids.to_pylist(), bounds[:-1], bounds[1:], strict=True):
                     totals[0] += 1
                     totals[1] += b - a + 1
+                    totals[2] += doc_id is None
+                    span[:] = doc_id if span[0] is None else span[0], doc_id
                     yield doc_id, tokens[a:b].tobytes() + end
 
         rows = documents()
@@ -133,8 +136,10 @@ def write_token_files(
         if first is not None:
             path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.ids.zst"
             write_frames(path, (x for some in ([first], rows) for x in some))
-            yield pa.RecordBatch.from_pydict({"file": [part], "path": [path], "n_docs": totals[:1], "n_tokens": totals[1:]})
+            row = [part, path, totals[0], totals[2], *span, totals[1]]
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, [pa.int64(), pa.string(), *[pa.int64()] * 5], strict=True)], names)
 
+    names = ["file", "path", "n_docs", "n_missing", "first_id", "last_id", "n_tokens"]
     store, name = _store(folder)
     store.create_dir(name, recursive=True)
     ordered = (
@@ -142,7 +147,7 @@ def write_token_files(
         .repartitionByRange("id")
         .sortWithinPartitions("id", "text")
     )
-    written = ordered.mapInArrow(write, "file bigint, path string, n_docs bigint, n_tokens bigint")
+    written = ordered.mapInArrow(write, "file bigint, path string, n_docs bigint, n_missing bigint, first_id bigint, last_id bigint, n_tokens bigint")
     written.write.parquet(f"{folder}/manifest")
     # One row per file: small enough for one task at any size of the corpus.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
@@ -150,6 +155,21 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest").select("*", start)
 
 
+def read_documents(manifest: DataFrame, doc_ids: Iterable[int | None]) -> dict[int | None, list[np.ndarray]]:
+    """The token ids of some documents; of several with one id, all. ``None`` asks for those without an id.
+
+    Only files whose range of ids can hold one of them are opened, and only the frames asked for are read.
+    """
+    wanted, found = set(doc_ids), {}
+    ids = [x for x in wanted if x is not None]
+    holds = F.exists(F.array(*map(F.lit, ids)).cast("array<bigint>"), lambda x: x.between(F.col("first_id"), F.col("last_id")))
+    holds = F.coalesce(holds, F.lit(False)) | (F.lit(None in wanted) & (F.col("n_missing") > 0))
+    for row in manifest.where(holds).orderBy("file").select("path").collect():
+        for doc_id, data in read_frames(row["path"], wanted):
+            found.setdefault(doc_id, []).append(np.frombuffer(data, "<u4"))
+    return found
+
+
 def read_token_files(manifest: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
     """Each document as it stands in the files of a manifest.
 
@@ -162,7 +182,8 @@ def read_token_files(manifest: DataFrame, *, id_col: str = "doc_id") -> DataFram
         for batch in batches:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 rows = [(doc_id, len(data) // 4, zlib.crc32(data)) for doc_id, data in read_frames(path)]
-                ids, counts, sums = (np.array(x, np.int64) for x in zip(*rows, strict=True))
+                ids, counts, sums = zip(*rows, strict=True)
+                ids, counts = pa.array(ids, pa.int64()), np.array(counts, np.int64)
                 starts = start + np.cumsum(counts) - counts
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (ids, starts, counts, sums)], [id_col, "start", "n_tokens", "ids_crc32"]
