@@ -26,40 +26,45 @@ def _piece_model() -> bytes:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, never null: its id (missing ones sort last) and a digest of all columns.
+    """``row_key``, ``text``, ``lang`` and the whole ``row`` of each document.
 
-    Only rows that are equal in every column share a key.
+    The key is never null: the id (missing ones sort last) and a digest of all columns. Only rows that are
+    equal in every column share a key. Columns of ``docs`` may have any names; ``lang`` may be missing.
     """
-    content = F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))])
-    missing = F.col("doc_id").isNull()
-    return docs.withColumn("row_key", F.struct(missing.alias("missing"), F.col("doc_id").alias("id"), content.alias("content")))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    content = F.xxhash64(*[x for c in columns for x in (c.isNull(), c)])
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), content.alias("content"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
+    return docs.select(key.alias("row_key"), "text", lang, F.struct(*columns).alias("row"))
 
 
 def fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     rows = _keyed(docs)
-    kept = quality_rules(rows, _piece_model(), id_col="row_key").where("kept").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    kept = quality_rules(rows.drop("row"), _piece_model(), id_col="row_key").where("kept").select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def documents_without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without later copies of repeated runs of lines."""
-    cut = drop_repeated_lines(docs).drop("line_counts")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, without later copies of repeated runs of lines; ``n_chars``, if there, follows the text."""
+    cut = drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select([f"`{c}`" for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, with the smallest id, of each group of near-duplicates; rows loaded twice are such a group."""
     rows = _keyed(docs)
     first = simhash_groups(rows, id_col="row_key").where("row_key = component_id").select("row_key")
-    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     rows = _keyed(docs)
     leaked = contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col="row_key").where("contaminated").select("row_key")
-    return rows.join(leaked, "row_key", "left_anti").select(docs.columns)
+    return rows.join(leaked, "row_key", "left_anti").select("row.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
