@@ -206,8 +206,9 @@ def test_documents_are_read_from_the_files_that_can_hold_them(spark, folder, mon
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         manifest = token_files.write_token_files(docs, new_run_dir(spark, "test"), spec, 2)
     opened, read = [], token_files.read_frames
-    monkeypatch.setattr(token_files, "read_frames", lambda path, wanted: opened.append(path) or read(path, wanted))
-    found = token_files.read_documents(manifest, [7, None, 999])
+    with monkeypatch.context() as watched:
+        watched.setattr(token_files, "read_frames", lambda path, wanted: opened.append(path) or read(path, wanted))
+        found = token_files.read_documents(manifest, [7, None, 999])
     texts = {k: sorted(Tokenizer.from_str(spec).decode(x[:-1].tolist()) for x in v) for k, v in found.items()}
     assert texts == {7: ["again", "text 7"], None: ["", "no id"]}
     assert 0 < len(opened) < manifest.count()
