@@ -12,7 +12,19 @@ from __future__ import annotations
 import argparse
 
 from ticksnap.ml import models
-from ticksnap.plans import assets, conform, decode, load, market, operations, queries, restate
+from ticksnap.plans import (
+    assets,
+    conform,
+    decode,
+    history,
+    load,
+    market,
+    operations,
+    portfolio,
+    queries,
+    restate,
+    tracking,
+)
 
 JOBS = {
     "snapshot_etl": load.snapshot_etl,
@@ -77,6 +89,13 @@ JOBS = {
     "run_stored_rows": operations.run_stored_rows,
     "quarantine_replay": restate.quarantine_replay,
     "restate_landed_snapshots": restate.restate_landed_snapshots,
+    "rebuild_from_sources": restate.rebuild_from_sources,
+    "daily_market_table": history.daily_market_table,
+    "thin_history": history.thin_history,
+    "snapshot_trace": tracking.snapshot_trace,
+    "screen_staged_prices": tracking.screen_staged_prices,
+    "asset_risk_report": portfolio.asset_risk_report,
+    "momentum_backtest": portfolio.momentum_backtest,
     "catchup_plan": operations.catchup_plan,
     "run_outcomes": operations.run_outcomes,
     "landing_latency": operations.landing_latency,

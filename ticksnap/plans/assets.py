@@ -81,10 +81,23 @@ def token_addresses(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(f"{ns}.token_addresses")
 
 
-def _positive(c: str) -> Column:
+def positive(c: str) -> Column:
+    """Whether a number is above zero and finite."""
     return (F.col(c) > 0) & (F.col(c) < float("inf"))  # NaN is greater than infinity
 
 
+def usable_quotes(mt: DataFrame) -> DataFrame:
+    """Stored rows with a usable price and capitalisation."""
+    return mt.where(positive("priceusd") & positive("marketcapusd"))
+
+
+def daily_quotes(mt: DataFrame) -> DataFrame:
+    """The latest usable quote of each asset and date: ``id``, ``snapshot_date``, ``price``, ``cap``."""
+    latest = F.min(F.struct((-ntz_micros(F.col("timestamp"))).alias("_t"), "index", "priceusd", "marketcapusd"))
+    daily = usable_quotes(mt).groupBy("id", "snapshot_date").agg(latest.alias("_q"))
+    return daily.select("id", "snapshot_date", F.col("_q.priceusd").alias("price"), F.col("_q.marketcapusd").alias("cap"))
+
+
 def index_levels(mt: DataFrame, size: int = 100, start_level: float = 1000.0) -> DataFrame:
     """Daily level of an index of the ``size`` largest assets, weighted by capitalisation.
 
@@ -92,15 +105,12 @@ def index_levels(mt: DataFrame, size: int = 100, start_level: float = 1000.0) ->
     one. Each quote is spread over the days it holds together with the price of the day after, so
     returns need no join. Only the daily sums are chained in one window.
     """
-    quotes = mt.where(_positive("priceusd") & _positive("marketcapusd"))
-    first, last = quotes.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
-    latest = F.min(F.struct((-ntz_micros(F.col("timestamp"))).alias("_t"), "index", "priceusd", "marketcapusd"))
-    daily = quotes.groupBy("id", "snapshot_date").agg(latest.alias("_q"))
+    first, last = usable_quotes(mt).agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     per_asset = Window.partitionBy("id").orderBy("snapshot_date")
-    held = daily.select(
-        "id", "snapshot_date", F.col("_q.priceusd").alias("price"), F.col("_q.marketcapusd").alias("cap"),
+    held = daily_quotes(mt).select(
+        "*",
         F.lead("snapshot_date").over(per_asset).alias("_next_date"),
-        F.lead("_q.priceusd").over(per_asset).alias("_next_price"),
+        F.lead("price").over(per_asset).alias("_next_price"),
     )
     end = F.date_sub(F.coalesce("_next_date", F.lit(last)), 1)
     days = F.when(F.col("snapshot_date") <= end, F.sequence("snapshot_date", end))

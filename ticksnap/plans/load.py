@@ -7,7 +7,7 @@ returns the result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksnap.functions.envelope import BAD_KINDS
@@ -204,10 +204,8 @@ def insert_ignore_load(spark: SparkSession, base: str) -> DataFrame:
 BATCH_LISTS = ["timestamp", "id", "rank", "symbol", "name", "priceusd", "marketcapusd"]
 
 
-def batch_rows(batches: DataFrame, required: list[str]) -> DataFrame:
-    """Unzip column batches into rows with NaN as NULL, dropping batches that break a required
-    column. The check runs on the lists themselves, so it needs no shuffle.
-    """
+def breaks_required(required: list[str]) -> Column:
+    """Whether a column batch holds a row that lacks a value in a ``required`` column."""
     length = shortest_length(BATCH_LISTS)
     bad = F.lit(False)
     for c in required:
@@ -215,7 +213,14 @@ def batch_rows(batches: DataFrame, required: list[str]) -> DataFrame:
         head = F.slice(lst, 1, F.greatest(length, F.lit(1)))
         holes = F.exists(head, lambda x: x.isNull() | (x.cast("string") == F.lit("nan")))
         bad = bad | ((length > 0) & (lst.isNull() | holes))
-    good = batches.where(~F.coalesce(bad, F.lit(False)))
+    return F.coalesce(bad, F.lit(False))
+
+
+def batch_rows(batches: DataFrame, required: list[str]) -> DataFrame:
+    """Unzip column batches into rows with NaN as NULL, dropping batches that break a required
+    column. The check runs on the lists themselves, so it needs no shuffle.
+    """
+    good = batches.where(~breaks_required(required))
     rows = unzip_columns(good, BATCH_LISTS, keep=["batch_id", "target"])
     return nan_to_null_frame(rows)
 
@@ -378,6 +383,8 @@ typed AS (SELECT snapshot_id, row_pos, {sqltext.typed_text_columns()} FROM stage
 ok AS (SELECT * FROM typed QUALIFY bool_and({sqltext.required_present()}) OVER (PARTITION BY snapshot_id))
 """
 
+STAGED_RECORDS_SQL = f"{_STAGED_CTE} SELECT * FROM ok"
+
 STAGED_RECORDS_LOAD_SQL = f"""{_STAGED_CTE}
 SELECT row_number() OVER (ORDER BY "timestamp", snapshot_id, row_pos) AS "index", {sqltext.STORED_SELECT},
        CAST("timestamp" AS DATE) AS snapshot_date
@@ -415,6 +422,8 @@ good AS (SELECT * FROM r QUALIFY bool_and("timestamp" IS NOT NULL AND id IS NOT
                                           AND symbol IS NOT NULL AND name IS NOT NULL) OVER (PARTITION BY batch_id))
 """
 
+BATCH_RECORDS_SQL = f"{_BATCH_ROWS} SELECT *, (SELECT any_value(target) FROM b WHERE b.batch_id = good.batch_id) AS target FROM good"
+
 COLUMN_BATCH_INSERT_SQL = f"""{_BATCH_ROWS}
 SELECT batch_id, pos, "timestamp", id, rank, symbol, name, priceusd, marketcapusd FROM good g
 WHERE NOT EXISTS (SELECT 1 FROM market_timeseries m WHERE m."timestamp" = g."timestamp" AND m.id = g.id)

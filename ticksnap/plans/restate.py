@@ -1,4 +1,4 @@
-"""Jobs that repair the stored table: replay of quarantined bodies, restatement of snapshots."""
+"""Jobs that repair the stored table: replay of quarantined bodies, restatement of snapshots, full rebuild."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksnap.operators.decode import accepted_envelopes
-from ticksnap.operators.keys import assign_serial, insert_ignore_rows
-from ticksnap.plans import sqltext
+from ticksnap.operators.decode import accepted_envelopes, landed_records
+from ticksnap.operators.keys import assign_serial, first_per_key, insert_ignore_rows
+from ticksnap.plans import load, sqltext
 from ticksnap.plans.load import loaded_records
 from ticksnap.plans.workspace import run_namespace
-from ticksnap.schema import DEFAULT_TYPE_MAP, RECORD_COLUMNS, STORED_COLUMNS, TypeMap, stored_schema
+from ticksnap.schema import DEFAULT_TYPE_MAP, RECORD_COLUMNS, REQUIRED_COLUMNS, STORED_COLUMNS, TypeMap, stored_schema
 from ticksnap.sinks.tables import append_table, ensure_table, next_serial_start, replace_table_location
 from ticksnap.sources.tables import read_table, read_type_map, table_path
 
@@ -104,6 +104,65 @@ def restate_landed_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(table).select(*STORED_COLUMNS)
 
 
+def run_rebuild(
+    landed: DataFrame,
+    deliveries: DataFrame,
+    staged: DataFrame,
+    batches: DataFrame,
+    table: str,
+    location: str,
+    aside: str,
+    type_map: TypeMap = DEFAULT_TYPE_MAP,
+) -> None:
+    """Build the stored table anew from all raw sources, after the old one was lost.
+
+    Landed responses come first, then quarantined deliveries that parse by now, staged records and column
+    batches; of rows with the same stamp and id the first stays. Rejected snapshots and batches go to
+    tables whose names start with ``aside``. The external ``table`` appears only when all its files at
+    ``location`` are written.
+    """
+    spark = landed.sparkSession
+    decoded = landed_records(landed, type_map).where("pos IS NOT NULL").checkpoint()
+    typed = load.typed_staged(staged, type_map).checkpoint()
+    append_table(decoded.where("rejected").drop("rejected", "kind"), f"{aside}_responses")
+    append_table(typed.where("rejected").drop("rejected"), f"{aside}_staged")
+    append_table(batches.where(load.breaks_required(REQUIRED_COLUMNS)), f"{aside}_batches")
+    sources = [
+        (decoded.where("NOT rejected"), "request_id", "pos"),
+        (replayable_records(deliveries, landed, type_map), "request_id", "row_pos"),
+        (typed.where("NOT rejected"), "snapshot_id", "row_pos"),
+        (load.batch_rows(batches, REQUIRED_COLUMNS), "batch_id", "pos"),
+    ]
+    rows = None
+    for number, (found, group, position) in enumerate(sources):
+        named = F.col(group) if group == "snapshot_id" else F.lit(None).cast("string")
+        numbered = F.lit(None).cast("long") if group == "snapshot_id" else F.col(group)
+        lacking = [F.lit(None).cast(type_map.struct()[c].dataType).alias(c) for c in RECORD_COLUMNS if c not in found.columns]
+        part = found.select(
+            F.lit(number).alias("_source"), numbered.alias("_number"), named.alias("_name"), F.col(position).alias("_pos"),
+            *[c for c in RECORD_COLUMNS if c in found.columns], *lacking,
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    first = first_per_key(rows, ["timestamp", "id"], ["_source", "_number", "_name", "_pos"])
+    stored = assign_serial(first, ["timestamp", "id"]).withColumn("snapshot_date", F.to_date("timestamp"))
+    stored.select(*STORED_COLUMNS).write.partitionBy("snapshot_date").parquet(location)
+    replace_table_location(spark, table, location)
+
+
+def rebuild_from_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the stored table of a data folder from its raw sources alone."""
+    ns, folder = run_namespace(spark, "from_sources")
+    table = f"{ns}.market_timeseries"
+    run_rebuild(
+        read_table(spark, base, "landed_responses"),
+        read_table(spark, base, "quarantined_responses"),
+        read_table(spark, base, "snapshot_records"),
+        read_table(spark, base, "column_batches").where("target = 'market_timeseries'"),
+        table, f"{folder}/rebuilt", f"{ns}.rejected", read_type_map(spark, base),
+    )
+    return spark.table(table).select(*STORED_COLUMNS)
+
+
 # DuckDB SQL stating what the jobs above return, for tests.
 QUARANTINE_REPLAY_SQL = f"""
 WITH {sqltext.LANDED_RECORDS_CTE.strip()},
@@ -133,3 +192,16 @@ SELECT (SELECT coalesce(max("index"), 0) FROM market_timeseries) + row_number()
        {sqltext.STORED_SELECT}, CAST("timestamp" AS DATE)
 FROM ok
 """
+
+REBUILD_FROM_SOURCES_SQL = f"""
+WITH landed_rows AS ({load.SNAPSHOT_ETL_SQL}), replayed AS ({QUARANTINE_REPLAY_SQL}), staged_rows AS ({load.STAGED_RECORDS_SQL}),
+batch_rows AS ({load.BATCH_RECORDS_SQL}),
+al AS (SELECT 1 AS source, "index" AS a, NULL AS b, 0 AS p, {sqltext.STORED_SELECT} FROM landed_rows
+       UNION ALL SELECT 2, request_id, NULL, row_pos, {sqltext.STORED_SELECT} FROM replayed
+       UNION ALL SELECT 3, NULL, snapshot_id, row_pos, {sqltext.STORED_SELECT} FROM staged_rows
+       UNION ALL SELECT 4, batch_id, NULL, pos, "timestamp", id, rank, symbol, name, NULL, NULL, marketcapusd, NULL, priceusd,
+                        NULL, NULL, NULL FROM batch_rows WHERE target = 'market_timeseries'),
+f AS (SELECT * FROM al QUALIFY row_number() OVER (PARTITION BY "timestamp", id ORDER BY source, a, b, p) = 1)
+SELECT row_number() OVER (ORDER BY "timestamp", id) AS "index", {sqltext.STORED_SELECT}, CAST("timestamp" AS DATE) AS snapshot_date
+FROM f
+"""
