@@ -29,7 +29,7 @@ def frequent_lengths(tokenizer_json: str) -> dict[str, int]:
     encoder = CachedEncoder(tokenizer_json)
     words = [t[1:] for t in encoder.tokenizer.get_vocab() if t[0] == "Ġ" and t[1:].isascii() and t[1:].isalpha()]
     units = [f" {word}{mark}" for word in words for mark in ("", ",", ".")]
-    return dict(zip(units, map(len, encoder.encode_units(units)), strict=True))
+    return {unit: len(ids) // 4 for unit, ids in zip(units, encoder.encode_units(units), strict=True)}
 
 
 def token_counts(

@@ -69,8 +69,8 @@ class CachedEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known = known or {}
-        self.ids = UnitCache(lambda units: self._made(units, self.ids, np.ndarray.tobytes), capacity)
-        self.lengths = UnitCache(lambda units: self._made(units, self.lengths, len), capacity)
+        self.ids = UnitCache(lambda units: self._made(units, self.ids, bytes), capacity)
+        self.lengths = UnitCache(lambda units: self._made(units, self.lengths, lambda ids: len(ids) // 4), capacity)
         added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -80,27 +80,30 @@ class CachedEncoder:
     def _made(self, units: list[str], cache: UnitCache, store: Callable) -> list:
         """What ``store`` makes of each unit's ids. A comma or stop after a letter is a pre-token of its own, so
         the word before it is looked up by itself."""
-        split = [(u[:-1], u[-1]) if len(u) > 2 and u[-1] in ",." and u[-2].isalpha() else (u, "") for u in units]
-        new = list({part for parts in split for part in parts if part not in cache.known})
+        words = [u[:-1] if len(u) > 2 and u[-1] in ",." and u[-2].isalpha() else u for u in units]
+        new = [word for word in {*words, ",", "."} if word not in cache.known]
         found = dict(zip(new, map(store, self.encode_units(new)), strict=True))
-        value = lambda part: found[part] if part in found else cache.known[part]
-        return [value(word) + value(mark) if mark else value(word) for word, mark in split]
+        made = [found[word] if word in found else cache.known[word] for word in words]
+        marks = {mark: found[mark] if mark in found else cache.known[mark] for mark in ",."}
+        return [x if len(word) == len(u) else x + marks[u[-1]] for u, word, x in zip(units, words, made, strict=True)]
 
-    def encode_units(self, units: list[str]) -> list[np.ndarray]:
-        """The ids of each unit."""
-        out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(units)
+    def encode_units(self, units: list[str]) -> list[bytes]:
+        """The ids of each unit, 4 bytes each."""
+        out = [b""] * len(units)
         joinable, alone = [], []
         for i, unit in enumerate(units):
             (joinable if len(unit) > 1 and unit[0] == " " and not unit[1].isspace() else alone).append(i)
         for i, coded in zip(alone, self._batch([units[i] for i in alone]), strict=True):
-            out[i] = np.array(coded.ids, np.uint32)
+            out[i] = np.array(coded.ids, np.uint32).tobytes()
         groups = [joinable[i : i + _JOINED] for i in range(0, len(joinable), _JOINED)]
         for group, coded in zip(groups, self._batch(["".join([units[i] for i in g]) for g in groups]), strict=True):
             ids = np.array(coded.ids, np.uint32)
             ends = np.cumsum([len(units[i].encode()) for i in group])
-            at = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "left") + 1
-            for i, part in zip(group, np.split(ids, at[:-1]), strict=True):
-                out[i] = part
+            at = 4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "left") + 1)
+            data, start = ids.tobytes(), 0
+            for i, end in zip(group, at.tolist(), strict=True):
+                out[i] = data[start:end]
+                start = end
         return out
 
     def _batch(self, texts: list[str]):
