@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
-from ticksnap.plans import load, market, queries
+from ticksnap.functions.parse import WHITE_SPACE
+from ticksnap.plans import load, market, queries, restate
+from ticksnap.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -47,3 +49,17 @@ def test_landed_parsing_stays_in_the_jvm(spark, sf001):
     for schema in _read_schemas(plan):
         cols = {c.split(":")[0] for c in schema.split(",")}
         assert "landed_at" not in cols and "status" not in cols and "content_type" not in cols
+
+
+def _assert_parsed_once_and_typed_per_row(plan: str) -> None:
+    """No filter parses bodies again, and no function over a list of records types their prices."""
+    plan = plan.replace(WHITE_SPACE, " ")  # it holds line breaks
+    conditions = re.findall(r"^Condition : (.*)$", plan, re.M)
+    assert conditions and not any("parseJson" in c for c in conditions)
+    typed = [line for line in plan.splitlines() if "[priceusd]" in line]
+    assert typed and not any("transform(" in line for line in typed)
+
+
+def test_replayed_bodies_are_parsed_once_and_typed_per_row(spark, sf001):
+    deliveries, landed = (read_table(spark, sf001, name) for name in ("quarantined_responses", "landed_responses"))
+    _assert_parsed_once_and_typed_per_row(_plan(restate.replayable_records(deliveries, landed)))

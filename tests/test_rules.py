@@ -140,6 +140,12 @@ def test_undeclared_key_fails_and_leaves_target_unchanged(spark):
     assert spark.table(target).count() == 0
 
 
+def test_undeclared_key_fails_even_in_a_rejected_body(spark):
+    bad = '{"data": [{"id": null}, {"id": "a", "rank": "1", "symbol": "A", "name": "A", "surprise": 1}]}'
+    with pytest.raises(Exception, match="undeclared record key: surprise"):
+        envelope_records(_landed(spark, [(1, bad)])).collect()
+
+
 def test_colliding_keys_fail_naming_them(spark):
     body = '{"data": [{"priceUsd": "1", "PRICEUSD": "2", "id": "a", "rank": "1", "symbol": "A", "name": "A"}]}'
     with pytest.raises(Exception, match="PRICEUSD, priceUsd"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksnap.operators.decode import accepted_envelopes, landed_records
+from ticksnap.operators.decode import accepted_envelopes, landed_records, typed_rows
 from ticksnap.operators.keys import assign_serial, first_per_key, insert_ignore_rows
 from ticksnap.plans import load, sqltext
 from ticksnap.plans.load import loaded_records
@@ -28,10 +28,10 @@ def replayable_records(deliveries: DataFrame, landed: DataFrame, type_map: TypeM
     packed = F.struct("delivered_at", "fetched_at", "_recs")
     first = whole.groupBy("request_id").agg(F.min_by(packed, "delivered_at").alias("_first"))
     loaded = accepted_envelopes(landed, ["request_id", "fetched_at"], type_map).select("request_id").distinct()
-    rows = first.join(loaded, "request_id", "left_anti").select(
-        "request_id", "_first.delivered_at", F.col("_first.fetched_at").alias("timestamp"), F.inline("_first._recs")
-    )
-    return rows.withColumnRenamed("pos", "row_pos").withColumn("snapshot_date", F.to_date("timestamp")).select(
+    chosen = first.join(loaded, "request_id", "left_anti").select("request_id", "_first.*")
+    rows = typed_rows(chosen, ["request_id", "delivered_at", "fetched_at"], type_map)
+    rows = rows.withColumnsRenamed({"pos": "row_pos", "fetched_at": "timestamp"})
+    return rows.withColumn("snapshot_date", F.to_date("timestamp")).select(
         *REPLAY_KEYS, *RECORD_COLUMNS, "snapshot_date"
     )
 
@@ -123,13 +123,14 @@ def run_rebuild(
     """
     spark = landed.sparkSession
     decoded = landed_records(landed, type_map).where("pos IS NOT NULL").checkpoint()
+    replayed = replayable_records(deliveries, landed, type_map).checkpoint()
     typed = load.typed_staged(staged, type_map).checkpoint()
     append_table(decoded.where("rejected").drop("rejected", "kind"), f"{aside}_responses")
     append_table(typed.where("rejected").drop("rejected"), f"{aside}_staged")
     append_table(batches.where(load.breaks_required(REQUIRED_COLUMNS)), f"{aside}_batches")
     sources = [
         (decoded.where("NOT rejected"), "request_id", "pos"),
-        (replayable_records(deliveries, landed, type_map), "request_id", "row_pos"),
+        (replayed, "request_id", "row_pos"),
         (typed.where("NOT rejected"), "snapshot_id", "row_pos"),
         (load.batch_rows(batches, REQUIRED_COLUMNS), "batch_id", "pos"),
     ]
