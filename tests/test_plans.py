@@ -7,6 +7,7 @@ import io
 import re
 
 from ticksnap.functions.parse import WHITE_SPACE
+from ticksnap.operators.decode import envelope_records
 from ticksnap.plans import load, market, queries, restate
 from ticksnap.sources.tables import read_table
 
@@ -63,3 +64,7 @@ def _assert_parsed_once_and_typed_per_row(plan: str) -> None:
 def test_replayed_bodies_are_parsed_once_and_typed_per_row(spark, sf001):
     deliveries, landed = (read_table(spark, sf001, name) for name in ("quarantined_responses", "landed_responses"))
     _assert_parsed_once_and_typed_per_row(_plan(restate.replayable_records(deliveries, landed)))
+
+
+def test_streamed_bodies_are_parsed_once_and_typed_per_row(spark, sf001):
+    _assert_parsed_once_and_typed_per_row(_plan(envelope_records(read_table(spark, sf001, "landed_responses"))))
