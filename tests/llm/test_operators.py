@@ -197,6 +197,25 @@ def test_token_files_and_counts_equal_the_library(spark, docs, texts, folder):
         start += len(ids[i]) + 1
 
 
+def test_encoder_equals_the_library_when_its_table_is_full(folder):
+    from tokenizers import Tokenizer
+
+    from ticksnap.llm.vocab import CachedEncoder
+
+    spec = (folder / "byte_bpe_50k.json").read_text()
+    library = Tokenizer.from_str(spec)
+    special = [t.content for t in library.get_added_tokens_decoder().values()]
+    # Texts made up for the test.
+    texts = ["", " ", "a, b. c", "End. End, End.. End.", "x1, x1. 2. ,", "  two  blanks \n here.", "né, né. 漢字, 漢字.", "\u3000 wide \u00a0.", ",", "a,",
+             "it's. it's", *[f"word {t}, word{t} {t}. end." for t in special], "a, b. c"]
+    encoder = CachedEncoder(spec, capacity=4)
+    for some in (texts, texts[::-1], texts[2:3], []):
+        ids, starts = encoder.encode(pa.array(some, pa.large_string()))
+        got = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        assert got == [library.encode(t, add_special_tokens=False).ids for t in some]
+        assert encoder.count(pa.array(some, pa.large_string())).tolist() == [len(x) for x in got]
+
+
 def test_documents_are_read_from_the_files_that_can_hold_them(spark, folder, monkeypatch):
     from tokenizers import Tokenizer
 
