@@ -10,6 +10,7 @@ from ticksnap.functions.parse import WHITE_SPACE
 from ticksnap.operators.decode import envelope_records
 from ticksnap.plans import load, market, queries, restate
 from ticksnap.sources.tables import read_table
+from ticksnap.streaming.landing import latest_clean_prices
 
 
 def _plan(df) -> str:
@@ -68,3 +69,11 @@ def test_replayed_bodies_are_parsed_once_and_typed_per_row(spark, sf001):
 
 def test_streamed_bodies_are_parsed_once_and_typed_per_row(spark, sf001):
     _assert_parsed_once_and_typed_per_row(_plan(envelope_records(read_table(spark, sf001, "landed_responses"))))
+
+
+def test_latest_prices_are_converted_once_and_records_decoded_as_text(spark, sf001):
+    records = envelope_records(read_table(spark, sf001, "landed_responses"))
+    plan = _plan(latest_clean_prices(records)).replace(WHITE_SPACE, " ")
+    conditions = re.findall(r"^Condition : (.*)$", plan, re.M)
+    assert conditions and not any("[priceusd]" in c for c in conditions)
+    assert "array<map<string,string>>" in plan and "map<string,variant>" not in plan
